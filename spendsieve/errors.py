@@ -36,6 +36,12 @@ class EmptyFeed(LoadRefused):
     status = "empty"
 
 
+class UnreadableFeed(LoadRefused):
+    """An announced upload is not where its notice says."""
+
+    status = "unreadable"
+
+
 class UnknownReport(ValueError):
     """A report was asked for under a name that does not exist."""
 

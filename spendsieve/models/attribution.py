@@ -22,11 +22,13 @@ from spendsieve.operators.totals import weekly_totals
 from spendsieve.runtime import materialize_measured, shipped
 from spendsieve.schema import MARKET, MONEY
 
+# The shapes of response to choose from. A market too thin to tell gets the first of each.
 CARRY_OVERS = (0.0, 0.3, 0.6)
 SATURATIONS = (0.75, 0.5, 1.0)
 
-# The reported shares weigh as much as this many weeks of evidence.
-PRIOR_WEEKS = 1.0
+# The weight of the reported shares, which amounts to trusting them to within about ten percentage points.
+PRIOR_STRENGTH = 25.0
+
 STEPS = 80
 SEASON_WEEKS = 5
 MARKETS_PER_BATCH = 512
@@ -57,12 +59,17 @@ def _normalized(amounts: np.ndarray) -> np.ndarray:
     return np.divide(amounts, totals, out=np.zeros_like(amounts), where=totals > 0)
 
 
-def _fit_shares(timing: np.ndarray, revenue: np.ndarray, prior: np.ndarray, trust: np.ndarray):
-    """Each source's share of its market's revenue, and the log-likelihood. Axes are market, source and week."""
+def _fit_shares(timing: np.ndarray, revenue: np.ndarray, prior: np.ndarray, spare_weeks: np.ndarray):
+    """Each source's share of its market's revenue, and the log-likelihood. Axes are market, source and week.
+
+    The history outweighs the prior the more weeks it has beyond the unknowns, and the less noise the fit leaves.
+    """
     shares = 0.8 * prior + 0.2 * _normalized(timing.sum(axis=-1))
     for _ in range(STEPS):
-        expected = np.maximum((shares[:, None, :] @ timing)[:, 0], 1e-200)
+        expected = np.maximum((shares[:, None, :] @ timing)[:, 0], 1e-100)
         explained = shares * (timing @ (revenue / expected)[..., None])[..., 0]
+        noise = ((revenue - expected) ** 2 / expected).sum(axis=-1, keepdims=True)
+        trust = spare_weeks / (spare_weeks + PRIOR_STRENGTH * noise + 1e-9)
         shares = trust * explained + (1 - trust) * prior
     return shares, (revenue * np.log(expected)).sum(axis=-1)
 
@@ -80,16 +87,16 @@ def _fit_markets(weeks: np.ndarray, season: np.ndarray, channels: pd.DataFrame)
     running = np.maximum.accumulate(active, axis=1) & np.maximum.accumulate(active[:, ::-1], axis=1)[:, ::-1]
     reported, paid = revenue.sum(axis=2), spend.any(axis=2)
     prior = _normalized(np.column_stack([(reported * ~paid).sum(axis=1), (reported * paid)[:, 1:]]))
-    evidence = active.sum(axis=1, keepdims=True) - 1.0
+    spare_weeks = np.maximum(active.sum(axis=1, keepdims=True) - paid.sum(axis=1, keepdims=True) - 3, 0)
 
     shapes, fits = np.array(list(product(CARRY_OVERS, SATURATIONS))), []
     for decay, power in shapes:
         response = _carried_over(spend, weeks, decay) ** power
         response[:, 0] = 1
         timing = _normalized(response * (season * running)[:, None, :])
-        fits.append(_fit_shares(timing, _normalized(revenue.sum(axis=1)), prior, evidence / (evidence + PRIOR_WEEKS)))
+        fits.append(_fit_shares(timing, _normalized(revenue.sum(axis=1)), prior, spare_weeks))
     shares, likelihoods = (np.array(part) for part in zip(*fits))
-    best = np.round(likelihoods, 9).argmax(axis=0)[market]
+    best = np.round(likelihoods * (spare_weeks[:, 0] > 0), 9).argmax(axis=0)[market]
 
     market_revenue = reported.sum(axis=1)[market]
     return channels[[*MARKET, "platform", "total_spend", "reported_revenue"]].assign(

@@ -57,7 +57,8 @@ def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: s
 
 def with_local_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """``with_position`` as a plain window, for groups that do not grow with the facts: channels, or their days."""
-    return rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
+    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))
+    return ranked.sortWithinPartitions(*by, "position")
 
 
 def first_rows(rows: DataFrame, order: Order, by: Sequence[str], count: int) -> DataFrame:

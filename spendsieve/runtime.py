@@ -29,6 +29,9 @@ SESSION_DEFAULTS = {
     "spark.checkpoint.compress": "true",
     # The JVM never compiles a method of over 8000 bytes, so Spark should split the code before it gets there.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keep generated classes across the repeated jobs of iterative and streaming work.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,6 +13,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendsieve.errors import UnreadableFeed
 from spendsieve.functions.text import BYTE_ORDER_MARK
 from spendsieve.operators.cleaning import canonical_columns, require_columns
 from spendsieve.operators.ranking import number_rows
@@ -64,6 +65,8 @@ def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = False) -> D
 def read_csv_upload(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed in one uploaded file, which may be stored as a folder of pieces that follow on in name order."""
     files = Files(spark)
+    if not files.exists(path):
+        raise UnreadableFeed(f"nothing is stored at {path}")
     pieces = files.children(path)
     layout = _header(files, pieces[0]) if pieces else ()
     require_columns(layout, "the upload")
