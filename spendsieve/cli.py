@@ -123,6 +123,12 @@ def _merge(table: FactTable, args: Arguments) -> None:
     _print_report(corrections.report)
 
 
+def _compact(table: FactTable, args: Arguments) -> None:
+    """Merge the table's small files, and list the data folders that recent versions no longer need."""
+    table.compact()
+    print(json.dumps({"unused_folders": table.unused_folders(args.versions_kept)}))
+
+
 def _watch(table: FactTable, args: Arguments) -> None:
     """Load each CSV file that lands under raw/ in a landing folder."""
     spark, state = table.spark, f"{table.root}/arrivals"
@@ -132,7 +138,8 @@ def _watch(table: FactTable, args: Arguments) -> None:
         upload_streams.refresh_on_arrival(args.landing, table, ledger, f"{state}/checkpoint").awaitTermination()
         if args.figures:
             history = SnapshotTable(spark, args.figures)
-            upload_streams.track_headline_figures(args.landing, history, f"{args.figures}/checkpoint").awaitTermination()
+            checkpoint = f"{args.figures}/checkpoint"
+            upload_streams.track_headline_figures(args.landing, history, checkpoint).awaitTermination()
         if args.every is None:
             return
         time.sleep(args.every)
@@ -141,7 +148,7 @@ def _watch(table: FactTable, args: Arguments) -> None:
 def _report(table: FactTable, args: Arguments) -> None:
     """Run one named report."""
     report, scope = find_report(args.name), _scope(args)
-    _deliver(exports.report_answer(table.read_scope(scope), report, scope), args.out)
+    _deliver(exports.as_answer(report.build(table.read_scope(scope)), report, scope), args.out)
 
 
 def _answer(table: FactTable, args: Arguments) -> None:
@@ -198,9 +205,11 @@ def _stream(table: FactTable, args: Arguments) -> None:
     if args.job == "clean":
         query = clean_stream(arrivals(FEED_SCHEMA), table, output("quarantine"), **timing)
     elif args.job == "requests":
-        query = answer_channel_requests(arrivals(REQUEST_SCHEMA), table.read(), output("answers"), output("errors"), **timing)
+        outputs = output("answers"), output("errors")
+        query = answer_channel_requests(arrivals(REQUEST_SCHEMA), table.read(), *outputs, **timing)
     elif args.job == "flagged":
-        query = fact_streams.track_flagged_segments(arrivals(FACT_SCHEMA), output("segments"), output("figures"), **timing)
+        outputs = output("segments"), output("figures")
+        query = fact_streams.track_flagged_segments(arrivals(FACT_SCHEMA), *outputs, **timing)
     else:
         query = _TRACKERS[args.job](arrivals(FACT_SCHEMA), output("report"), **timing)
     query.awaitTermination()
@@ -244,6 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--quarantine", help="store the dropped rows in this folder")
     load.add_argument("--refuse-empty", action="store_true", help="keep the old rows if no row passes cleaning")
     command("merge", _merge, "csv").add_argument("--summary", help="keep monthly totals current in this folder")
+    command("compact", _compact).add_argument("--versions-kept", type=int, default=2)
     watch = command("watch", _watch, "every")
     watch.add_argument("landing", help="the landing folder")
     watch.add_argument("--figures", help="keep a history of the headline figures in this folder")

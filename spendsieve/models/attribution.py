@@ -9,7 +9,6 @@ are chosen per market from a small grid, by likelihood.
 This is an observational estimate: spend that merely follows demand will be credited with it.
 """
 
-from functools import partial
 from itertools import product
 
 import numpy as np
@@ -19,12 +18,11 @@ from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum
 from spendsieve.operators.totals import weekly_totals
-from spendsieve.runtime import materialize_measured, shipped
+from spendsieve.runtime import materialize_measured, shipped, shuffle_partitions
 from spendsieve.schema import MARKET, MONEY
 
-# The shapes of response to choose from. A market too thin to tell gets the first of each.
-CARRY_OVERS = (0.0, 0.3, 0.6)
-SATURATIONS = (0.75, 0.5, 1.0)
+# The pairs of weekly carry-over and saturating power to choose from. A market too thin to tell gets the first.
+SHAPES = tuple(product((0.0, 0.3, 0.6), (0.75, 0.5, 1.0)))
 
 # The weight of the reported shares, which amounts to trusting them to within about ten percentage points.
 PRIOR_STRENGTH = 25.0
@@ -67,44 +65,52 @@ def _fit_shares(timing: np.ndarray, revenue: np.ndarray, prior: np.ndarray, spar
     shares = 0.8 * prior + 0.2 * _normalized(timing.sum(axis=-1))
     for _ in range(STEPS):
         expected = np.maximum((shares[:, None, :] @ timing)[:, 0], 1e-100)
-        explained = shares * (timing @ (revenue / expected)[..., None])[..., 0]
-        noise = ((revenue - expected) ** 2 / expected).sum(axis=-1, keepdims=True)
-        trust = spare_weeks / (spare_weeks + PRIOR_STRENGTH * noise + 1e-9)
-        shares = trust * explained + (1 - trust) * prior
+        surprise = revenue / expected
+        noise = np.maximum((revenue * surprise).sum(axis=-1) - 1, 0)
+        trust = (spare_weeks / (spare_weeks + PRIOR_STRENGTH * noise))[:, None]
+        shares = trust * shares * (timing @ surprise[..., None])[..., 0] + (1 - trust) * prior
     return shares, (revenue * np.log(expected)).sum(axis=-1)
 
 
+def _timing(spend: np.ndarray, weeks: np.ndarray, demand: np.ndarray, decay: float, power: float) -> np.ndarray:
+    """How each source would spread its revenue over the weeks, under one shape of response."""
+    response = _carried_over(spend, weeks, decay) ** power
+    response[:, 0] = 1
+    return _normalized(response * demand[:, None, :])
+
+
 def _fit_markets(weeks: np.ndarray, season: np.ndarray, channels: pd.DataFrame) -> pd.DataFrame:
     """Fit a batch of markets at once. Source 0 of each is its baseline, and its channels follow."""
     markets = channels.groupby(list(MARKET))
     market, source = markets.ngroup().to_numpy(), markets.cumcount().to_numpy() + 1
+    points = {name: np.concatenate(channels[name].to_numpy()) for name in ("weeks", "spend", "revenue")}
     lengths = channels["weeks"].map(len)
-    at = (market.repeat(lengths), source.repeat(lengths), np.searchsorted(weeks, np.concatenate(channels["weeks"].values)))
-    spend, revenue, active = np.zeros((3, market.max() + 1, source.max() + 1, len(weeks)))
-    spend[at], revenue[at], active[at] = *(np.concatenate(channels[name].values) for name in ("spend", "revenue")), 1
+    at = (market.repeat(lengths), source.repeat(lengths), np.searchsorted(weeks, points["weeks"]))
+    spend, revenue, has_rows = np.zeros((3, market.max() + 1, source.max() + 1, len(weeks)))
+    spend[at], revenue[at], has_rows[at] = points["spend"], points["revenue"], 1
+
+    # What unpaid channels report belongs to the baseline. A market with too few weeks keeps the reported shares.
+    active, reported, paid = has_rows.any(axis=1), revenue.sum(axis=2), spend.any(axis=2)
+    shares = _normalized(np.column_stack([(reported * ~paid).sum(axis=1), (reported * paid)[:, 1:]]))
+    shape = np.zeros(len(shares), dtype=int)
+    spare_weeks = active.sum(axis=1) - paid.sum(axis=1) - 3
+    rich = spare_weeks > 0
 
-    active = active.any(axis=1)
     running = np.maximum.accumulate(active, axis=1) & np.maximum.accumulate(active[:, ::-1], axis=1)[:, ::-1]
-    reported, paid = revenue.sum(axis=2), spend.any(axis=2)
-    prior = _normalized(np.column_stack([(reported * ~paid).sum(axis=1), (reported * paid)[:, 1:]]))
-    spare_weeks = np.maximum(active.sum(axis=1, keepdims=True) - paid.sum(axis=1, keepdims=True) - 3, 0)
-
-    shapes, fits = np.array(list(product(CARRY_OVERS, SATURATIONS))), []
-    for decay, power in shapes:
-        response = _carried_over(spend, weeks, decay) ** power
-        response[:, 0] = 1
-        timing = _normalized(response * (season * running)[:, None, :])
-        fits.append(_fit_shares(timing, _normalized(revenue.sum(axis=1)), prior, spare_weeks))
-    shares, likelihoods = (np.array(part) for part in zip(*fits))
-    best = np.round(likelihoods * (spare_weeks[:, 0] > 0), 9).argmax(axis=0)[market]
+    exposure = (spend[rich], weeks, season * running[rich])
+    evidence = (_normalized(revenue[rich].sum(axis=1)), shares[rich], spare_weeks[rich])
+    candidates, likelihoods = zip(*(_fit_shares(_timing(*exposure, *option), *evidence) for option in SHAPES))
+    shape[rich] = np.round(likelihoods, 9).argmax(axis=0)
+    shares[rich] = np.array(candidates)[shape[rich], np.arange(rich.sum())]
 
     market_revenue = reported.sum(axis=1)[market]
+    carry_over, saturation = np.array(SHAPES)[shape[market]].T
     return channels[[*MARKET, "platform", "total_spend", "reported_revenue"]].assign(
-        attributed_revenue=shares[best, market, source] * market_revenue,
-        market_baseline=shares[best, market, 0] * market_revenue,
+        attributed_revenue=shares[market, source] * market_revenue,
+        market_baseline=shares[market, 0] * market_revenue,
         market_weeks=active.sum(axis=1)[market],
-        carry_over=shapes[best, 0],
-        saturation=shapes[best, 1],
+        carry_over=carry_over,
+        saturation=saturation,
     )
 
 
@@ -115,29 +121,36 @@ def media_mix(facts: DataFrame) -> DataFrame:
     weekly series per market and channel and deals markets into batches of bounded size, with equally many channels.
     """
     weekly = weekly_totals(facts, [*MARKET, "platform"]).selectExpr(
-        "*", "struct(unix_date(week_start) / 7 AS week, double(weekly_spend) AS spend, double(weekly_revenue) AS revenue) AS point"
+        "*",
+        "unix_date(week_start) / 7 AS week",
+        "double(weekly_spend) AS spend",
+        "double(weekly_revenue) AS revenue",
     )
     series, seen = materialize_measured(
         weekly.groupBy(*MARKET, "platform").agg(
             money_sum("weekly_spend").alias("total_spend"),
             money_sum("weekly_revenue").alias("reported_revenue"),
-            F.expr("collect_list(point) AS points"),
+            F.expr("collect_list(struct(week, spend, revenue)) AS points"),
         ),
         F.approx_count_distinct(F.xxhash64(*MARKET)).alias("markets"),
     )
     portfolio = sorted(series.selectExpr("inline(points)").groupBy("week").sum("spend", "revenue").collect())
     weeks, spend, revenue = np.array(portfolio, dtype=float).reshape(-1, 3).T
-    fit = partial(shipped(_fit_markets), weeks, _season(weeks, spend, revenue))
+    season, fit = _season(weeks, spend, revenue), shipped(_fit_markets)
 
+    batch_count = seen["markets"] // MARKETS_PER_BATCH + 1
     batches = series.selectExpr(
         "* EXCEPT (points)",
         "points.week AS weeks",
         "points.spend",
         "points.revenue",
         f"count(*) OVER (PARTITION BY {', '.join(MARKET)}) AS width",
-        f"pmod(xxhash64({', '.join(MARKET)}), {seen['markets'] // MARKETS_PER_BATCH + 1}) AS batch",
+        f"pmod(xxhash64({', '.join(MARKET)}), {batch_count}) AS batch",
     )
-    fitted = batches.groupBy("width", "batch").applyInPandas(lambda channels: fit(channels), _FITTED_SCHEMA)
+    # Fitting costs far more than the bytes suggest, so adaptive execution must not merge these partitions.
+    tasks = min(batch_count, shuffle_partitions(facts.sparkSession))
+    grouped = batches.repartition(tasks, "width", "batch").groupBy("width", "batch")
+    fitted = grouped.applyInPandas(lambda channels: fit(weeks, season, channels), _FITTED_SCHEMA)
     return fitted.selectExpr(
         "*",
         "try_divide(attributed_revenue, total_spend) AS attributed_roas",

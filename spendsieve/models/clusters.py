@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.runtime import materialize_measured
@@ -20,6 +20,12 @@ FEATURES = {
 Centres = list[Sequence[float]]
 
 
+def _mean_and_deviation(feature: str) -> Column:
+    """The deviation is exactly 0 for a constant feature, whatever rounding makes of it."""
+    deviation = f"if(min({feature}) < max({feature}), stddev_pop({feature}), 0)"
+    return F.expr(f"array(avg({feature}), {deviation}) AS {feature}")
+
+
 def _assigned(points: DataFrame, centres: Centres) -> DataFrame:
     """Add each point's nearest centre as ``cluster_id``, and the squared ``distance`` to it."""
     distances = (
@@ -41,8 +47,7 @@ def _all_in_use(points: DataFrame, centres: Centres, count: int) -> Centres:
         assigned = _assigned(points, centres)
         clusters = assigned.groupBy("cluster_id").agg(F.expr(f"array({means}) AS mean"), F.expr(f"{spread} AS splits"))
         in_use = sorted(clusters.collect())
-        splittable = [position for position, cluster in enumerate(in_use) if cluster.splits]
-        if len(in_use) == count or not splittable:
+        if len(in_use) == count or not any(cluster.splits for cluster in in_use):
             return [centres[cluster.cluster_id] for cluster in in_use]
         centres = [cluster.mean for cluster in in_use]
         centres.append(_assigned(points, centres).orderBy(F.desc("distance"), "features").first().features)
@@ -59,12 +64,13 @@ def segment_clusters(facts: DataFrame, count: int = 5, seed: int = 0) -> DataFra
         .agg(*(F.expr(f"sum({measure}) AS {measure}") for measure in measures))
         .where("ad_spend > 0 AND impressions > 0 AND clicks > 0")
         .selectExpr(*SEGMENT, *(f"{feature} AS {name}" for name, feature in FEATURES.items())),
-        *(F.expr(f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0)) AS {name}") for name in FEATURES),
+        *(_mean_and_deviation(name) for name in FEATURES),
     )
     if not any(deviation for _, deviation in moments.values()):
         return segments.selectExpr("*", "0 AS cluster_id")
-    scaled = (f"({name} - {mean!r}D) / {deviation!r}D" if deviation else "0D" for name, (mean, deviation) in moments.items())
+    scaled = (f"({name} - {mean!r}D) / {spread!r}D" if spread else "0D" for name, (mean, spread) in moments.items())
     points = segments.selectExpr("*", f"array({', '.join(scaled)}) AS features")
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=5e-3).fit(points.select(array_to_vector(F.col("features")).alias("features")))
+    vectors = points.select(array_to_vector(F.col("features")).alias("features"))
+    model = KMeans(k=count, seed=seed, maxIter=100, tol=5e-3).fit(vectors)
     centres = _all_in_use(points, model.clusterCenters(), count)
     return _assigned(points, centres).select(*segments.columns, "cluster_id")

@@ -20,7 +20,9 @@ def _funnel(facts: DataFrame) -> DataFrame:
 def _fit(funnel: DataFrame) -> PooledRates:
     return PooledRates.fit(
         funnel.selectExpr(
-            *SEGMENT, "least(conversions / clicks, 1) AS own_rate", f"clicks / (clicks + {HALF_CREDIBLE_CLICKS}) AS credibility"
+            *SEGMENT,
+            "least(conversions / clicks, 1) AS own_rate",
+            f"clicks / (clicks + {HALF_CREDIBLE_CLICKS}) AS credibility",
         )
     )
 
@@ -31,5 +33,9 @@ def conversion_backtest(facts: DataFrame) -> DataFrame:
     history = materialize(_funnel(training))
     predicted = with_baseline_rate(_fit(history).with_rate(_funnel(test)), history, "conversions", "clicks")
     return predicted.selectExpr(
-        *SEGMENT, "clicks AS test_clicks", "conversions AS test_conversions", "baseline_rate", "least(rate, 1) AS predicted_rate"
+        *SEGMENT,
+        "clicks AS test_clicks",
+        "conversions AS test_conversions",
+        "baseline_rate",
+        "least(rate, 1) AS predicted_rate",
     )

@@ -40,7 +40,8 @@ def revenue_forecast(facts: DataFrame, horizon: int = HORIZON_DAYS, held_out: in
             f"coalesce(try_divide(avg(known) {weekday}, mean), 1) AS profile",
             f"coalesce(max(if(day >= {start - 7}, known, NULL)) {weekday}, 0) AS baseline_revenue",
         )
-        .selectExpr("*", f"median(if(day >= {start - LEVEL_DAYS}, try_divide(known, profile), NULL)) {channel} AS level")
+        .selectExpr("*", f"if(day >= {start - LEVEL_DAYS}, try_divide(known, profile), NULL) AS adjusted")
+        .selectExpr("*", f"median(adjusted) {channel} AS level")
         .where(f"day >= {start}")
         .selectExpr(
             "platform",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.functions.money import unrounded_ratio
-from spendsieve.runtime import broadcast_if_small
+from spendsieve.operators.lookups import Lookup
 
 TEST_DAYS = 91
 
@@ -18,9 +18,8 @@ def split_latest(facts: DataFrame, days: int = TEST_DAYS) -> tuple[DataFrame, Da
 
 def with_baseline_rate(rows: DataFrame, training: DataFrame, outcome: str, exposure: str) -> DataFrame:
     """Add ``baseline_rate``, the channel's training outcome per exposure; for an unseen channel, that of all rows."""
-    channels = broadcast_if_small(
-        training.groupBy("platform").agg(F.sum(outcome).alias("outcome"), F.sum(exposure).alias("exposure"))
-    )
-    ((overall,),) = channels.select(unrounded_ratio(F.sum("outcome"), F.sum("exposure"))).collect()
+    sums = training.groupBy("platform").agg(F.sum(outcome).alias("outcome"), F.sum(exposure).alias("exposure"))
+    channels = Lookup(sums, ["platform"])
+    ((overall,),) = channels.table.select(unrounded_ratio(F.sum("outcome"), F.sum("exposure"))).collect()
     rate = F.coalesce(unrounded_ratio("outcome", "exposure"), F.lit(overall or 0.0))
-    return rows.join(channels, "platform", "left").select(*rows.columns, rate.alias("baseline_rate"))
+    return channels.join(rows, "left").select(*rows.columns, rate.alias("baseline_rate"))

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum
-from spendsieve.operators.lookups import attach
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.totals import returns
-from spendsieve.runtime import broadcast_if_small, local_rows, materialize, materialize_measured
+from spendsieve.runtime import local_rows, materialize, materialize_measured
 from spendsieve.schema import SEGMENT
 
 TOLERANCE = 0.004
@@ -57,7 +57,8 @@ def _rescaled(segments: DataFrame, dimension: str) -> DataFrame:
         F.expr(f"coalesce(try_divide(sum(total_revenue), sum({_FITTED})), 0) AS correction")
     )
     corrected = F.expr(f"{dimension}_factor * correction")
-    return attach(segments, corrections, [dimension]).withColumn(f"{dimension}_factor", corrected).drop("correction")
+    joined = join_lookup(segments, corrections, [dimension])
+    return joined.withColumn(f"{dimension}_factor", corrected).drop("correction")
 
 
 def _fit_on_grid(segments: DataFrame, grid: list, tolerance: float) -> DataFrame:
@@ -80,7 +81,7 @@ def _fit_on_grid(segments: DataFrame, grid: list, tolerance: float) -> DataFrame
     grid_schema = ", ".join(f"{name} string" for name in _GRID)
     cells = local_rows(spark, ((*cell[:3], index) for index, cell in enumerate(grid)), f"{grid_schema}, cell int")
     industries = materialize(
-        segments.join(broadcast_if_small(cells), list(_GRID))
+        join_lookup(segments, cells, _GRID)
         .groupBy("industry")
         .agg(
             F.expr("double(sum(total_revenue)) AS revenue"),
@@ -108,7 +109,7 @@ def _fit_on_grid(segments: DataFrame, grid: list, tolerance: float) -> DataFrame
         ((*cell[:3], *own) for cell, own in zip(grid, factors)),
         ", ".join([grid_schema, *(f"{name}_factor double" for name in _GRID)]),
     )
-    joined = segments.join(broadcast_if_small(settled_grid), list(_GRID))
+    joined = join_lookup(segments, settled_grid, _GRID)
     return _rescaled(joined.selectExpr("*", "1D AS industry_factor"), "industry")
 
 

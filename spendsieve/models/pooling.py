@@ -1,25 +1,49 @@
-"""Rates for thin and new segments, borrowed from the segments that resemble them."""
+"""Rates for thin and new segments, borrowed from the segments that resemble them.
 
-from collections.abc import Sequence
+How far a group's factor is trusted is learned from the data, by the Buhlmann-Straub credibility estimators: it grows
+with how much groups differ, and shrinks with how much segments scatter inside them.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendsieve.runtime import broadcast_if_small
+from spendsieve.operators.lookups import Lookup, join_lookup
 from spendsieve.schema import SEGMENT, TACTIC
 
 Level = tuple[str, ...]
 
 LEVELS = (TACTIC, ("country",), ("industry",))
 
-# A group's factor is pulled toward 1 as if it had this many more well-measured, ordinary segments.
-PRIOR_SEGMENTS = 3.0
+_GROUP_SUMS = {
+    "_members": "count(*)",
+    "_weight": "sum(credibility)",
+    "_excess": "sum(credibility * (own_rate / pooled_rate - 1))",
+    "_squares": "sum(credibility * pow(own_rate / pooled_rate - 1, 2))",
+}
+_LEVEL_FIGURES = {
+    "groups": "count(*)",
+    "weight": "sum(_weight)",
+    "between": "sum(_excess * _excess / _weight)",
+    "scatter": "try_divide(sum(_squares - _excess * _excess / _weight), sum(_members - 1))",
+}
+
+
+def _prior_weight(level: Mapping[str, float]) -> float | None:
+    """How many ordinary segments to add to each group; nothing if groups differ no more than chance would have it."""
+    if level["scatter"] is None:
+        return None
+    spread = (level["between"] - level["groups"] * level["scatter"]) / level["weight"]
+    return max(level["scatter"] / spread, 1.0) if spread > 1e-12 else None
 
 
-def _times_factor(rows: DataFrame, level: Level, factors: DataFrame) -> DataFrame:
-    joined = rows.join(factors, list(level), "left")
-    return joined.withColumn("pooled_rate", F.expr("pooled_rate * coalesce(factor, 1)")).drop("factor")
+def _times_factor(rows: DataFrame, fitted: tuple[Lookup, float]) -> DataFrame:
+    groups, prior = fitted
+    rate = F.expr(f"pooled_rate * (1 + coalesce(_excess / (_weight + {prior!r}D), 0))")
+    return groups.join(rows, "left").withColumn("pooled_rate", rate).drop(*_GROUP_SUMS)
 
 
 @dataclass(frozen=True)
@@ -28,33 +52,32 @@ class PooledRates:
 
     segments: DataFrame
     overall: float
-    factors: Sequence[tuple[Level, DataFrame]]
+    factors: Sequence[tuple[Lookup, float]]
 
     @classmethod
-    def fit(cls, segments: DataFrame, levels: Sequence[Level] = LEVELS, prior: float = PRIOR_SEGMENTS) -> "PooledRates":
-        """Fit the levels in turn, each on what the earlier ones leave unexplained.
+    def fit(cls, segments: DataFrame, levels: Sequence[Level] = LEVELS) -> "PooledRates":
+        """Fit the levels in turn, each on what the earlier ones leave unexplained. A level without signal is left out.
 
-        ``segments`` is materialized and has ``own_rate`` and its ``credibility``, from 0 to 1. Weighting by credibility
-        and not by size keeps one giant segment from speaking for its whole industry.
+        ``segments`` is materialized and has ``own_rate`` and its ``credibility``, above 0 and up to 1. Weighting by
+        credibility and not by size keeps one giant segment from speaking for its whole industry.
         """
-        ((overall,),) = segments.selectExpr("try_divide(sum(credibility * own_rate), sum(credibility))").collect()
-        fitted, factors = segments.withColumn("pooled_rate", F.lit(overall or 0.0)), []
-        anchor = f"{prior}D * avg(pooled_rate)"
-        factor = f"try_divide(sum(credibility * own_rate) + {anchor}, sum(credibility * pooled_rate) + {anchor})"
-        for level in levels:
-            table = broadcast_if_small(fitted.groupBy(*level).agg(F.expr(f"{factor} AS factor")))
-            fitted = _times_factor(fitted, level, table)
-            factors.append((level, table))
-        return cls(segments.select(*SEGMENT, "own_rate", "credibility"), overall or 0.0, factors)
+        mean = "coalesce(try_divide(sum(credibility * own_rate), sum(credibility)), 0D)"
+        ((overall,),) = segments.selectExpr(mean).collect()
+        rated, factors = segments.withColumn("pooled_rate", F.lit(overall)), []
+        for level in levels if overall else ():
+            sums = rated.groupBy(*level).agg(*(F.expr(f"{total} AS {name}") for name, total in _GROUP_SUMS.items()))
+            groups = Lookup(sums, level, *(F.expr(figure).alias(name) for name, figure in _LEVEL_FIGURES.items()))
+            if prior := _prior_weight(groups.measured):
+                factors.append((groups, prior))
+                rated = _times_factor(rated, factors[-1])
+        return cls(segments.select(*SEGMENT, "own_rate", "credibility"), overall, factors)
 
     def with_pooled_rate(self, rows: DataFrame) -> DataFrame:
         """Add ``pooled_rate``, which is what segments like the row's achieve. An unseen value has factor 1."""
-        rated = rows.withColumn("pooled_rate", F.lit(self.overall))
-        for level, table in self.factors:
-            rated = _times_factor(rated, level, table)
-        return rated
+        return reduce(_times_factor, self.factors, rows.withColumn("pooled_rate", F.lit(self.overall)))
 
     def with_rate(self, rows: DataFrame) -> DataFrame:
         """Add ``rate``: the pooled rate, moved toward the segment's own as far as that is credible."""
-        rated = self.with_pooled_rate(rows).join(broadcast_if_small(self.segments), list(SEGMENT), "left")
-        return rated.selectExpr(*rows.columns, "pooled_rate + coalesce(credibility * (own_rate - pooled_rate), 0) AS rate")
+        rated = self.with_pooled_rate(join_lookup(rows, self.segments, SEGMENT, "left"))
+        rate = "pooled_rate + coalesce(credibility * (own_rate - pooled_rate), 0)"
+        return rated.selectExpr(*rows.columns, f"{rate} AS rate")

@@ -11,12 +11,13 @@ from spendsieve.runtime import materialize_measured
 from spendsieve.schema import SEGMENT, TACTIC
 
 # A segment's own history counts for half once it has this many rows.
-HALF_CREDIBLE_ROWS = 1.0
+HALF_CREDIBLE_ROWS = 1
 
 # Returns below this, such as the zeros of a tracking outage, count as this much when logarithms are taken.
 LOWEST_RETURN = 0.1
 
-_WEEKDAYS = range(7)
+# A weekday's own effect counts for half once it has this many rows.
+HALF_CREDIBLE_WEEKDAY_ROWS = 30
 
 
 def _slope_terms(log_revenue: str) -> list[Column]:
@@ -49,6 +50,15 @@ def response_curves(facts: DataFrame) -> DataFrame:
     )
 
 
+def _weekday_effects(rows: DataFrame, elasticity: float) -> tuple[float, ...]:
+    """From Monday on, how far each weekday's log revenue lies above the usual, given the spend."""
+    lift = f"sum(log_revenue - {elasticity!r}D * ln(ad_spend))"
+    weekdays = rows.groupBy(F.weekday("event_date")).agg(F.count("*"), F.expr(lift)).collect()
+    usual = sum(total for _, _, total in weekdays) / max(sum(count for _, count, _ in weekdays), 1)
+    effects = {day: (total - count * usual) / (count + HALF_CREDIBLE_WEEKDAY_ROWS) for day, count, total in weekdays}
+    return tuple(effects.get(day, 0.0) for day in range(7))
+
+
 @dataclass(frozen=True)
 class RevenueModel:
     """``revenue = segment rate * weekday factor * spend ^ elasticity``.
@@ -62,41 +72,29 @@ class RevenueModel:
 
     @classmethod
     def fit(cls, facts: DataFrame) -> "RevenueModel":
-        """Fit on the facts with spend. One scan reduces them to a few sums per segment."""
+        """Fit on the facts with spend, reduced to a few sums per segment and per weekday."""
         rows = facts.where("ad_spend > 0").selectExpr(
-            *SEGMENT,
-            "ad_spend",
-            "weekday(event_date) AS weekday",
-            "ln(ad_spend) AS x",
-            f"ln(greatest(double(revenue), {LOWEST_RETURN}D * ad_spend)) AS y",
+            "*", f"ln(greatest(double(revenue), {LOWEST_RETURN}D * ad_spend)) AS log_revenue"
         )
-        # Per weekday: the segment's rows, and how far their x and y lie from the segment's own means in total.
-        weekday_terms = {f"n{day}": f"count_if(weekday = {day})" for day in _WEEKDAYS} | {
-            f"{v}{day}": f"sum(if(weekday = {day}, {v}, 0)) - count_if(weekday = {day}) * avg({v})"
-            for day in _WEEKDAYS
-            for v in "xy"
-        }
         sums = rows.groupBy(*SEGMENT).agg(
-            F.expr(f"count(*) / (count(*) + {HALF_CREDIBLE_ROWS}D) AS credibility"),
-            F.expr("avg(x) AS x"),
-            F.expr("avg(y) AS y"),
-            *_slope_terms("y"),
-            *(F.expr(f"{term} AS {name}") for name, term in weekday_terms.items()),
+            F.expr(f"count(*) / (count(*) + {HALF_CREDIBLE_ROWS}) AS credibility"),
+            F.expr("avg(ln(ad_spend)) AS log_spend"),
+            F.expr("avg(log_revenue) AS log_revenue"),
+            *_slope_terms("log_revenue"),
         )
-        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("covariation", "variation", *weekday_terms))
-        segments, total = materialize_measured(sums, *totals)
-
-        # One unit of imagined evidence for proportional returns and ordinary weekdays keeps tiny inputs sane.
-        elasticity = (total["covariation"] + 1) / (total["variation"] + 1)
-        effects = tuple((total[f"y{d}"] - elasticity * total[f"x{d}"]) / (total[f"n{d}"] + 1) for d in _WEEKDAYS)
-        own_rates = segments.selectExpr(*SEGMENT, "credibility", f"exp(y - {elasticity!r}D * x) AS own_rate")
-        return cls(elasticity, effects, PooledRates.fit(own_rates))
+        # One unit of imagined evidence for proportional returns keeps the slope sane on tiny inputs.
+        slope = F.expr("coalesce((sum(covariation) + 1) / (sum(variation) + 1), 1) AS elasticity")
+        segments, pooled = materialize_measured(sums, slope)
+        elasticity = pooled["elasticity"]
+        own_rates = segments.selectExpr("*", f"exp(log_revenue - {elasticity!r}D * log_spend) AS own_rate")
+        return cls(elasticity, _weekday_effects(rows, elasticity), PooledRates.fit(own_rates))
 
     def predict(self, plans: DataFrame) -> DataFrame:
         """Add ``predicted_revenue`` to rows with a date, a segment and an ``ad_spend``."""
         effects = ", ".join(f"{effect!r}D" for effect in self.weekday_effects)
         revenue = f"rate * exp(array({effects})[weekday(event_date)]) * pow(ad_spend, {self.elasticity!r}D)"
-        return self.rates.with_rate(plans).selectExpr(*plans.columns, f"if(ad_spend > 0, {revenue}, 0) AS predicted_revenue")
+        rated = self.rates.with_rate(plans)
+        return rated.selectExpr(*plans.columns, f"if(ad_spend > 0, {revenue}, 0) AS predicted_revenue")
 
 
 def revenue_backtest(facts: DataFrame) -> DataFrame:

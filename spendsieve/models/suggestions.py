@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum, ratio
 from spendsieve.models.pooling import LEVELS, PooledRates
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.ranking import first_rows
 from spendsieve.operators.totals import returns
-from spendsieve.runtime import broadcast_if_small, materialize
+from spendsieve.runtime import materialize
 from spendsieve.schema import MARKET, SEGMENT, TACTIC
 
 # Beyond the main effects: how well a channel suits a country, and a channel or campaign type an industry.
 AFFINITIES = (("platform", "country"), ("platform", "industry"), ("campaign_type", "industry"))
 
 HALF_CREDIBLE_ROWS = 2
-PRIOR_SEGMENTS = 8.0
 
 
 def _segments(facts: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def _segments(facts: DataFrame) -> DataFrame:
 
 
 def _fit(segments: DataFrame) -> PooledRates:
-    return PooledRates.fit(segments.where("total_spend > 0"), (*LEVELS, *AFFINITIES), PRIOR_SEGMENTS)
+    return PooledRates.fit(segments.where("total_spend > 0"), (*LEVELS, *AFFINITIES))
 
 
 def expected_returns(facts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def untried_suggestions(facts: DataFrame, count: int = 3, least_share: float = 0
         )
         .where("market_spend > 0")
     )
-    untried = markets.join(broadcast_if_small(offers), "country").where(~F.array_contains("tried", F.struct(*TACTIC)))
+    untried = join_lookup(markets, offers, ["country"]).where(~F.array_contains("tried", F.struct(*TACTIC)))
     rated = _fit(segments).with_pooled_rate(untried.drop("tried"))
     return first_rows(rated, [F.desc("pooled_rate"), *TACTIC], MARKET, count).selectExpr(
         *MARKET,

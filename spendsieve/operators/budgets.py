@@ -101,7 +101,9 @@ def market_budgets(facts: DataFrame, floor: float = 0.5, cap: float = 2.0) -> Da
         .selectExpr("*", "double(total_spend) AS spend", "pow(total_revenue, 2) / total_spend AS pull")
         .selectExpr("*", f"{floor}D * spend AS lowest", f"{cap}D * spend AS highest")
         .selectExpr("*", f"double(sum(total_spend) OVER ({market})) AS budget")
-        .selectExpr("*", "stack(2, lowest / pull, pull, -lowest, highest / pull, -pull, highest) AS (level, slope, step)")
+        .selectExpr(
+            "*", "stack(2, lowest / pull, pull, -lowest, highest / pull, -pull, highest) AS (level, slope, step)"
+        )
         .selectExpr("*", f"{cap}D * budget - sum(step) {from_top} - level * sum(slope) {from_top} AS outlay")
         .selectExpr("*", f"max(if(outlay <= budget, level, NULL)) OVER ({market}) AS last_bend")
         .where("slope > 0")

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from spendsieve.errors import UnknownReport
 from spendsieve.operators.ranking import with_local_position
 from spendsieve.operators.reports import campaign_report, channel_report
-from spendsieve.operators.totals import RETURN_COLUMNS
+from spendsieve.operators.totals import RETURN_COLUMNS, condensed, performance
 from spendsieve.operators.trends import rolling_report, weekly_report
 from spendsieve.operators.waste import LOOSE, STRICT, cut_report
+from spendsieve.runtime import materialize
 from spendsieve.schema import CHANNEL_DAY, SEGMENT
 from spendsieve.scope import Scope
 
@@ -21,7 +22,7 @@ CHANNEL_WEEK = ("platform", "week_start")
 
 @dataclass(frozen=True)
 class Report:
-    """A report, which can be built from facts condensed to its ``grain``. Its measures start with spend and revenue."""
+    """A report, which needs the facts only as totals at its ``grain``. Its measures start with spend and revenue."""
 
     name: str
     grain: tuple[str, ...]
@@ -39,7 +40,20 @@ class Report:
 
     def build(self, facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The report's rows for each group, with their ``position`` in report order."""
-        return self.ranked_rows(facts, by).select(*by, *self.columns, "position")
+        if self.grain == CHANNEL_DAY:
+            return self.from_totals(facts, by)
+        unused = (column for column in PERFORMANCE_COLUMNS if column not in self.measures)
+        return self.from_totals(materialize(performance(facts, [*by, *SEGMENT]).drop(*unused)), by)
+
+    def from_totals(self, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """``build``, starting from ``shared_totals``."""
+        return self.ranked_rows(totals, by).select(*by, *self.columns, "position")
+
+
+def shared_totals(facts: DataFrame, grain: tuple[str, ...], by: Sequence[str] = ()) -> DataFrame:
+    """One scan of the facts, materialized, from which all reports of a grain can be built."""
+    summed = performance if grain == SEGMENT else condensed
+    return materialize(summed(facts, [*by, *grain]))
 
 
 CHANNELS = Report("roas-by-channel", CHANNEL_DAY, ("platform",), PERFORMANCE_COLUMNS, channel_report)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsieve.functions.periods import month_start
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.totals import returns
 from spendsieve.operators.uploads import examine, upload_totals
 from spendsieve.runtime import local_rows
@@ -25,7 +26,7 @@ def replace_groups(facts: DataFrame, corrections: DataFrame) -> DataFrame:
 
     Facts have no key that an export could name, so a correction restates its whole group.
     """
-    untouched = facts.join(corrections.select(*SEGMENT_DAY).distinct(), list(SEGMENT_DAY), "left_anti")
+    untouched = join_lookup(facts, corrections.select(*SEGMENT_DAY).distinct(), SEGMENT_DAY, "left_anti")
     return corrections.unionByName(untouched, allowMissingColumns=True)
 
 
@@ -61,7 +62,8 @@ def latest_load_diff(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         for side, totals in zip(("new", "old"), latest)
     )
     differs = " OR ".join(f"old_{figure} != new_{figure}" for figure in figures)
-    change = f"CASE WHEN old_rows IS NULL THEN 'added' WHEN new_rows IS NULL THEN 'removed' WHEN {differs} THEN 'restated' END"
+    change = f"""CASE WHEN old_rows IS NULL THEN 'added' WHEN new_rows IS NULL THEN 'removed'
+                      WHEN {differs} THEN 'restated' END"""
     return (
         old.join(new, list(SEGMENT_DAY), "full")
         .selectExpr(

@@ -19,7 +19,7 @@ from spendsieve.functions.text import finite, stripped, to_day, to_decimal, to_n
 from spendsieve.operators.filters import filter_in_place
 from spendsieve.schema import COUNTS, FIELD_TYPES, FIELDS, HEADER_NAMES, METRICS, SEGMENT
 
-# A stated ratio drifts when it is off by more than this share of the recomputed one, which counts as at least the floor.
+# A stated ratio drifts when it is off by over this share of the recomputed one, taken as at least the floor.
 DRIFT_TOLERANCE = 0.02
 DRIFT_FLOOR = 1e-9
 

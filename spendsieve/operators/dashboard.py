@@ -9,8 +9,8 @@ from spendsieve.functions.money import money_sum_or_zero, unrounded_ratio
 from spendsieve.functions.periods import quarter_start
 from spendsieve.functions.text import segment_label
 from spendsieve.operators.lookups import join_groups
-from spendsieve.operators.ranking import first_rows, with_position
-from spendsieve.operators.reports import worst_segment_first
+from spendsieve.operators.ranking import first_rows
+from spendsieve.operators.reports import campaign_report, worst_segment_first
 from spendsieve.operators.totals import RETURN_COLUMNS, condensed, performance, segment_returns, weekly_totals
 from spendsieve.operators.waste import waste_figures, with_flag
 from spendsieve.runtime import local_rows
@@ -54,7 +54,7 @@ def with_zero_figures(groups: DataFrame, figures: DataFrame, by: Sequence[str])
 
 def segment_table(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Every segment, worst first, with its label, thresholds, wasted-spend flag, position and zero-based page."""
-    ranked = with_position(performance(facts, SEGMENT), worst_segment_first())
+    ranked = campaign_report(performance(facts, SEGMENT))
     return with_flag(ranked).withColumns(
         {"segment_key": segment_label(), "page": F.expr(f"(position - 1) div {page_size}")}
     )
@@ -88,7 +88,8 @@ def preset_figures(facts: DataFrame, year: int = DASHBOARD_YEAR) -> DataFrame:
     all_channels = local_rows(facts.sparkSession, [(None,)], "channel string")
     channels = facts.selectExpr("platform AS channel").distinct().unionByName(all_channels)
     choices = channels.select(F.explode(F.lit(list(PERIODS))).alias("period"), "channel")
-    return with_zero_figures(choices, headline_figures(with_flag(_preset_segments(facts, year), PRESET), PRESET), PRESET)
+    figures = headline_figures(with_flag(_preset_segments(facts, year), PRESET), PRESET)
+    return with_zero_figures(choices, figures, PRESET)
 
 
 def preset_pages(facts: DataFrame, page: int = 0, page_size: int = PAGE_SIZE, year: int = DASHBOARD_YEAR) -> DataFrame:

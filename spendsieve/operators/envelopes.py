@@ -1,4 +1,7 @@
-"""Wrapping report rows as answers: ``{route, params, count, results}``, with the results in report order."""
+"""Wrapping report rows as answers: ``{route, params, count, results}``, with the results in report order.
+
+``rows`` are report rows with a ``scope_id`` and a ``position``; ``columns`` are those that make up a result.
+"""
 
 from collections.abc import Sequence
 
@@ -6,42 +9,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.operators.dashboard import page_count
-from spendsieve.operators.lookups import attach
-from spendsieve.operators.scoped import QUESTION
+from spendsieve.operators.lookups import join_lookup
 
 RESULTS_PER_PAGE = 1000
 
 _PARAMS = "struct(start_date, end_date, channel) AS params"
 
 
-def _results(rows: DataFrame, scopes: DataFrame, columns: Sequence[str], page: str) -> DataFrame:
-    """The ordered results of each scope and page. A scope without rows still gets its page 0."""
-    entries = rows.selectExpr(
-        "scope_id", f"{page} AS page", f"struct(position, struct({', '.join(columns)}) AS result) AS entry"
-    )
-    return (
-        entries.unionByName(scopes.selectExpr("scope_id", "0L AS page"), allowMissingColumns=True)
-        .groupBy("scope_id", "page")
-        .agg(F.expr("sort_array(collect_list(entry)).result AS results"))
-    )
+def _entries(rows: DataFrame, scopes: DataFrame, columns: Sequence[str], page: str) -> DataFrame:
+    """Each result under its scope and page, and a blank for every scope, so that an empty one still gets a page 0."""
+    entry = f"struct(position, struct({', '.join(columns)}) AS result) AS entry"
+    blanks = scopes.selectExpr("scope_id", "0L AS page")
+    return rows.selectExpr("scope_id", f"{page} AS page", entry).unionByName(blanks, allowMissingColumns=True)
+
+
+def _results(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("scope_id", "page").agg(F.expr("sort_array(collect_list(entry)).result AS results"))
 
 
 def whole_envelopes(rows: DataFrame, scopes: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One answer per scope, holding all its rows. Only for reports whose length does not grow with the facts."""
-    answers = _results(rows, scopes, columns, "0L").join(scopes, "scope_id")
+    answers = _results(_entries(rows, scopes, columns, "0L")).join(scopes, "scope_id")
     return answers.selectExpr("scope_id", "route", _PARAMS, "bigint(size(results)) AS count", "results")
 
 
+def with_counts(scopes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each scope's ``count`` of results."""
+    return scopes.join(rows.groupBy("scope_id").count(), "scope_id", "left").fillna({"count": 0})
+
+
 def paged_envelopes(
-    rows: DataFrame, scopes: DataFrame, columns: Sequence[str], page_size: int = RESULTS_PER_PAGE
+    rows: DataFrame, counted_scopes: DataFrame, columns: Sequence[str], page_size: int = RESULTS_PER_PAGE
 ) -> DataFrame:
     """Each scope's answer as zero-based pages of ``page_size`` results, so that no row holds a whole long report.
 
     Every page repeats the route, the parameters and the count of all results, and adds ``page`` and ``page_count``.
     """
-    counts = rows.groupBy("scope_id").agg(F.expr("count(*) AS count"))
-    headers = scopes.select("scope_id", *QUESTION).join(counts, "scope_id", "left").fillna({"count": 0})
-    pages = attach(_results(rows, scopes, columns, f"(position - 1) div {page_size}"), headers, ["scope_id"])
-    return pages.withColumn("page_count", page_count("count", page_size)).selectExpr(
-        "scope_id", "route", _PARAMS, "count", "page", "page_count", "results"
+    entries = _entries(rows, counted_scopes, columns, f"(position - 1) div {page_size}")
+    pages = _results(entries.repartitionByRange("scope_id", "page")).sortWithinPartitions("scope_id", "page")
+    return (
+        join_lookup(pages, counted_scopes, ["scope_id"])
+        .withColumn("page_count", page_count("count", page_size))
+        .selectExpr("scope_id", "route", _PARAMS, "count", "page", "page_count", "results")
     )

@@ -1,26 +1,79 @@
-"""Putting per-group figures back on the rows they were computed from."""
+"""Joining many rows to a lookup table of unknown size, when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsieve.runtime import broadcast_if_small
+from spendsieve.runtime import materialize_measured, shuffle_partitions
+
+BROADCAST_LIMIT_SETTING = "spark.spendsieve.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+# A key with more than this share of the rows is hot. Its slices are small, so that hashing deals them out evenly.
+HOT_KEY_SHARE = 0.005
+SLICES_PER_TASK = 32
 
 
 def join_groups(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in a grouping."""
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_group = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(lookup.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+    tests = (f"{key} {'<=>' if rows.schema[key].nullable else '='} {alias}" for key, alias in aliases.items())
+    return rows.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how).drop(*aliases.values())
+
+
+def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
+    """The hashes of the hot keys with their share of the rows. A sketch names candidates, which are then counted."""
+    hashes = rows.selectExpr(f"{key_hash} AS key")
+    ((candidates,),) = hashes.freqItems(["key"], HOT_KEY_SHARE).collect()
+    listed = ", ".join(["NULL", *(f"{key}L" for key in candidates)])
+    counts = dict(hashes.groupBy(F.expr(f"if(key IN ({listed}), key, NULL)")).count().collect())
+    total = sum(counts.values())
+    return {key: count / total for key, count in counts.items() if key is not None and count > HOT_KEY_SHARE * total}
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join that cuts each hot key into slices, in proportion to its size, and copies its lookup rows."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    hot = ", ".join(f"{key}L, {ceil(share * slices)}L" for key, share in _hot_shares(rows, key_hash).items())
+    salts = f"coalesce(map({hot})[{key_hash}], 1L)" if hot else "1L"
+    dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {salts}) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
+    return join_groups(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = (), how: str = "inner") -> DataFrame:
-    """Add to each row the figures of its group.
+class Lookup:
+    """A table without nested columns, materialized and measured once, to be joined to other rows on ``keys``.
 
-    ``figures`` has one row per group. Without ``by`` that is a single row, whose values become literals.
+    Any named aggregates in ``metrics`` are computed in the same pass, into ``measured``.
     """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], *metrics: Column):
+        text_sizes = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+        row_size = " + ".join([f"{16 * (len(table.columns) + 1)}L", *text_sizes])
+        size = F.expr(f"coalesce(sum({row_size}), 0) AS bytes")
+        self.table, self.measured = materialize_measured(table, size, *metrics)
+        limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        self.is_small = self.measured["bytes"] <= limit
+        self.keys = keys
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or any left ``join_groups``: by broadcast if the table is small, else by a salted shuffle."""
+        if self.is_small:
+            return join_groups(rows, F.broadcast(self.table), self.keys, how)
+        return _salted_join(rows, self.table, self.keys, how)
+
+
+def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a ``Lookup`` that is needed only once."""
+    return Lookup(table, keys).join(rows, how)
+
+
+def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add to each row the figures of its group. Without ``by`` they are a single row, whose values become literals."""
     if by:
-        return join_groups(rows, broadcast_if_small(figures), by, how)
+        return join_lookup(rows, figures, by)
     (only,) = figures.collect()
     return rows.withColumns({name: F.lit(only[name]).cast(kind) for name, kind in figures.dtypes})

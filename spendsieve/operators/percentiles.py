@@ -13,11 +13,10 @@ billion make at most a million buckets of at most two million amounts each.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendsieve.operators.lookups import join_groups
-from spendsieve.runtime import broadcast_if_small
+from spendsieve.operators.lookups import join_lookup
 
 
 @dataclass(frozen=True)
@@ -29,57 +28,69 @@ class Percentile:
     result_type: str
 
 
-def _rank(percentile: Percentile, count: str = "_count") -> str:
-    return f"({percentile.fraction}BD * ({count} - 1))"
-
-
-def _holds(percentile: Percentile, side: str) -> str:
-    """Whether the ``_rows`` values that start at rank ``_before`` include the percentile's lower or upper neighbour."""
-    return f"(_column = '{percentile.column}' AND {side}{_rank(percentile)} - _before BETWEEN 0 AND _rows - 1)"
+def _bucketed(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each row once per non-null column, with the number of that ``_column`` and its value's ``_bucket``."""
+    sizes = ", ".join(f"double({column})" for column in columns)
+    return (
+        rows.selectExpr(*by, *columns, f"posexplode(array({sizes})) AS (_column, _size)")
+        .where("_size IS NOT NULL")
+        .selectExpr("*", "floor(10 * signum(_size) * sqrt(abs(_size))) AS _bucket")
+    )
 
 
-def _interpolated(percentile: Percentile) -> Column:
-    low, high = (f"max(_value) FILTER (WHERE {_holds(percentile, side)})" for side in ("floor", "ceil"))
-    count = f"max(_count) FILTER (WHERE _column = '{percentile.column}')"
-    return F.expr(f"CAST({low} + ({high} - {low}) * ({_rank(percentile, count)} % 1) AS {percentile.result_type})")
+def _locate_neighbours(
+    bucketed: DataFrame, columns: Sequence[str], wanted: Mapping[str, Percentile], by: Sequence[str]
+) -> DataFrame:
+    """For the values on either ``_side`` of each percentile: their bucket, ``_offset`` in it, and ``_weight``."""
+    series = f"PARTITION BY {', '.join([*by, '_column'])}"
+    neighbours = ", ".join(
+        f"('{name}', {columns.index(percentile.column)}, {percentile.fraction:.4f}BD, {side})"
+        for name, percentile in wanted.items()
+        for side in (0, 1)
+    )
+    return (
+        bucketed.groupBy(*by, "_column", "_bucket")
+        .agg(F.expr("count(*) AS _rows"))
+        .selectExpr(
+            "*",
+            f"sum(_rows) OVER ({series} ORDER BY _bucket) - _rows AS _before",
+            f"sum(_rows) OVER ({series}) - 1 AS _last_rank",
+        )
+        .selectExpr("*", f"inline(array({neighbours})) AS (_name, _wanted_column, _fraction, _side)")
+        .selectExpr(
+            "*",
+            "bigint(_fraction * _last_rank) + _side - _before AS _offset",
+            "CAST(abs(1 - _side - _fraction * _last_rank % 1) AS decimal(5,4)) AS _weight",
+        )
+        .where("_column = _wanted_column AND _offset >= 0 AND _offset < _rows AND _weight > 0")
+        .selectExpr(*by, "_column", "_bucket", "_name", "_side", "_offset", "_weight")
+    )
 
 
 def exact_percentiles(rows: DataFrame, wanted: Mapping[str, Percentile], by: Sequence[str] = ()) -> DataFrame:
     """One row per group that has any value, or exactly one without ``by``, with a column for each of ``wanted``.
 
-    Values may have up to four decimal places. ``rows`` is read twice, so it should be materialized.
+    Values and fractions may have up to four decimal places. ``rows`` is read twice, so it should be materialized.
     """
     columns = sorted({percentile.column for percentile in wanted.values()})
-    stacked = ", ".join(f"'{column}', CAST({column} AS decimal(22,4))" for column in columns)
-    values = (
-        rows.selectExpr(*by, f"stack({len(columns)}, {stacked}) AS (_column, _value)")
-        .where("_value IS NOT NULL")
-        .selectExpr("*", "floor(10 * signum(_value) * sqrt(abs(_value))) AS _bucket")
-    )
-    series = ", ".join([*by, "_column"])
-    bucket = [*by, "_column", "_bucket"]
-
-    deciding = (
-        values.groupBy(*bucket)
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr(
-            "*",
-            f"sum(_rows) OVER (PARTITION BY {series} ORDER BY _bucket) - _rows AS _before",
-            f"sum(_rows) OVER (PARTITION BY {series}) AS _count",
-        )
-        .where(" OR ".join(_holds(percentile, side) for percentile in wanted.values() for side in ("floor", "ceil")))
-        .selectExpr(*bucket, "_before AS _bucket_start", "_count")
+    bucketed = _bucketed(rows, columns, by)
+    neighbours = _locate_neighbours(bucketed, columns, wanted, by)
+    if by:
+        candidates = join_lookup(bucketed, neighbours, [*by, "_column", "_bucket"])
+    else:
+        # At most two rows per percentile.
+        candidates = bucketed.join(F.broadcast(neighbours), ["_column", "_bucket"])
+
+    neighbour = [*by, "_name", "_side"]
+    value = F.expr(f"array({', '.join(columns)})[_column] AS _value")
+    counts = candidates.groupBy(*neighbour, "_offset", "_weight", value).agg(F.expr("count(*) AS _rows"))
+    interpolated = (
+        F.expr(f"CAST(sum(_value * _weight) FILTER (WHERE _name = '{name}') AS {percentile.result_type}) AS {name}")
+        for name, percentile in wanted.items()
     )
-    # Each percentile of each group is decided by at most two buckets.
-    deciding = broadcast_if_small(deciding) if by else F.broadcast(deciding)
-
     return (
-        join_groups(values, deciding, bucket)
-        .groupBy(*bucket, "_bucket_start", "_count", "_value")
-        .agg(F.expr("count(*) AS _rows"))
-        .selectExpr(
-            "*", f"_bucket_start + sum(_rows) OVER (PARTITION BY {series}, _bucket ORDER BY _value) - _rows AS _before"
-        )
+        counts.selectExpr("*", f"sum(_rows) OVER (PARTITION BY {', '.join(neighbour)} ORDER BY _value) AS _through")
+        .where("_offset >= _through - _rows AND _offset < _through")
         .groupBy(*by)
-        .agg(*(_interpolated(percentile).alias(name) for name, percentile in wanted.items()))
+        .agg(*interpolated)
     )

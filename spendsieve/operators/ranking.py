@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendsieve.operators.lookups import attach
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.runtime import local_rows, materialize
 
 Order = Sequence[Column | str]
@@ -24,8 +24,13 @@ def _runs(addressed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return addressed.groupBy(*keys).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _rows"))
 
 
+def _by_partition(amounts: Mapping[int, object]) -> str:
+    """SQL that looks up the amount of the row's own partition."""
+    return f"array({', '.join(str(amounts.get(part, 0)) for part in range(max(amounts, default=0) + 1))})[_part]"
+
+
 def number_rows(stored: DataFrame, name: str, run_keys: Sequence[str] = (), start: int = 1) -> DataFrame:
-    """Number the rows of a materialized DataFrame without gaps, and without moving them.
+    """Number the rows of a materialized DataFrame without gaps, and without sorting them.
 
     Rows count in stored order. With ``run_keys``, which must be constant along unbroken runs of rows (the blocks of a
     file, say), the runs count in the order of those keys.
@@ -33,14 +38,15 @@ def number_rows(stored: DataFrame, name: str, run_keys: Sequence[str] = (), star
     addressed = _addressed(stored)
     keys = [*run_keys, "_part"]
     runs = _runs(addressed, keys)
-    in_order = sorted(runs.collect())
-    first_numbers = accumulate((run["_rows"] for run in in_order), initial=start)
-    shifts = local_rows(
-        stored.sparkSession,
-        [(*run[: len(keys)], number - run["_first"]) for run, number in zip(in_order, first_numbers)],
-        runs.schema[: len(keys)].add("_shift", "long"),
-    )
-    return addressed.join(F.broadcast(shifts), keys).select(*stored.columns, F.expr(f"_row + _shift AS {name}"))
+    shifts = []
+    for *key, first_row, rows in sorted(runs.collect()):
+        shifts.append((*key, start - first_row))
+        start += rows
+    by_partition = {part: shift for *_, part, shift in shifts}
+    if len(by_partition) == len(shifts):
+        return addressed.selectExpr(*stored.columns, f"_row + {_by_partition(by_partition)} AS {name}")
+    lookup = local_rows(stored.sparkSession, shifts, runs.schema[: len(keys)].add("_shift", "long"))
+    return join_lookup(addressed, lookup, keys).selectExpr(*stored.columns, f"_row + _shift AS {name}")
 
 
 def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position") -> DataFrame:
@@ -52,7 +58,7 @@ def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: s
     keys = [*by, "_part"]
     rows_through = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_part"))
     shifts = _runs(addressed, keys).select(*keys, (rows_through - F.expr("_rows + _first - 1")).alias("_shift"))
-    return attach(addressed, shifts, keys).select(*rows.columns, F.expr(f"_row + _shift AS {name}"))
+    return join_lookup(addressed, shifts, keys).selectExpr(*rows.columns, f"_row + _shift AS {name}")
 
 
 def with_local_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
@@ -79,16 +85,13 @@ def with_running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]
     """
     addressed = _addressed(materialize(rows.orderBy(*order)))
     summed = {"position": "1L", **totals}
-    per_part = addressed.groupBy("_part").agg(*(F.expr(f"sum({value}) AS _{name}") for name, value in summed.items()))
-
-    offsets, so_far = [], [0] * len(summed)
-    for part, *sums in sorted(per_part.collect()):
-        offsets.append((part, *so_far))
-        so_far = [before + own for before, own in zip(so_far, sums)]
-    overall = dict(zip(summed, so_far))
-
-    within_part = "OVER (PARTITION BY _part ORDER BY _row ROWS UNBOUNDED PRECEDING)"
-    running = addressed.join(F.broadcast(local_rows(rows.sparkSession, offsets, per_part.schema)), "_part").select(
-        *rows.columns, *(F.expr(f"_{name} + sum({value}) {within_part} AS {name}") for name, value in summed.items())
-    )
-    return running.withColumns({f"{name}_left": F.lit(overall[name]) - F.col(name) for name in totals})
+    parts = addressed.groupBy("_part").agg(*(F.expr(f"sum({value}) AS {name}") for name, value in summed.items()))
+    in_order = sorted(parts.collect())
+
+    running, left = [], []
+    for name, value in summed.items():
+        *before, overall = accumulate((part[name] for part in in_order), initial=0)
+        offset = _by_partition({part["_part"]: amount for part, amount in zip(in_order, before)})
+        running.append(f"{offset} + sum({value}) OVER (PARTITION BY _part ORDER BY _row) AS {name}")
+        left.append(f"{overall} - {name} AS {name}_left")
+    return addressed.selectExpr(*rows.columns, *running).selectExpr("*", *left)

@@ -34,9 +34,9 @@ def channel_report(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_local_position(performance(facts, [*by, "platform"]), best_channel_first(), by)
 
 
-def campaign_report(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Totals, return and cost per acquisition of each segment, worst first."""
-    return with_position(performance(facts, [*by, *SEGMENT]), worst_segment_first(), by)
+def campaign_report(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``performance`` of segments, worst first."""
+    return with_position(segments, worst_segment_first(), by)
 
 
 def performance_cube(facts: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from spendsieve.functions.text import to_day
 from spendsieve.operators.filters import filter_in_place
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.totals import condensed
-from spendsieve.runtime import broadcast_if_small, local_rows, materialize, materialize_measured
+from spendsieve.runtime import local_rows, materialize_measured
 from spendsieve.schema import CHANNEL_DAY, SEGMENT, SEGMENT_DAY
 from spendsieve.scope import DEFAULT_END, DEFAULT_START, Scope
 
@@ -56,11 +57,11 @@ def single_scope(spark: SparkSession, route: str, scope: Scope) -> DataFrame:
 
 
 def _month_number(day: str) -> str:
-    return f"(year({day}) * 12 + month({day}))"
+    return f"coalesce(year({day}) * 12 + month({day}), 0)"
 
 
 def _month_range() -> list[Column]:
-    return [F.expr(f"coalesce({_month_number(f'{end}(event_date)')}, 0) AS {end}") for end in ("min", "max")]
+    return [F.expr(_month_number(f"{end}(event_date)")).alias(end) for end in ("min", "max")]
 
 
 def _fan_out(days: DataFrame, scopes: DataFrame, months: dict[str, int]) -> DataFrame:
@@ -75,9 +76,9 @@ def _fan_out(days: DataFrame, scopes: DataFrame, months: dict[str, int]) -> Data
         "last_day",
         f"explode(CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END) AS month",
     )
-    selects = f"""{_month_number('event_date')} = month AND event_date BETWEEN first_day AND last_day
-                  AND (channel IS NULL OR channel = platform)"""
-    return days.join(broadcast_if_small(scope_months), F.expr(selects)).select("scope_id", "route", *days.columns)
+    pairs = join_lookup(days.selectExpr("*", f"{_month_number('event_date')} AS month"), scope_months, ["month"])
+    selects = "event_date >= first_day AND event_date <= last_day AND (channel IS NULL OR channel = platform)"
+    return pairs.where(selects).select("scope_id", "route", *days.columns)
 
 
 class ChannelDays:
@@ -100,8 +101,3 @@ def facts_in_scopes(facts: DataFrame, scopes: DataFrame, grain: tuple[str, ...])
         return ChannelDays(facts).in_scopes(scopes)
     (months,) = facts.agg(*_month_range()).collect()
     return _fan_out(condensed(facts, SEGMENT_DAY).repartition(*SEGMENT), scopes, months.asDict())
-
-
-def totals_in_scopes(facts: DataFrame, scopes: DataFrame, grain: tuple[str, ...]) -> DataFrame:
-    """``facts_in_scopes`` summed to the grain and materialized, to be shared by several reports."""
-    return materialize(condensed(facts_in_scopes(facts, scopes, grain), ["scope_id", "route", *grain]))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum, ratio
 from spendsieve.functions.periods import calendar_days, month_start
-from spendsieve.operators.lookups import attach
+from spendsieve.operators.lookups import Lookup, attach
 from spendsieve.operators.ranking import first_rows
 from spendsieve.operators.totals import RETURN_COLUMNS, returns, segment_returns
 from spendsieve.operators.waste import in_cut
-from spendsieve.runtime import broadcast_if_small, materialize_measured
+from spendsieve.runtime import materialize_measured
 from spendsieve.schema import CHANNEL_DAY, MONEY, MONEY_PERCENTILE, RATE_PERCENTILE, REPORT_FIELDS, SEGMENT
 
 # A quantile estimate is off by at most one in this many ranks.
@@ -66,7 +66,7 @@ def roas_quantiles(facts: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 9
         facts.where("ad_spend > 0")
         .groupBy("platform", month_start().alias("month_start"))
         .agg(F.expr("count(*) AS row_count"), quantiles.alias("quantiles"))
-        .selectExpr("*", *(f"CAST(quantiles[{n}] AS {RATE_PERCENTILE}) AS p{p:02d}_roas" for n, p in enumerate(percents)))
+        .withColumns({f"p{p:02d}_roas": F.col("quantiles")[n].cast(RATE_PERCENTILE) for n, p in enumerate(percents)})
         .drop("quantiles")
     )
 
@@ -99,9 +99,9 @@ def channel_sample(facts: DataFrame, size: int = 1000, seed: int = 0, slack: flo
     Each id draws a fixed random ticket and the lowest tickets win, so row order plays no role. Only tickets likely to
     win are shuffled: ``slack`` standard deviations more than needed. Should that ever be too few, all take part.
     """
-    channels = broadcast_if_small(facts.groupBy("platform").agg(F.expr("count(*) AS population")))
-    ((due,),) = channels.selectExpr(f"coalesce(sum(least(population, {size})), 0)").collect()
-    entrants = facts.join(channels, "platform").selectExpr(
+    channels = Lookup(facts.groupBy("platform").agg(F.expr("count(*) AS population")), ["platform"])
+    ((due,),) = channels.table.selectExpr(f"coalesce(sum(least(population, {size})), 0)").collect()
+    entrants = channels.join(facts).selectExpr(
         "id", *REPORT_FIELDS, "population", f"xxhash64(id, {seed}) / pow(2, 64) + 0.5 AS ticket"
     )
     likely = entrants.where(f"ticket * population <= {size + slack * sqrt(size)}")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendsieve.functions.money import percent_change, ratio, unrounded_ratio
 from spendsieve.functions.periods import calendar_days, week_start
-from spendsieve.operators.lookups import attach
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.ranking import first_rows
 from spendsieve.operators.totals import daily_totals, weekly_totals
 from spendsieve.runtime import materialize
@@ -52,7 +52,7 @@ def weekly_report(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def segment_rolling_roas(facts: DataFrame) -> DataFrame:
     """Each segment's daily totals and trailing seven-day return, beside that of its channel."""
     channels = rolling_report(facts).selectExpr(*CHANNEL_DAY, "rolling_7d_roas AS channel_rolling_7d_roas")
-    return attach(with_rolling_roas(daily_totals(facts, SEGMENT), SEGMENT), channels, CHANNEL_DAY)
+    return join_lookup(with_rolling_roas(daily_totals(facts, SEGMENT), SEGMENT), channels, CHANNEL_DAY)
 
 
 def segment_decliners(facts: DataFrame, count: int = 10) -> DataFrame:

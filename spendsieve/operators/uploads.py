@@ -15,8 +15,9 @@ from spendsieve.functions.money import money_sum
 from spendsieve.functions.text import BYTE_ORDER_MARK, csv_fields
 from spendsieve.operators.cleaning import assess, kept_rows, overflow_count, summary_figures
 from spendsieve.operators.filters import filter_in_place
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.ranking import with_running_totals
-from spendsieve.runtime import broadcast_if_small, materialize_measured
+from spendsieve.runtime import materialize_measured
 from spendsieve.schema import FIELDS, HEADER_NAMES
 
 # Only uploads whose key has this prefix and suffix are feeds. Case matters.
@@ -59,10 +60,9 @@ def _complete_feeds(uploads: DataFrame) -> DataFrame:
 
 
 def _parse(layouts: DataFrame, lines: DataFrame) -> DataFrame:
-    places = broadcast_if_small(layouts.select("upload_id", *(f"{field}_at" for field in FIELDS)))
+    places = layouts.select("upload_id", *(f"{field}_at" for field in FIELDS))
     return (
-        lines.where("line_text != ''")
-        .join(places, "upload_id")
+        join_lookup(lines.where("line_text != ''"), places, ["upload_id"])
         .withColumn("fields", csv_fields("line_text"))
         .selectExpr("upload_id", "line_no", *(f"nullif(get(fields, {field}_at), '') AS {field}" for field in FIELDS))
     )

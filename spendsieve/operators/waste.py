@@ -32,9 +32,9 @@ THRESHOLDS = {
     "p25_roas": Percentile("roas", 0.25, RATE_PERCENTILE),
 }
 
-# The peer groups that a segment is compared within: flag column, and the dimension that its peers share.
+# The peer groups that a segment is compared within: flag column, and the value that its peers share.
 PEER_GROUPS = {
-    "flagged_overall": None,
+    "flagged_overall": "'all'",
     "flagged_in_platform": "platform",
     "flagged_in_type": "campaign_type",
     "flagged_in_industry": "industry",
@@ -74,23 +74,23 @@ def threshold_summary(facts: DataFrame) -> DataFrame:
         F.expr("count(*) AS segments"),
         F.expr("count(roas) AS rated_segments"),
     )
-    return thresholds(segments).selectExpr(*(f"{counts[name]}L AS {name}" for name in ("segments", "rated_segments")), "*")
+    return thresholds(segments).selectExpr(*(f"{count}L AS {name}" for name, count in counts.items()), "*")
 
 
-def underperformers(facts: DataFrame, by: Sequence[str] = (), cut: str = LOOSE) -> DataFrame:
+def underperformers(segments: DataFrame, by: Sequence[str] = (), cut: str = LOOSE) -> DataFrame:
     """The segments in the cut, with the thresholds and the distance below the return threshold."""
     wanted = in_cut(cut)
     return (
-        with_thresholds(segment_returns(facts, by), by)
+        with_thresholds(segments, by)
         .where(wanted)
         .select(*by, *SEGMENT, *RETURN_COLUMNS, "median_spend", f"{cut}_roas")
         .withColumn(f"roas_gap_below_{cut}", gap_below(f"{cut}_roas", "roas"))
     )
 
 
-def cut_report(facts: DataFrame, by: Sequence[str] = (), cut: str = LOOSE) -> DataFrame:
+def cut_report(segments: DataFrame, by: Sequence[str] = (), cut: str = LOOSE) -> DataFrame:
     """``underperformers``, largest spend first and numbered."""
-    return with_position(underperformers(facts, by, cut), largest_spend_first(), by)
+    return with_position(underperformers(segments, by, cut), largest_spend_first(), by)
 
 
 def _waste_by_channel(segments: DataFrame, *extra: Column) -> DataFrame:
@@ -149,13 +149,13 @@ def flagged_spend(facts: DataFrame) -> DataFrame:
 
 def among_peers(facts: DataFrame) -> DataFrame:
     """Segments in the strict cut overall or among those sharing one of their dimensions, with a flag for each."""
-    memberships = ", ".join(f"'{flag}', {dimension or 'NULL'}" for flag, dimension in PEER_GROUPS.items())
-    members = segment_returns(facts).selectExpr("*", f"stack({len(PEER_GROUPS)}, {memberships}) AS (flag, peers)")
+    memberships = ", ".join(f"{kind}, {shared}" for kind, shared in enumerate(PEER_GROUPS.values()))
+    members = segment_returns(facts).selectExpr("*", f"stack({len(PEER_GROUPS)}, {memberships}) AS (kind, peers)")
     return (
-        with_thresholds(members, ["flag", "peers"])
+        with_thresholds(members, ["kind", "peers"])
         .where(in_cut())
         .groupBy(*SEGMENT, *RETURN_COLUMNS)
-        .agg(*(F.expr(f"bool_or(flag = '{flag}') AS {flag}") for flag in PEER_GROUPS))
+        .agg(*(F.expr(f"bool_or(kind = {kind}) AS {flag}") for kind, flag in enumerate(PEER_GROUPS)))
     )
 
 
@@ -210,9 +210,8 @@ def monthly_history(facts: DataFrame) -> DataFrame:
     )
     changes, seen = materialize_measured(changes, F.expr("to_json(sort_array(collect_set(since))) AS months"))
     months = f"from_json('{seen['months']}', 'array<date>')"
-    states = changes.selectExpr("*", f"explode({months}) AS month_start").where(
-        "month_start >= since AND (until IS NULL OR month_start < until)"
-    )
+    first, after = f"array_position({months}, since)", f"coalesce(array_position({months}, until), size({months}) + 1)"
+    states = changes.selectExpr("*", f"explode(slice({months}, int({first}), int({after} - {first}))) AS month_start")
 
     limits = thresholds(states, ["month_start"]).selectExpr(
         "*",

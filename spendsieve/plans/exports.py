@@ -5,18 +5,17 @@ replaces the last one at once and a failed export replaces nothing.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum_or_zero
 from spendsieve.operators import dashboard
-from spendsieve.operators.catalog import CAMPAIGNS, CHANNELS, REPORTS, SERVED, Report
+from spendsieve.operators.catalog import CAMPAIGNS, CHANNELS, REPORTS, SERVED, Report, shared_totals
 from spendsieve.operators.envelopes import RESULTS_PER_PAGE, paged_envelopes
 from spendsieve.operators.scoped import single_scope
-from spendsieve.operators.totals import condensed
-from spendsieve.runtime import in_parallel, materialize
+from spendsieve.runtime import in_parallel
 from spendsieve.schema import CHANNEL_DAY, REPORT_FIELDS
 from spendsieve.scope import DEFAULT_SCOPE, Scope
 from spendsieve.sources.snapshots import SnapshotTable
@@ -35,11 +34,10 @@ def export_facts(facts: DataFrame, root: str) -> DataFrame:
     return write_json(facts.select(*REPORT_FIELDS), root)
 
 
-def report_answer(scoped_facts: DataFrame, report: Report, scope: Scope, page_size: int = RESULTS_PER_PAGE) -> DataFrame:
-    """The pages of one report's answer, over facts that are already restricted to the scope."""
-    rows = report.build(scoped_facts).selectExpr("*", "0L AS scope_id")
-    scopes = single_scope(scoped_facts.sparkSession, report.route, scope)
-    return paged_envelopes(rows, scopes, report.columns, page_size).drop("scope_id")
+def as_answer(rows: DataFrame, report: Report, scope: Scope, page_size: int = RESULTS_PER_PAGE) -> DataFrame:
+    """The rows of one report for one scope as the pages of its answer."""
+    scopes = single_scope(rows.sparkSession, report.route, scope).selectExpr("*", f"{rows.count()}L AS count")
+    return paged_envelopes(rows.selectExpr("*", "0L AS scope_id"), scopes, report.columns, page_size).drop("scope_id")
 
 
 def export_reports(
@@ -48,10 +46,11 @@ def export_reports(
     """Export each report's answer to a folder of its name. Reports of the same grain share one scan of the facts."""
     spark = facts.sparkSession
     grains = list(dict.fromkeys(report.grain for report in reports))
-    totals = dict(zip(grains, in_parallel(spark, lambda grain: materialize(condensed(scope.apply(facts), grain)), grains)))
+    totals = dict(zip(grains, in_parallel(spark, partial(shared_totals, scope.apply(facts)), grains)))
 
     def export(report: Report) -> tuple[str, DataFrame]:
-        return report.name, write_json(report_answer(totals[report.grain], report, scope), f"{root}/{report.name}")
+        answer = as_answer(report.from_totals(totals[report.grain]), report, scope)
+        return report.name, write_json(answer, f"{root}/{report.name}")
 
     return dict(in_parallel(spark, export, reports))
 
@@ -82,7 +81,7 @@ def export_static_data(facts: DataFrame, root: str) -> DataFrame:
 def refresh_dashboard(facts: DataFrame, root: str, scope: Scope) -> dict[str, DataFrame]:
     """Export the dashboard's four panels for one scope: ``headline``, ``channels``, ``trend`` and ``segments``."""
     spark, scoped = facts.sparkSession, scope.apply(facts)
-    jobs = [lambda: dashboard.segment_table(scoped), lambda: materialize(condensed(scoped, CHANNEL_DAY))]
+    jobs = [lambda: dashboard.segment_table(scoped), lambda: shared_totals(scoped, CHANNEL_DAY)]
     segments, days = in_parallel(spark, lambda job: job(), jobs)
     panels = {
         "headline": dashboard.headline_figures(segments, (), dashboard.page_count("count(*)").alias("page_count")),

@@ -20,18 +20,19 @@ UPLOADS_PER_MERGE = 32
 
 @dataclass(frozen=True)
 class Corrections:
-    """The kept rows of an export of late and corrected results, and the calendar months that they fall in."""
+    """The kept rows of an export of late and corrected results, the months that they fall in, and their hash."""
 
     rows: DataFrame
     months: list[date]
+    fingerprint: int | None
     report: LoadReport
 
     @classmethod
     def from_feed(cls, raw: DataFrame) -> "Corrections":
         """Clean a raw feed that has a ``line_no``. Raises ``ValueOverflow`` if a kept value does not fit."""
         kept, report = validated_rows(raw)
-        months = sorted(month for (month,) in kept.select(month_start()).distinct().collect())
-        return cls(kept.withColumnRenamed("line_no", "feed_line_no"), months, report)
+        ((months, fingerprint),) = kept.agg(F.collect_set(month_start()), F.expr("bit_xor(xxhash64(*))")).collect()
+        return cls(kept.withColumnRenamed("line_no", "feed_line_no"), sorted(months), fingerprint, report)
 
     @property
     def partitions(self) -> set[str]:
@@ -41,17 +42,20 @@ class Corrections:
 def merge_corrections(table: FactTable, corrections: Corrections) -> None:
     """Replace the corrected date-segment groups of the table and add the new ones, all at once or not at all.
 
-    Merged rows get fresh ids, and keep their line in the export as ``feed_line_no``.
+    Merged rows get fresh ids, and keep their line in the export as ``feed_line_no``. Merging the same export
+    again straight away writes nothing.
     """
     base = table.create()
-    if not corrections.months:
+    note = {"merged": corrections.fingerprint}
+    if not corrections.months or note.items() <= base.note.items():
         return
     ((last_id,),) = table.read(base).selectExpr("coalesce(max(id), 0)").collect()
     added = number_rows(corrections.rows, "id", start=last_id + 1).select(
         "id", *FIELDS, F.lit(datetime.now(UTC)).alias("loaded_at"), "feed_line_no"
     )
     months = corrections.partitions
-    table.replace_partitions(replace_groups(table.read(base, months.__contains__), added), months, base)
+    merged = replace_groups(table.read(base, lambda month: month in months), added)
+    table.replace_partitions(merged, months, base, base.note | note)
 
 
 class MonthlySummary(SnapshotTable):
@@ -88,7 +92,8 @@ class SegmentHistory(SnapshotTable):
         base = self.create(VERSION_SCHEMA)
         if base.note:
             uploads = uploads.where(
-                "array(unix_micros(uploaded_at), upload_id) > array({uploaded_micros}L, {upload_id}L)".format(**base.note)
+                "array(unix_micros(uploaded_at), upload_id)"
+                f" > array({base.note['uploaded_micros']}L, {base.note['upload_id']}L)"
             )
         for examined in examine(uploads, lines, SEGMENT, at_once):
             current = self.read(base, lambda partition: partition == "current")

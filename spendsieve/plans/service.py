@@ -1,4 +1,4 @@
-"""The report service as a batch job: answer a whole table of requests with two scans of the facts.
+"""The report service as a batch job: answer a whole table of requests, however many, from the same few passes.
 
 Requests that ask the same question share one answer. Two tables are written under the output folder:
 
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.functions.text import json_object
-from spendsieve.operators.catalog import ROUTES, SERVED, Report
-from spendsieve.operators.envelopes import RESULTS_PER_PAGE, paged_envelopes
-from spendsieve.operators.lookups import attach
-from spendsieve.operators.scoped import QUESTION, distinct_scopes, totals_in_scopes, with_defaults
+from spendsieve.operators.catalog import ROUTES, SERVED, shared_totals
+from spendsieve.operators.envelopes import RESULTS_PER_PAGE, paged_envelopes, with_counts
+from spendsieve.operators.lookups import Lookup
+from spendsieve.operators.scoped import QUESTION, distinct_scopes, facts_in_scopes, with_defaults
 from spendsieve.runtime import in_parallel, materialize
 from spendsieve.sources.snapshots import SnapshotTable
 
@@ -24,53 +24,66 @@ OK = HTTPStatus.OK.value
 UNKNOWN_ROUTE = HTTPStatus.NOT_FOUND.value
 BAD_DATE = HTTPStatus.INTERNAL_SERVER_ERROR.value
 
+# Reports differ in their columns, so each keeps its rows in a struct column of its own while all are paged together.
+_SLOTS = {report.name.replace("-", "_"): report for report in SERVED}
 
-def _as_lines(answers: DataFrame, count: str = "bigint(NULL)") -> DataFrame:
-    return answers.select("answer_id", F.expr(f"{count} AS result_count"), json_object(*answers.columns).alias("value"))
 
-
-def _error_lines(questions: DataFrame) -> list[DataFrame]:
-    head = ("scope_id AS answer_id", "status")
-    unknown = questions.where(f"status = {UNKNOWN_ROUTE}").selectExpr(*head, "concat('unknown route ', route) AS error")
-    misdated = questions.where(f"status = {BAD_DATE}").selectExpr(*head, "date_error AS error")
-    return [_as_lines(unknown.withColumn("routes", F.lit(list(ROUTES)))), _as_lines(misdated)]
-
-
-def _report_lines(facts: DataFrame, scopes: DataFrame, page_size: int) -> list[DataFrame]:
+def _result_rows(facts: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The rows of every scope's report: ``scope_id``, ``position`` and the row in its report's slot."""
     spark = facts.sparkSession
 
     def totals_at(grain: tuple[str, ...]) -> DataFrame:
         routes = [report.route for report in SERVED if report.grain == grain]
-        return totals_in_scopes(facts, scopes.where(F.col("route").isin(routes)), grain)
+        selected = facts_in_scopes(facts, scopes.where(F.col("route").isin(routes)), grain)
+        return shared_totals(selected, grain, ["scope_id", "route"])
 
     grains = list(dict.fromkeys(report.grain for report in SERVED))
     totals = dict(zip(grains, in_parallel(spark, totals_at, grains)))
 
-    def lines_of(report: Report) -> DataFrame:
-        asked = F.col("route") == report.route
-        rows = report.build(totals[report.grain].where(asked), ["scope_id"])
-        pages = paged_envelopes(rows, scopes.where(asked), report.columns, page_size)
-        answers = pages.selectExpr("scope_id AS answer_id", f"{OK} AS status", "* EXCEPT (scope_id)")
-        return materialize(_as_lines(answers, "count"))
+    def rows_for(slot: str) -> DataFrame:
+        report = _SLOTS[slot]
+        asked = totals[report.grain].where(F.col("route") == report.route).drop("route")
+        rows = report.from_totals(asked, ["scope_id"])
+        return rows.select("scope_id", "position", F.struct(*report.columns).alias(slot))
 
-    return in_parallel(spark, lines_of, SERVED)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), in_parallel(spark, rows_for, _SLOTS))
+
+
+def _page_lines(pages: DataFrame) -> DataFrame:
+    head = ("answer_id", "status", "route", "params", "count", "page", "page_count")
+    bodies = (
+        F.when(F.col("route") == report.route, json_object(*head, F.expr(f"results.{slot} AS results")))
+        for slot, report in _SLOTS.items()
+    )
+    return pages.selectExpr("*", "scope_id AS answer_id", f"{OK} AS status").select(F.coalesce(*bodies).alias("value"))
+
+
+def _error_lines(failures: DataFrame) -> DataFrame:
+    head = (F.expr("scope_id AS answer_id"), "status")
+    routes = F.lit(list(ROUTES)).alias("routes")
+    unknown = json_object(*head, F.expr("concat('unknown route ', route) AS error"), routes)
+    misdated = json_object(*head, F.expr("date_error AS error"))
+    return failures.select(F.when(F.col("status") == UNKNOWN_ROUTE, unknown).otherwise(misdated).alias("value"))
 
 
 def answer_requests(requests: DataFrame, facts: DataFrame, root: str, page_size: int = RESULTS_PER_PAGE) -> DataFrame:
     """Answer every request, and return the stored ``requests`` table. A bad request fails alone."""
-    spark = requests.sparkSession
-    calls = with_defaults(requests)
+    spark, calls, is_ok = requests.sparkSession, with_defaults(requests), F.col("status") == OK
     status = (
-        F.when(~F.col("route").isin(*ROUTES), UNKNOWN_ROUTE).when(F.expr("date_error IS NOT NULL"), BAD_DATE).otherwise(OK)
+        F.when(~F.col("route").isin(*ROUTES), UNKNOWN_ROUTE)
+        .when(F.col("date_error").isNotNull(), BAD_DATE)
+        .otherwise(OK)
     )
     questions = materialize(distinct_scopes(calls).withColumn("status", status))
+    rows = _result_rows(facts, questions.where(is_ok))
+    outcomes = Lookup(with_counts(questions, rows), QUESTION)
 
-    parts = _report_lines(facts, questions.where(f"status = {OK}"), page_size) + _error_lines(questions)
-    lines = reduce(DataFrame.unionByName, parts)
-    SnapshotTable(spark, f"{root}/answers", "text").replace(lines.select("value"))
+    pages = paged_envelopes(rows, outcomes.table.where(is_ok), list(_SLOTS), page_size)
+    lines = _page_lines(pages).unionByName(_error_lines(outcomes.table.where(~is_ok)))
+    SnapshotTable(spark, f"{root}/answers", "text").replace(lines)
 
-    counts = lines.groupBy("answer_id").agg(F.expr("max(result_count) AS result_count"))
-    outcomes = questions.selectExpr(*QUESTION, "status", "scope_id AS answer_id").join(counts, "answer_id")
-    answered = attach(calls.distinct(), outcomes, QUESTION)
+    answered = outcomes.join(calls.distinct()).selectExpr(
+        "request_id", *QUESTION, "status", f"if(status = {OK}, count, NULL) AS result_count", "scope_id AS answer_id"
+    )
     index = SnapshotTable(spark, f"{root}/requests")
-    return index.read(index.replace(answered.select("request_id", *QUESTION, "status", "result_count", "answer_id")))
+    return index.read(index.replace(answered))

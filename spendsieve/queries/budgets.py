@@ -30,7 +30,8 @@ def reallocation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 REALLOCATION_TARGETS_SQL = f"""
     WITH segments AS {sql.judged()},
     targets AS (
-        SELECT industry, country, platform AS target_platform, campaign_type AS target_campaign_type, roas AS target_roas
+        SELECT industry, country, platform AS target_platform, campaign_type AS target_campaign_type,
+               roas AS target_roas
         FROM segments WHERE total_spend >= median_spend AND roas IS NOT NULL AND NOT is_flagged
         QUALIFY row_number() OVER (PARTITION BY industry, country ORDER BY roas DESC, platform, campaign_type) = 1)
     SELECT {sql.SEGMENT}, total_spend, total_revenue, roas, target_platform, target_campaign_type, target_roas,

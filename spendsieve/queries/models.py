@@ -16,7 +16,8 @@ SPEND_RESPONSE_CURVES_SQL = f"""
     SELECT platform, campaign_type, count(*) AS row_count, count(DISTINCT (industry, country)) AS segments,
            if(bool_or(varies), sum(x * y) / sum(x * x), NULL) AS elasticity,
            elasticity * sum(revenue) / sum(ad_spend) AS marginal_roas
-    FROM (SELECT *, ln(ad_spend) - avg(ln(ad_spend)) OVER segment AS x, ln(revenue) - avg(ln(revenue)) OVER segment AS y,
+    FROM (SELECT *, ln(ad_spend) - avg(ln(ad_spend)) OVER segment AS x,
+                 ln(revenue) - avg(ln(revenue)) OVER segment AS y,
                  ad_spend > min(ad_spend) OVER segment AS varies
           FROM ad_performance WHERE ad_spend > 0 AND revenue > 0 WINDOW segment AS (PARTITION BY {sql.SEGMENT}))
     GROUP BY 1, 2"""

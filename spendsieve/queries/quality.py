@@ -41,7 +41,8 @@ def stored_ratio_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drift_sql(stored: str, above: str, below: str) -> str:
     return f"""CASE WHEN {below} = 0 THEN {stored} > 0
-                    ELSE {stored}::DECIMAL(24,4) * {below} NOT BETWEEN 0.98 * {above} AND 1.02 * {above} END AS {stored}_off"""
+                    ELSE {stored}::DECIMAL(24,4) * {below} NOT BETWEEN 0.98 * {above} AND 1.02 * {above}
+               END AS {stored}_off"""
 
 
 STORED_RATIO_AUDIT_SQL = f"""
@@ -66,5 +67,6 @@ DIMENSION_SPELLING_VARIANTS_SQL = f"""
            row_count, total_spend
     FROM (SELECT dimension, spelling, count(*) AS row_count, sum(ad_spend) AS total_spend
           FROM (UNPIVOT ad_performance ON {sql.SEGMENT} INTO NAME dimension VALUE spelling) GROUP BY 1, 2)
-    WINDOW alike AS (PARTITION BY dimension, trim(regexp_replace(lower(nfc_normalize(spelling)), '{sql.SPACE}+', ' ', 'g')))
+    WINDOW alike AS (
+        PARTITION BY dimension, trim(regexp_replace(lower(nfc_normalize(spelling)), '{sql.SPACE}+', ' ', 'g')))
     QUALIFY count(*) OVER alike > 1"""

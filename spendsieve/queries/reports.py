@@ -37,10 +37,12 @@ def performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERFORMANCE_CUBE_SQL = f"""
-    SELECT *, {sql.ratio("total_revenue", "total_spend")} AS roas, {sql.ratio("total_spend", "total_conversions", 2)} AS cpa,
+    SELECT *, {sql.ratio("total_revenue", "total_spend")} AS roas,
+           {sql.ratio("total_spend", "total_conversions", 2)} AS cpa,
            {sql.ratio("total_clicks", "total_impressions")} AS ctr, {sql.ratio("total_spend", "total_clicks", 2)} AS cpc
     FROM (SELECT {sql.SEGMENT}, sum(impressions)::BIGINT AS total_impressions, sum(clicks)::BIGINT AS total_clicks,
-                 sum(ad_spend) AS total_spend, sum(revenue) AS total_revenue, sum(conversions)::BIGINT AS total_conversions
+                 sum(ad_spend) AS total_spend, sum(revenue) AS total_revenue,
+                 sum(conversions)::BIGINT AS total_conversions
           FROM ad_performance GROUP BY CUBE ({sql.SEGMENT}) HAVING count(*) > 0)"""
 
 
@@ -51,7 +53,8 @@ def filter_date_range(
     return Scope(start, end).apply(read_facts(spark, data_dir)).drop("loaded_at")
 
 
-FILTER_DATE_RANGE_SQL = f"SELECT id, {sql.FIELDS} FROM ad_performance WHERE event_date BETWEEN '1970-01-01' AND '2100-01-01'"
+FILTER_DATE_RANGE_SQL = f"""
+    SELECT id, {sql.FIELDS} FROM ad_performance WHERE event_date BETWEEN '1970-01-01' AND '2100-01-01'"""
 
 
 def filter_period(spark: SparkSession, data_dir: str, period: str = "full_year") -> DataFrame:

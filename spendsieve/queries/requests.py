@@ -7,6 +7,7 @@ from spendsieve.operators.catalog import CAMPAIGNS, CHANNELS, LOOSE_CUT, ROLLING
 from spendsieve.operators.envelopes import whole_envelopes
 from spendsieve.operators.reports import largest_spend_first
 from spendsieve.operators.scoped import facts_in_scopes, requested_scopes
+from spendsieve.operators.totals import segment_returns
 from spendsieve.operators.trends import rolling_report, weekly_report
 from spendsieve.operators.waste import underperformers
 from spendsieve.plans.service import answer_requests
@@ -20,7 +21,8 @@ CALLS_SQL = f"""
     calls AS (
         SELECT *, {sql.real_date("start_date")} AS first_day, {sql.real_date("end_date")} AS last_day,
                min(request_id) OVER (PARTITION BY route, start_date, end_date, channel) AS scope_id
-        FROM (SELECT DISTINCT request_id, coalesce(raw_path, '/') AS route, coalesce(start_date, '1970-01-01') AS start_date,
+        FROM (SELECT DISTINCT request_id, coalesce(raw_path, '/') AS route,
+                     coalesce(start_date, '1970-01-01') AS start_date,
                      coalesce(end_date, '2100-01-01') AS end_date, channel
               FROM report_requests)),
     scopes AS (SELECT * FROM calls WHERE request_id = scope_id AND first_day IS NOT NULL AND last_day IS NOT NULL)"""
@@ -63,7 +65,8 @@ SCOPED_ROAS_BY_CAMPAIGN_SQL = f"""
 
 def scoped_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loose cut for every scope that it was requested with, by that scope's own medians, largest spend first."""
-    return underperformers(_selected(spark, data_dir, LOOSE_CUT), _BY_SCOPE).orderBy("scope_id", *largest_spend_first())
+    segments = segment_returns(_selected(spark, data_dir, LOOSE_CUT), _BY_SCOPE)
+    return underperformers(segments, _BY_SCOPE).orderBy("scope_id", *largest_spend_first())
 
 
 SCOPED_UNDERPERFORMERS_SQL = f"""
@@ -78,7 +81,8 @@ def scoped_rolling_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_report(_selected(spark, data_dir, ROLLING), _BY_SCOPE)
 
 
-SCOPED_ROLLING_ROAS_SQL = f"WITH {CALLS_SQL} SELECT * FROM {sql.rolling('scope_id, platform', selected_sql('/rolling-roas'))}"
+SCOPED_ROLLING_ROAS_SQL = f"""
+    WITH {CALLS_SQL} SELECT * FROM {sql.rolling("scope_id, platform", selected_sql("/rolling-roas"))}"""
 
 
 def scoped_wow_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +114,8 @@ ANSWER_REPORT_REQUESTS_SQL = f"""
     results AS (
         SELECT scope_id FROM {sql.performance("scope_id, platform", selected_sql("/roas-by-channel"))}
         UNION ALL SELECT scope_id FROM {sql.performance(f"scope_id, {sql.SEGMENT}", selected_sql("/roas-by-campaign"))}
-        UNION ALL SELECT scope_id FROM {sql.judged(selected_sql("/underperformers"), "scope_id")} WHERE {sql.IN_LOOSE_CUT}
+        UNION ALL SELECT scope_id FROM {sql.judged(selected_sql("/underperformers"), "scope_id")}
+                  WHERE {sql.IN_LOOSE_CUT}
         UNION ALL SELECT scope_id FROM {sql.rolling("scope_id, platform", selected_sql("/rolling-roas"))}
         UNION ALL SELECT scope_id FROM {sql.weekly("scope_id, platform", selected_sql("/wow-efficiency"))})
     SELECT request_id, route, start_date, end_date, channel,

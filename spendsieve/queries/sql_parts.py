@@ -6,7 +6,7 @@ DuckDB divides decimals as doubles, so ratios are worked out in whole cents to g
 SEGMENT = "platform, campaign_type, industry, country"
 METRICS = "impressions, clicks, ctr, cpc, ad_spend, conversions, cpa, revenue, roas"
 FIELDS = f"event_date, {SEGMENT}, {METRICS}"
-HEADER = "date, platform, campaign_type, industry, country, impressions, clicks, CTR, CPC, ad_spend, conversions, CPA, revenue, ROAS"
+HEADER = f"date, {SEGMENT}, impressions, clicks, CTR, CPC, ad_spend, conversions, CPA, revenue, ROAS"
 
 FIELD_NAMES = FIELDS.split(", ")
 COUNT_NAMES = ("impressions", "clicks", "conversions")
@@ -27,7 +27,8 @@ def ratio(above: str, below: str, places: int = 4) -> str:
 
 
 def real_date(text: str) -> str:
-    return rf"(CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END)"
+    well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"(CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END)"
 
 
 def _keys(by: str, keys: str) -> str:
@@ -53,7 +54,8 @@ def with_thresholds(segments: str, by: str = "") -> str:
 
 def judged(source: str = "ad_performance", by: str = "") -> str:
     """Segment totals with their group's thresholds and the strict flag."""
-    return f"(SELECT *, {IN_STRICT_CUT} AS is_flagged FROM {with_thresholds(performance(_keys(by, SEGMENT), source), by)})"
+    segments = performance(_keys(by, SEGMENT), source)
+    return f"(SELECT *, {IN_STRICT_CUT} AS is_flagged FROM {with_thresholds(segments, by)})"
 
 
 def rolling(keys: str = "platform", source: str = "ad_performance") -> str:
@@ -94,7 +96,9 @@ def _typed(field: str) -> str:
         return real_date("txt")
     if field in COUNT_NAMES:
         return "try_cast(num AS INTEGER)"
-    return f"try_cast(if(abs(num) < 1e-9, '0', if(num IS NULL, NULL, txt)) AS DECIMAL{DECIMALS[field]})" if field in DECIMALS else "txt"
+    if field in DECIMALS:
+        return f"try_cast(if(abs(num) < 1e-9, '0', if(num IS NULL, NULL, txt)) AS DECIMAL{DECIMALS[field]})"
+    return "txt"
 
 
 def _drift(name: str, above: str, below: str) -> str:
@@ -108,7 +112,7 @@ def cleaning(source: str = "ad_feed", keys: str = "line_no") -> str:
     return rf"""
     texts AS (
         SELECT *, nullif(regexp_replace(raw, '^{SPACE}+|{SPACE}+$', '', 'g'), '') AS txt,
-               CASE WHEN regexp_full_match(txt, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast(txt AS DOUBLE) END
+               if(regexp_full_match(txt, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(txt AS DOUBLE), NULL)
                AS parsed
         FROM (SELECT {keys}, unnest(range(14)) AS place, unnest({FIELD_NAMES}) AS field, unnest([{FIELDS}]) AS raw
               FROM {source})),
@@ -119,7 +123,8 @@ def cleaning(source: str = "ad_feed", keys: str = "line_no") -> str:
                CASE field {fits} ELSE true END AS fits
         FROM texts),
     assessed AS (
-        SELECT {keys}, ['missing', 'unparseable', 'negative'][min(fault)] AS reject_reason, NOT bool_and(fits) AS overflows,
+        SELECT {keys}, ['missing', 'unparseable', 'negative'][min(fault)] AS reject_reason,
+               NOT bool_and(fits) AS overflows,
                {", ".join(f"max(if(field = '{name}', {_typed(name)}, NULL)) AS {name}" for name in FIELD_NAMES)},
                {", ".join(f"max(num) FILTER (field = '{name}') AS {name}_num" for name in METRICS.split(", "))}
         FROM cells GROUP BY {keys}),
@@ -160,7 +165,8 @@ UPLOADS = f"""
                CASE WHEN NOT is_feed THEN 'ignored' WHEN len(absent) > 0 THEN 'bad_header'
                     WHEN upload_id IN (SELECT upload_id FROM kept WHERE overflows) THEN 'overflow'
                     ELSE 'loaded' END AS status
-        FROM (SELECT *, [name FOR name IN {HEADER.split(", ")} IF NOT list_contains(names, name)] AS absent FROM headers)),
+        FROM (SELECT *, [name FOR name IN {HEADER.split(", ")} IF NOT list_contains(names, name)] AS absent
+              FROM headers)),
     loads AS (
         SELECT upload_id, row_number() OVER (ORDER BY uploaded_at, upload_id) AS load_no, count(*) OVER () AS last_no
         FROM verdicts WHERE status = 'loaded')"""

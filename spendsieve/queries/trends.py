@@ -59,10 +59,12 @@ def segment_wow_decliners(spark: SparkSession, data_dir: str) -> DataFrame:
 SEGMENT_WOW_DECLINERS_SQL = f"""
     WITH weeks AS (
         SELECT *, lag(week_start) OVER (PARTITION BY {sql.SEGMENT} ORDER BY week_start) AS prior_week_start,
-               round((prior_week_roas - weekly_roas)::DECIMAL(20,4) * weekly_spend::DECIMAL(18,2), 2) AS revenue_shortfall
+               round((prior_week_roas - weekly_roas)::DECIMAL(20,4) * weekly_spend::DECIMAL(18,2), 2)
+               AS revenue_shortfall
         FROM {sql.weekly_change(sql.SEGMENT)})
     SELECT {sql.SEGMENT}, week_start,
-           row_number() OVER (PARTITION BY platform, week_start ORDER BY revenue_shortfall DESC, {sql.SEGMENT}) AS position,
+           row_number() OVER (PARTITION BY platform, week_start ORDER BY revenue_shortfall DESC, {sql.SEGMENT})
+           AS position,
            weekly_spend, weekly_roas, prior_week_start, prior_week_roas, roas_wow_pct_change, revenue_shortfall
     FROM weeks WHERE weekly_roas < prior_week_roas QUALIFY position <= 10"""
 
@@ -74,7 +76,8 @@ def wow_mix_and_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WOW_MIX_AND_RATE_SQL = f"""
     WITH weeks AS (
-        SELECT platform, week_start, lag(week_start) OVER (PARTITION BY platform ORDER BY week_start) AS prior_week_start
+        SELECT platform, week_start,
+               lag(week_start) OVER (PARTITION BY platform ORDER BY week_start) AS prior_week_start
         FROM {sql.weekly()} QUALIFY prior_week_start IS NOT NULL),
     paid AS (SELECT * FROM {sql.weekly(sql.SEGMENT)} WHERE weekly_spend > 0),
     pairs AS (
@@ -95,7 +98,7 @@ def daily_roas_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_ROAS_ANOMALIES_SQL = f"""
-    WITH daily AS (SELECT platform, event_date, roas FROM {sql.performance("platform, event_date")} WHERE total_spend > 0),
+    WITH daily AS (SELECT * FROM {sql.performance("platform, event_date")} WHERE total_spend > 0),
     pairs AS (
         SELECT d.platform, d.event_date, d.roas AS daily_roas, b.roas::DECIMAL(24,6) AS past,
                quantile_cont(b.roas::DECIMAL(24,6), 0.5) OVER (PARTITION BY d.platform, d.event_date) AS middle
@@ -119,6 +122,6 @@ CHANNEL_CALENDAR_GAPS_SQL = """
                lead(event_date) OVER (PARTITION BY platform ORDER BY event_date) - 1 AS gap_end
         FROM active QUALIFY gap_start <= gap_end)
     SELECT *, (gap_end - gap_start + 1)::INTEGER AS gap_days,
-           (gap_days - (SELECT count(DISTINCT event_date) FROM active WHERE event_date BETWEEN gap_start AND gap_end))::INTEGER
-           AS shared_idle_days
+           gap_days - (SELECT count(DISTINCT event_date) FROM active WHERE event_date BETWEEN gap_start AND gap_end)
+           ::INTEGER AS shared_idle_days
     FROM gaps"""

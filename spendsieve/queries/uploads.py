@@ -72,7 +72,7 @@ def _side_sql(side: str, loads_back: int) -> str:
 SNAPSHOT_DIFF_SQL = f"""
     WITH {sql.UPLOADS}
     SELECT event_date, {sql.SEGMENT},
-           CASE WHEN old_rows IS NULL THEN 'added' WHEN new_rows IS NULL THEN 'removed' ELSE 'restated' END AS change_type,
+           if(old_rows IS NULL, 'added', if(new_rows IS NULL, 'removed', 'restated')) AS change_type,
            old_rows, new_rows, old_spend, new_spend, old_revenue, new_revenue, old_conversions, new_conversions
     FROM {_side_sql("old", 1)} FULL JOIN {_side_sql("new", 0)} USING (event_date, {sql.SEGMENT})
     WHERE (old_rows, old_spend, old_revenue, old_conversions)
@@ -131,7 +131,8 @@ def stream_kpis_per_upload(spark: SparkSession, data_dir: str, root: str | None
 STREAM_KPIS_PER_UPLOAD_SQL = f"""
     WITH {sql.UPLOADS}
     SELECT * EXCLUDE (median_spend, p25_roas) FROM (
-        SELECT upload_id, load_no, coalesce(max(row_count), 0) AS rows_loaded, {sql.PORTFOLIO_FIGURES}, {sql.WASTE_FIGURES}
+        SELECT upload_id, load_no, coalesce(max(row_count), 0) AS rows_loaded,
+               {sql.PORTFOLIO_FIGURES}, {sql.WASTE_FIGURES}
         FROM loads LEFT JOIN {sql.judged("kept", "upload_id")} USING (upload_id)
         LEFT JOIN (SELECT upload_id, count(*) AS row_count FROM kept GROUP BY 1) USING (upload_id)
         GROUP BY 1, 2)"""

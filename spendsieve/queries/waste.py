@@ -69,7 +69,8 @@ def flagged_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 FLAGGED_SPEND_BY_CHANNEL_SQL = f"""
     SELECT *, {sql.ratio("flagged_spend", "total_spend")} AS flagged_share FROM (
         SELECT cut, platform, count(*) AS segments, sum(total_spend) AS total_spend,
-               count(*) FILTER (taken) AS flagged_segments, coalesce(sum(total_spend) FILTER (taken), 0) AS flagged_spend
+               count(*) FILTER (taken) AS flagged_segments,
+               coalesce(sum(total_spend) FILTER (taken), 0) AS flagged_spend
         FROM (SELECT *, unnest(['median', 'p25']) AS cut, unnest([{sql.IN_LOOSE_CUT}, is_flagged]) AS taken
               FROM {sql.judged()})
         GROUP BY cut, ROLLUP (platform))"""
@@ -81,7 +82,8 @@ def underperformers_among_peers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 _PEER_FLAGS = " ".join(
-    f"JOIN (SELECT {sql.SEGMENT}, {sql.IN_STRICT_CUT} AS flagged_in_{label} FROM {sql.with_thresholds('segments', peers)})"
+    f"JOIN (SELECT {sql.SEGMENT}, {sql.IN_STRICT_CUT} AS flagged_in_{label}"
+    f" FROM {sql.with_thresholds('segments', peers)})"
     f" USING ({sql.SEGMENT})"
     for label, peers in zip(("platform", "type", "industry", "country"), sql.SEGMENT.split(", "))
 )
@@ -102,9 +104,11 @@ PERSISTENT_UNDERPERFORMERS_SQL = f"""
         SELECT *, year(quarter_start) * 4 + quarter(quarter_start)
                   - row_number() OVER (PARTITION BY {sql.SEGMENT}, is_flagged ORDER BY quarter_start) AS run
         FROM {sql.judged(_QUARTERS, "quarter_start")})
-    SELECT {sql.SEGMENT}, count(*)::INTEGER AS active_quarters, (count(*) FILTER (is_flagged))::INTEGER AS flagged_quarters,
+    SELECT {sql.SEGMENT}, count(*)::INTEGER AS active_quarters,
+           (count(*) FILTER (is_flagged))::INTEGER AS flagged_quarters,
            (max(streak) FILTER (is_flagged))::INTEGER AS longest_streak,
-           min(quarter_start) FILTER (is_flagged) AS first_flagged, max(quarter_start) FILTER (is_flagged) AS last_flagged,
+           min(quarter_start) FILTER (is_flagged) AS first_flagged,
+           max(quarter_start) FILTER (is_flagged) AS last_flagged,
            sum(total_spend) FILTER (is_flagged) AS wasted_spend
     FROM (SELECT *, count(*) OVER (PARTITION BY {sql.SEGMENT}, is_flagged, run) AS streak FROM runs)
     GROUP BY {sql.SEGMENT} HAVING flagged_quarters >= 2"""
@@ -152,7 +156,8 @@ SEGMENT_ROAS_INTERVALS_SQL = f"""
            blended_roas + margin AS roas_high
     FROM (
         SELECT {sql.SEGMENT}, count(*) AS row_count, total_spend, blended_roas,
-               1.96 * sqrt(count(*) / nullif(count(*) - 1, 0) * sum(pow(revenue - blended_roas * ad_spend, 2))) / total_spend
+               1.96 / total_spend
+               * sqrt(count(*) / nullif(count(*) - 1, 0) * sum(pow(revenue - blended_roas * ad_spend, 2)))
                AS margin
         FROM ad_performance
         JOIN (SELECT {sql.SEGMENT}, sum(ad_spend) AS total_spend, sum(revenue)::DOUBLE / sum(ad_spend) AS blended_roas

@@ -11,15 +11,12 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-BROADCAST_LIMIT_SETTING = "spark.spendsieve.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 CONCURRENT_JOBS = 6
 
 SESSION_DEFAULTS = {
@@ -27,6 +24,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method of over 8000 bytes, so Spark should split the code before it gets there.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keep generated classes across the repeated jobs of iterative and streaming work.
@@ -48,6 +46,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, named by ``spark.checkpoint.dir``, that every executor can reach."""
     context = spark.sparkContext
@@ -85,18 +88,6 @@ def materialize_measured(rows: DataFrame, *metrics: Column) -> tuple[DataFrame,
     return materialize(watched), measured()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Materialize the lookup side of a join, and mark it for broadcast if its measured size is within the limit.
-
-    A larger one is left to a shuffle join, whose hot keys adaptive execution splits. Columns must not be nested.
-    """
-    text_sizes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string"]
-    row_size = " + ".join([f"{16 * len(rows.columns) + 16}L", *text_sizes])
-    stored, measured = materialize_measured(rows, F.expr(f"coalesce(sum({row_size}), 0) AS bytes"))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if measured["bytes"] <= limit else stored
-
-
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows held by the application, built through Arrow so that no Python worker starts."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

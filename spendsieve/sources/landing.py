@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendsieve.functions.text import json_object
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.uploads import FEED_PREFIX
-from spendsieve.runtime import broadcast_if_small
 from spendsieve.sources.files import Files, literal_path
 
 NOTICE_SCHEMA = "upload_id bigint, object_key string, uploaded_micros bigint, location string"
@@ -46,7 +46,8 @@ def announce_files(spark: SparkSession, landing: str) -> int:
         "path AS location",
     )
     return sum(
-        files.publish(f"{landing}/notices/{upload.upload_id}.json", upload.notice) for upload in _in_arrival_order(uploads)
+        files.publish(f"{landing}/notices/{upload.upload_id}.json", upload.notice)
+        for upload in _in_arrival_order(uploads)
     )
 
 
@@ -58,7 +59,7 @@ def land_archive(uploads: DataFrame, lines: DataFrame, landing: str) -> None:
     """
     files, delivery = Files(uploads.sparkSession), uuid.uuid4().hex
     objects = f"{landing}/objects/{delivery}"
-    announced = lines.join(broadcast_if_small(uploads.select("upload_id")), "upload_id", "left_semi")
+    announced = join_lookup(lines, uploads.select("upload_id"), ["upload_id"], "left_semi")
     announced.orderBy("upload_id", "line_no").drop("line_no").write.partitionBy("upload_id").text(objects)
 
     located = uploads.distinct().withColumns(

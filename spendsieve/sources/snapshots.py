@@ -10,6 +10,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,3 +145,18 @@ class SnapshotTable:
         """Drop the named partitions of ``base`` and add the rows. Other partitions keep their files."""
         others = [partition for partition in base.folders if partition not in partitions]
         return self.commit(self.stage(rows, note), base, keep=others)
+
+    def compact(self) -> Snapshot:
+        """Rewrite the many small files that appends leave as few large ones. Rows and note stay as they are."""
+        base = self.snapshot()
+        keyed = self.read(base).withColumn(_PARTITION, F.expr(self._partition_by or "NULL"))
+        balanced = keyed.hint("rebalance", _PARTITION) if self._partition_by else keyed.hint("rebalance")
+        return self.commit(self.stage(balanced.drop(_PARTITION), base.note), base)
+
+    def unused_folders(self, versions_kept: int = 1) -> list[str]:
+        """The data folders that the latest versions do not need, for an operator to expire while no job is writing."""
+        latest, data = self._latest_version(), f"{self.root}/data"
+        kept = (self.snapshot(version) for version in range(max(latest - versions_kept, 0) + 1, latest + 1))
+        used = {folder.split("/")[1] for snapshot in kept for folder in chain(*snapshot.folders.values())}
+        present = self._files.children(data) if self._files.exists(data) else []
+        return [path for path in present if path.rpartition("/")[2] not in used]

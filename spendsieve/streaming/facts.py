@@ -28,9 +28,12 @@ FLAGGED_SCHEMA = ", ".join(f"{dimension} string" for dimension in SEGMENT) + (
 )
 
 
-def track_channels(facts: DataFrame, report: SnapshotTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def track_channels(
+    facts: DataFrame, report: SnapshotTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Publish each channel's totals, return, cost per acquisition and latest date after every batch."""
-    totals = performance(facts, ["platform"], F.expr("max(event_date) AS last_date")).select(*CHANNELS.columns, "last_date")
+    latest = F.expr("max(event_date) AS last_date")
+    totals = performance(facts, ["platform"], latest).select(*CHANNELS.columns, "last_date")
     report.create(totals.schema)
 
     def publish(channels: DataFrame, batch: Batch) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendsieve.operators.catalog import CHANNELS
-from spendsieve.operators.lookups import attach
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.scoped import QUESTION, ChannelDays, distinct_scopes, with_days, with_defaults
 from spendsieve.operators.totals import performance
 from spendsieve.runtime import in_parallel, materialize
@@ -42,7 +42,7 @@ def answer_channel_requests(
         scopes = distinct_scopes(calls.where("date_error IS NULL"))
         reports = performance(days.in_scopes(scopes), ["scope_id", "platform"]).join(scopes, "scope_id")
         by_question = reports.select(*QUESTION, *CHANNELS.columns)
-        return attach(calls, by_question, QUESTION).select("request_id", *CHANNELS.columns)
+        return join_lookup(calls, by_question, QUESTION).select("request_id", *CHANNELS.columns)
 
     def failed(calls: DataFrame) -> DataFrame:
         return calls.where("date_error IS NOT NULL").selectExpr("request_id", "date_error AS error")

@@ -100,7 +100,8 @@ def _accepted_segments(spark: SparkSession, upload: Row) -> DataFrame | None:
     except LoadRefused:
         return None
     overflows = F.expr("bool_or(overflows) AS overflows")
-    segments, found = materialize_measured(returns(kept, SEGMENT, F.expr("count(*) AS row_count"), overflows), overflows)
+    totals = returns(kept, SEGMENT, F.expr("count(*) AS row_count"), overflows)
+    segments, found = materialize_measured(totals, overflows)
     return None if found["overflows"] else segments.selectExpr("*", f"{upload.upload_id}L AS upload_id")
 
 

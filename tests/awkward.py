@@ -6,7 +6,15 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
-from spendsieve.schema import FACT_SCHEMA, FEED_SCHEMA, METRICS, REQUEST_SCHEMA, SEGMENT, UPLOAD_LINE_SCHEMA, UPLOAD_SCHEMA
+from spendsieve.schema import (
+    FACT_SCHEMA,
+    FEED_SCHEMA,
+    METRICS,
+    REQUEST_SCHEMA,
+    SEGMENT,
+    UPLOAD_LINE_SCHEMA,
+    UPLOAD_SCHEMA,
+)
 from tests.support import HEADER, ORDINARY, TABLES, fact_rows, feed_rows, write_parquet
 
 SCHEMAS = dict(zip(TABLES, (FACT_SCHEMA, FEED_SCHEMA, UPLOAD_SCHEMA, UPLOAD_LINE_SCHEMA, REQUEST_SCHEMA)))
@@ -22,7 +30,10 @@ ODD_NUMBERS = [
     *("-0.001", "-0.00", "-0.5", "-1", "12.9", "1.005", "2.675", "0.00005", "+3", ".5", "5.", "1E1", "0e400", "1e-400"),
     *("\t4 ", " 99.99994 "),
 ]
-ODD_DATES = [None, "", "2024", "2024-1-1", "2023-02-29", "0000-01-01", "2024-01-01T00:00", "31.01.2024", " 2024-02-29\xa0"]
+ODD_DATES = [
+    *(None, "", "2024", "2024-1-1", "2023-02-29", "0000-01-01", "2024-01-01T00:00", "31.01.2024"),
+    " 2024-02-29\xa0",
+]
 
 
 def _result(random: Random) -> dict:
@@ -42,7 +53,8 @@ def _result(random: Random) -> dict:
 def _spoiled(random: Random, row: dict) -> dict:
     while random.random() < 0.3:
         field = random.choice(list(ORDINARY))
-        options = ODD_NUMBERS if field in METRICS else [None, "\xa0", f" {row[field]}\t"] if field in SEGMENT else ODD_DATES
+        odd_names = [None, "\xa0", f" {row[field]}\t"]
+        options = ODD_NUMBERS if field in METRICS else odd_names if field in SEGMENT else ODD_DATES
         row = row | {field: random.choice(options)}
     return row
 
@@ -77,7 +89,8 @@ def _archive(random: Random, results: list[dict]) -> tuple[list, list]:
             rows += [ORDINARY | {"ctr": " 99.99995", "clicks": "2147483648"}, ORDINARY | {"revenue": "1e300"}]
         if length:
             rows.append(ORDINARY | {"ctr": "100", "revenue": "-1"})
-        texts = [_record([dict(zip(names, row.values())).get(name, 'x,"y"') for name in header], quoting) for row in rows]
+        by_name = [dict(zip(names, row.values())) for row in rows]
+        texts = [_record([row.get(name, 'x,"y"') for name in header], quoting) for row in by_name]
         if header == reordered:
             texts = [_record(["junk", *next(csv.reader([text]))[1:]], quoting) for text in texts]
         if texts:
@@ -88,7 +101,8 @@ def _archive(random: Random, results: list[dict]) -> tuple[list, list]:
 
 
 def _requests(random: Random) -> list:
-    routes = ["/roas-by-channel", "/roas-by-campaign", "/underperformers", "/rolling-roas", "/wow-efficiency", "/", "/x", None]
+    routes = ["/roas-by-channel", "/roas-by-campaign", "/underperformers", "/rolling-roas", "/wow-efficiency"]
+    routes += ["/", "/x", None]
     scopes = [
         (None, None, None),
         ("1970-01-01", "2100-01-01", None),
@@ -116,7 +130,8 @@ def tables(seed: int = 0) -> dict[str, list]:
     results = [_result(random) for _ in range(900)]
     strays = [{"event_date": "1969-12-31"}, {"platform": "Gone", "event_date": "2023-01-01"}, {"platform": ""}]
     broken_lines = [{"industry": "first\nsecond\r\nthird"}, {"country": "\nC1\r\n", "roas": "4\n"}]
-    feed = feed_rows([_spoiled(random, row) for row in results[:150] + [_result(random) for _ in range(150)]] + broken_lines)
+    restated_and_new = results[:150] + [_result(random) for _ in range(150)]
+    feed = feed_rows([_spoiled(random, row) for row in restated_and_new] + broken_lines)
     notices, lines = _archive(random, results)
     return {
         "ad_performance": fact_rows(results + results[:20] + strays + broken_lines[:1]),

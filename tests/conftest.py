@@ -2,7 +2,8 @@
 
 import pytest
 
-from spendsieve.runtime import BROADCAST_LIMIT_SETTING, build_session
+from spendsieve.operators.lookups import BROADCAST_LIMIT_SETTING
+from spendsieve.runtime import build_session
 from tests import awkward
 from tests.support import dataset, settings
 
@@ -17,7 +18,7 @@ LARGE_INPUT_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",

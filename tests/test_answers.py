@@ -25,7 +25,8 @@ def facts(spark):
 
 def objects_in(spark, root: Path) -> list[dict]:
     (folder,) = SnapshotTable(spark, root).snapshot().folders[""]
-    return [json.loads(line) for part in sorted((root / folder).glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted((root / folder).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
 
 
 def test_envelopes_hold_the_scoped_channel_report(spark, data_dir):

@@ -31,7 +31,7 @@ def export(tmp_path):
 
 def test_load_merge_and_report(run, export, tmp_path):
     (loaded,) = run("load", export, "--quarantine", tmp_path / "quarantine")
-    assert [loaded[name] for name in ("rows_kept", "rows_dropped", "rows_flagged", "last_date")] == [2, 1, 1, "2024-05-01"]
+    assert loaded.items() >= {"rows_kept": 2, "rows_dropped": 1, "rows_flagged": 1, "last_date": "2024-05-01"}.items()
 
     (tmp_path / "fix.csv").write_text(f"{HEADER}\n{csv_line(revenue=1000)}")
     run("merge", tmp_path / "fix.csv", "--summary", tmp_path / "monthly")

@@ -60,7 +60,8 @@ def test_active_segments(spark, data_dir):
             weeks AS (SELECT platform, event_date + unnest([0, 1, 2, 3, 4, 5, 6]) AS event_date, segment FROM seen),
             debuts AS (SELECT platform, min(event_date) AS event_date FROM seen GROUP BY platform, segment)
             SELECT platform, event_date,
-                   (SELECT count(DISTINCT segment) FROM weeks w WHERE w.platform = d.platform AND w.event_date = d.event_date),
+                   (SELECT count(DISTINCT segment) FROM weeks w
+                    WHERE w.platform = d.platform AND w.event_date = d.event_date),
                    (SELECT count(*) FROM debuts b WHERE b.platform = d.platform AND b.event_date <= d.event_date)
             FROM (SELECT DISTINCT platform, event_date FROM seen) d"""
     )
@@ -86,7 +87,8 @@ def test_roas_quantiles(spark, data_dir):
 
 def test_top_spenders_are_found_exactly(spark, data_dir):
     exact = duck(data_dir).sql(
-        f"SELECT {sql.SEGMENT}, total_spend, sum(total_spend) OVER () AS whole FROM {SEGMENTS} QUALIFY total_spend >= 0.002 * whole"
+        f"""SELECT {sql.SEGMENT}, total_spend, sum(total_spend) OVER () AS whole
+            FROM {SEGMENTS} QUALIFY total_spend >= 0.002 * whole"""
     )
     assert_same_rows(estimates.approx_top_spend_segments(spark, data_dir).collect(), exact.fetchall())
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from spendsieve import ConcurrentCommit, EmptyFeed, FactTable, MissingColumns, Scope, ValueOverflow
@@ -34,7 +35,8 @@ def test_each_file_is_read_by_its_own_header(table, tmp_path):
     folder = tmp_path / "export [v2]"
     folder.mkdir()
     (folder / "1.csv").write_bytes(f"\ufeff{HEADER}\r\n{csv_line(country='One')}\r\n".encode())
-    (folder / "2 {b}.csv").write_text(f"country,memo,{backwards(HEADER)}\nstale,x,{backwards(csv_line(country='Two'))}\n")
+    reordered = f"country,memo,{backwards(HEADER)}\nstale,x,{backwards(csv_line(country='Two'))}\n"
+    (folder / "2 {b}.csv").write_text(reordered)
     (folder / "3.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line(country='\"a,\"\"b\"\"\\\"')}".encode()))
     load_csv(str(folder), table)
     assert sorted(values(table.read(), "id", "country")) == [(1, "One"), (2, "Two"), (3, 'a,"b"\\')]
@@ -142,3 +144,25 @@ def test_history_merged_in_steps_equals_history_merged_at_once(spark, awkward_di
     history.merge(uploads, lines)
     assert history.snapshot() == merged
     assert_matches_sql(history.read(), SEGMENT_VERSION_HISTORY_SQL, awkward_dir)
+
+
+def test_tasks_that_fail_and_run_again_change_neither_counts_nor_ids(spark, table):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    feed = feed_of(spark, [{"clicks": str(number - 3)} for number in range(40)])
+    report = load_feed(feed.mapInArrow(fail_at_first, feed.schema), table)
+    assert (report.rows_seen, report.rows_kept) == (40, 37)
+    assert sorted(values(table.read(), "id", "clicks")) == list(enumerate(range(37), 1))
+
+
+def test_compaction_keeps_rows_and_note_and_frees_the_old_folders(spark, table):
+    for batch in range(2):
+        table.append(facts_of(spark, [{}] * 3), {"batch": batch})
+    before = table.read().collect()
+    table.compact()
+    assert_same_rows(table.read().collect(), before)
+    assert (len(table.read().inputFiles()), table.snapshot().note) == (2, {"batch": 1})
+    assert (len(table.unused_folders()), table.unused_folders(versions_kept=2)) == (3, [])

@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from datetime import date, timedelta
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -52,7 +51,8 @@ def relative_error(predicted: pd.Series, baseline: pd.Series, actual: pd.Series)
 
 def test_revenue_model(spark, data_dir, sample_dir):
     result = models.revenue_model(spark, data_dir)
-    expected = f"SELECT id, ad_spend, revenue, ad_spend * baseline_rate AS baseline_revenue FROM {held_out_sql('revenue', 'ad_spend')}"
+    expected = f"""SELECT id, ad_spend, revenue, ad_spend * baseline_rate AS baseline_revenue
+                   FROM {held_out_sql("revenue", "ad_spend")}"""
     assert_matches_sql(result.drop("predicted_revenue"), expected, data_dir)
     rows = numeric(result)
     assert_finite_and_within(rows.predicted_revenue)
@@ -74,7 +74,8 @@ def test_conversion_model(spark, data_dir, sample_dir):
 
 def test_forecast(spark, data_dir, sample_dir):
     result = models.channel_revenue_forecast(spark, data_dir)
-    earned = "(SELECT coalesce(sum(revenue), 0) FROM ad_performance f WHERE f.platform = h.platform AND f.event_date = {})"
+    earned = """(SELECT coalesce(sum(revenue), 0) FROM ad_performance f
+                 WHERE f.platform = h.platform AND f.event_date = {})"""
     expected = f"""
         SELECT platform, start + ahead AS event_date, {earned.format("start + ahead")} AS actual_revenue,
                {earned.format("start - 7 + ahead % 7")} AS baseline_revenue
@@ -114,7 +115,8 @@ def test_waste_risk(spark, data_dir, sample_dir):
 def test_predictions_do_not_see_the_held_out_results(spark, model, days, columns):
     facts = read_facts(spark, dataset("sf0.001"))
     held_out = F.date_diff(F.lit(facts.agg(F.max("event_date")).first()[0]), "event_date") < days
-    changed = facts.withColumns({name: F.when(held_out, 7).otherwise(F.col(name)) for name in ("revenue", "conversions")})
+    outcomes = ("revenue", "conversions")
+    changed = facts.withColumns({name: F.when(held_out, 7).otherwise(F.col(name)) for name in outcomes})
     assert_same_rows(model(changed).select(columns).collect(), model(facts).select(columns).collect())
 
 
@@ -127,7 +129,8 @@ def test_without_history_predictions_are_zero(spark):
 def test_clusters_are_settled_and_explain_the_spread(spark, data_dir):
     rows = numeric(models.segment_clusters(spark, data_dir))
     expected = duck(data_dir).sql(
-        f"""SELECT {sql.SEGMENT}, ln(sum(ad_spend)), ln(1 + sum(revenue) / sum(ad_spend)), sum(clicks) / sum(impressions),
+        f"""SELECT {sql.SEGMENT}, ln(sum(ad_spend)), ln(1 + sum(revenue) / sum(ad_spend)),
+                   sum(clicks) / sum(impressions),
                    sum(conversions) / sum(clicks)
             FROM ad_performance GROUP BY ALL HAVING least(sum(ad_spend), sum(impressions), sum(clicks)) > 0"""
     )
@@ -181,7 +184,8 @@ def test_mix_adjustment_sees_through_a_lucky_industry(spark, grid_limit):
 
 
 def test_mix_factors_fit_when_the_best_ones_lie_at_infinity(spark):
-    facts = facts_of(spark, [{}, {"platform": "B", "revenue": 0, "ad_spend": 5000}, {"platform": "B", "industry": "Toys"}])
+    barren = {"platform": "B", "revenue": 0, "ad_spend": 5000}
+    facts = facts_of(spark, [{}, barren, {"platform": "B", "industry": "Toys"}])
     assert_factors_fit(mix.mix_adjusted_roas(facts), facts)
 
 
@@ -238,7 +242,8 @@ def test_attribution_accounts_for_all_revenue(spark, data_dir):
     assert_finite_and_within(rows.attributed_revenue)
     assert not rows.attributed_revenue[rows.total_spend == 0].any()
     markets = rows.groupby(list(MARKET))
-    np.testing.assert_allclose(markets.attributed_revenue.sum() + markets.market_baseline.max(), markets.reported_revenue.sum())
+    explained = markets.attributed_revenue.sum() + markets.market_baseline.max()
+    np.testing.assert_allclose(explained, markets.reported_revenue.sum())
 
 
 def test_attribution_recovers_a_planted_cause(spark):

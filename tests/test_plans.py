@@ -66,17 +66,8 @@ def test_fanning_out_to_scopes_adds_no_shuffle(spark, sample_dir, plan_of):
 
 
 def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, plan_of):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(trends.segment_decliners(read_facts(spark, sample_dir)), "simple"))
-
-
-def test_only_a_lookup_measured_as_small_is_broadcast(spark, plan_of):
-    def join_plan(text_length: int) -> str:
-        lookup = spark.range(10).selectExpr("id", f"repeat('x', {text_length}) AS text")
-        return plan_of(spark.range(100).join(runtime.broadcast_if_small(lookup), "id"))
-
-    with settings(spark, {runtime.BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "BroadcastHashJoin" in join_plan(10)
-        assert "Broadcast" not in join_plan(1000)
+    plan = plan_of(trends.segment_decliners(read_facts(spark, sample_dir)), "simple")
+    assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
 def test_a_cluster_is_never_given_machine_local_storage(spark, monkeypatch):

@@ -28,7 +28,8 @@ def boundaries(spark):
         ("B", "C9", 0, 50, 0),
         ("B", "C10", 400, 3200, 8),
     ]
-    return facts_of(spark, (dict(zip(("platform", "country", "ad_spend", "revenue", "conversions"), row)) for row in rows))
+    fields = ("platform", "country", "ad_spend", "revenue", "conversions")
+    return facts_of(spark, (dict(zip(fields, row)) for row in rows))
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +82,8 @@ def test_thresholds_are_worked_out_inside_the_scope(boundaries):
 
 def test_headline_figures(boundaries):
     figures = dashboard.headline_figures(waste.with_flag(segment_returns(boundaries)))
-    assert values(figures, "blended_roas", "segments", "flagged_segments", "total_wasted_spend") == [(3.2125, 10, 2, 1200)]
+    shown = values(figures, "blended_roas", "segments", "flagged_segments", "total_wasted_spend")
+    assert shown == [(3.2125, 10, 2, 1200)]
 
 
 def test_later_pages_continue_the_first(boundaries):

@@ -98,7 +98,8 @@ def test_each_feed_row_reaches_one_output_once(spark, tmp_path):
     rows = feed_rows([{}, {"country": " "}, {}, {"ctr": "100"}, {"revenue": "-1", "ctr": "100"}])
 
     def start():
-        return clean_stream(read_arrivals(spark, str(inbox), FEED_SCHEMA), table, quarantine, str(tmp_path / "checkpoint"))
+        raw = read_arrivals(spark, str(inbox), FEED_SCHEMA)
+        return clean_stream(raw, table, quarantine, str(tmp_path / "checkpoint"))
 
     deliver(start, inbox, FEED_SCHEMA, rows[:2], rows[2:], quarantine, after_commit=False)
     assert sorted(values(table.read(), "id")) == [1, 3]
@@ -114,7 +115,8 @@ def test_a_request_delivered_twice_is_answered_once(spark, tmp_path):
 
     def start():
         requests = read_arrivals(spark, str(inbox), REQUEST_SCHEMA)
-        return answer_channel_requests(requests, facts, answers, errors, str(tmp_path / "checkpoint"), state_partitions=2)
+        checkpoint = str(tmp_path / "checkpoint")
+        return answer_channel_requests(requests, facts, answers, errors, checkpoint, state_partitions=2)
 
     deliver(start, inbox, REQUEST_SCHEMA, calls[:2], calls * 2, errors, after_commit=False)
     answered = sorted(values(answers.read(), "request_id", "platform", "total_spend"))
@@ -169,7 +171,8 @@ def test_the_last_good_upload_wins(landing):
     landing.drop("blank.csv", HEADER)
     landing.load().awaitTermination()
     assert landing.table.read().isEmpty()
-    assert values(landing.ledger.read().orderBy("uploaded_micros"), "object_key", "status", "rows_dropped", "rows_flagged") == [
+    entries = landing.ledger.read().orderBy("uploaded_micros")
+    assert values(entries, "object_key", "status", "rows_dropped", "rows_flagged") == [
         ("raw/spend.csv", "loaded", 1, 0),
         ("raw/spend.csv", "loaded", 0, 1),
         ("raw/new folder/short (1).csv", "bad_header", None, None),
@@ -195,7 +198,8 @@ def test_late_and_dangling_notices_change_nothing(landing):
     (landing.root / "old.csv").write_text(f"{HEADER}\n{csv_line(country='Old')}")
     for upload_id, name in enumerate(["old.csv", "gone.csv"]):
         notice = {"upload_id": upload_id, "object_key": f"raw/{name}", "uploaded_micros": 5}
-        (landing.root / "notices" / f"{name}.json").write_text(json.dumps(notice | {"location": str(landing.root / name)}))
+        notice["location"] = str(landing.root / name)
+        (landing.root / "notices" / f"{name}.json").write_text(json.dumps(notice))
     landing.load().awaitTermination()
     assert values(landing.table.read(), "country") == ["New"]
     assert values(landing.ledger.read().orderBy("upload_id"), "status") == ["superseded", "unreadable", "loaded"]
