@@ -37,7 +37,7 @@ class EmptyFeed(LoadRefused):
 
 
 class UnreadableFeed(LoadRefused):
-    """An announced upload is not where its notice says."""
+    """A feed is not where its notice says, or holds a line that the CSV reader cannot take."""
 
     status = "unreadable"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendsieve.runtime import materialize_measured, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.spendsieve.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # A key with more than this share of the rows is hot. Its slices are small, so that hashing deals them out evenly.
 HOT_KEY_SHARE = 0.005

@@ -94,4 +94,6 @@ def with_running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]
         offset = _by_partition({part["_part"]: amount for part, amount in zip(in_order, before)})
         running.append(f"{offset} + sum({value}) OVER (PARTITION BY _part ORDER BY _row) AS {name}")
         left.append(f"{overall} - {name} AS {name}_left")
-    return addressed.selectExpr(*rows.columns, *running).selectExpr("*", *left)
+    # Left to hashing, several partitions would end up in the same task.
+    one_task_each = addressed.repartitionById(max(len(in_order), 1), "_part")
+    return one_task_each.selectExpr(*rows.columns, *running).selectExpr("*", *left)

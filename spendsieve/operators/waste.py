@@ -79,10 +79,9 @@ def threshold_summary(facts: DataFrame) -> DataFrame:
 
 def underperformers(segments: DataFrame, by: Sequence[str] = (), cut: str = LOOSE) -> DataFrame:
     """The segments in the cut, with the thresholds and the distance below the return threshold."""
-    wanted = in_cut(cut)
     return (
         with_thresholds(segments, by)
-        .where(wanted)
+        .where(in_cut(cut))
         .select(*by, *SEGMENT, *RETURN_COLUMNS, "median_spend", f"{cut}_roas")
         .withColumn(f"roas_gap_below_{cut}", gap_below(f"{cut}_roas", "roas"))
     )
@@ -264,8 +263,9 @@ def roas_intervals(facts: DataFrame) -> DataFrame:
     The squared residuals are expanded into sums of products, which takes one scan. Those terms nearly cancel for a
     steady segment, so they are combined in decimals, and in doubles only where 38 digits are too few.
     """
+    # In cents, s is spend and r is revenue; after the grouping they and their products are sums.
     cents = facts.selectExpr(
-        *SEGMENT, "ad_spend", "CAST(ad_spend * 100 AS decimal(14,0)) AS s", "CAST(revenue * 100 AS decimal(14,0)) AS r"
+        *SEGMENT, "CAST(ad_spend * 100 AS decimal(14,0)) AS s", "CAST(revenue * 100 AS decimal(14,0)) AS r"
     )
     terms = {"s": "s", "r": "r", "ss": "s * s", "sr": "s * r", "rr": "r * r"}
     moments = cents.groupBy(*SEGMENT).agg(

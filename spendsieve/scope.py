@@ -29,6 +29,10 @@ class Scope:
     end_date: date = DEFAULT_END
     channel: str | None = None
 
+    def __post_init__(self) -> None:
+        if type(self.start_date) is not date or type(self.end_date) is not date:
+            raise TypeError("start_date and end_date must be datetime.date values")
+
     @classmethod
     def period(cls, key: str = "full_year", year: int = DASHBOARD_YEAR, channel: str | None = None) -> "Scope":
         """The scope of one of the period presets."""

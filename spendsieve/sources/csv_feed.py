@@ -6,10 +6,13 @@ files are grouped by header, and each group is read with its own column order.
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +27,29 @@ from spendsieve.sources.files import Files, literal_path
 # Where a row came from. One task reads a block from start to end, so these put its rows back in file order.
 BLOCK = ("source_file", "block_start")
 
+# In bytes. A first line longer than this is no header.
+LONGEST_HEADER = 1024 * 1024
+
+# The most fields that one line may have.
+WIDEST_LINE = 200_000
+
+# A quote is escaped by doubling it; backslashes and all other characters are ordinary.
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+
+@contextmanager
+def refusing_malformed_lines() -> Iterator[None]:
+    """Turn a job's failure on a malformed line into a refusal of the feed. No retry would get past that line."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if "MALFORMED_CSV_RECORD" not in str(error):
+            raise
+        raise UnreadableFeed(f"a line is no CSV record of up to {WIDEST_LINE} fields") from error
+
 
 def _header(files: Files, path: str) -> tuple[str, ...]:
-    with files.lines(path) as lines:
+    with files.lines(path, LONGEST_HEADER) as lines:
         try:
             return tuple(next(csv.reader(line.removeprefix(BYTE_ORDER_MARK) for line in lines), ()))
         except csv.Error:
@@ -37,9 +60,10 @@ def _scan(spark: SparkSession, paths: Sequence[str], layout: Sequence[str], **op
     """Read files whose columns are in the order of the header ``layout``. The last of a repeated name wins."""
     wanted = {name: index for index, name in enumerate(layout) if name in HEADER_NAMES.values()}
     names = [name if wanted.get(name) == index else f"unused_{index}" for index, name in enumerate(layout)]
-    export = spark.read.csv(
-        [literal_path(path) for path in paths], ", ".join(f"`{name}` string" for name in names), escape='"', **options
-    )
+    schema = ", ".join(f"`{name}` string" for name in names)
+    # The parser loses its place when it skips a field that starts with an escaped quote, so it must skip none.
+    reader = spark.read.options(columnPruning=False, maxColumns=WIDEST_LINE, **DIALECT, **options)
+    export = reader.csv([literal_path(path) for path in paths], schema)
     origin = [F.expr("_metadata.file_name AS source_file"), F.expr("_metadata.file_block_start AS block_start")]
     return canonical_columns(export, origin)
 
@@ -73,7 +97,7 @@ def read_csv_upload(spark: SparkSession, path: str) -> DataFrame:
     first, others = pieces[:1], pieces[1:]
     if not others:
         return _scan(spark, first, layout, header=True)
-    with files.lines(first[0]) as lines:
+    with files.lines(first[0], 2 * LONGEST_HEADER) as lines:
         header_only = len(list(islice(lines, 2))) == 1
     rest = _scan(spark, others, layout)
     return rest if header_only else _scan(spark, first, layout, header=True).unionByName(rest)

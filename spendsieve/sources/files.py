@@ -50,13 +50,17 @@ class Files:
         return sorted(entry for entry in entries if not entry.rpartition("/")[2].startswith(("_", ".")))
 
     @contextmanager
-    def lines(self, path: str) -> Iterator[Iterator[str]]:
-        """The lines of a UTF-8 file, read only as far as they are consumed, and decompressed by its extension."""
+    def lines(self, path: str, most_bytes: int = -1) -> Iterator[Iterator[str]]:
+        """The lines of a UTF-8 file, read only as far as they are consumed, and decompressed by its extension.
+
+        ``most_bytes`` guards against a file that turns out to be one enormous line.
+        """
         system, located = self._locate(path)
         codec = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(located)
         with closing(system.open(located)) as stored:
             content = stored if codec is None else codec.createInputStream(stored)
-            characters = self._class("java.io.InputStreamReader")(content, "UTF-8")
+            bounded = self._class("org.apache.commons.io.input.BoundedInputStream")(content, most_bytes)
+            characters = self._class("java.io.InputStreamReader")(bounded, "UTF-8")
             with closing(self._class("java.io.BufferedReader")(characters)) as reader:
                 yield iter(reader.readLine, None)
 

@@ -18,7 +18,7 @@ from spendsieve.operators.waste import with_flag
 from spendsieve.plans.loading import StagedLoad, stage_load
 from spendsieve.runtime import in_parallel, local_rows, materialize_measured
 from spendsieve.schema import MONEY, SEGMENT
-from spendsieve.sources.csv_feed import read_csv_upload
+from spendsieve.sources.csv_feed import read_csv_upload, refusing_malformed_lines
 from spendsieve.sources.fact_table import FactTable
 from spendsieve.sources.landing import NOTICE_ORDER, read_notices
 from spendsieve.sources.snapshots import SnapshotTable
@@ -95,13 +95,14 @@ def refresh_on_arrival(
 
 def _accepted_segments(spark: SparkSession, upload: Row) -> DataFrame | None:
     """The segment returns of an upload, or nothing if a load would refuse it."""
+    overflows = F.expr("bool_or(overflows) AS overflows")
     try:
         kept = kept_rows(read_csv_upload(spark, upload.location), "overflows")
+        totals = returns(kept, SEGMENT, F.expr("count(*) AS row_count"), overflows)
+        with refusing_malformed_lines():
+            segments, found = materialize_measured(totals, overflows)
     except LoadRefused:
         return None
-    overflows = F.expr("bool_or(overflows) AS overflows")
-    totals = returns(kept, SEGMENT, F.expr("count(*) AS row_count"), overflows)
-    segments, found = materialize_measured(totals, overflows)
     return None if found["overflows"] else segments.selectExpr("*", f"{upload.upload_id}L AS upload_id")
 
 

@@ -21,7 +21,7 @@ SCHEMAS = dict(zip(TABLES, (FACT_SCHEMA, FEED_SCHEMA, UPLOAD_SCHEMA, UPLOAD_LINE
 
 NAMES = {
     "platform": ["A", "a", "O'Neil \"Ads\"", "～", "\U0001f337", "Free"],
-    "campaign_type": ["Search", "x|y", "back\\slash\\"],
+    "campaign_type": ["Search", "x|\"\x00y", "back\\slash\\"],
     "industry": ["Café", "Café", "CAFÉ", "two  words", "Two words", "a,b", "long " * 80 + "name"],
     "country": ["NA", "null", "#1", "y|NA"],
 }
@@ -90,7 +90,7 @@ def _archive(random: Random, results: list[dict]) -> tuple[list, list]:
         if length:
             rows.append(ORDINARY | {"ctr": "100", "revenue": "-1"})
         by_name = [dict(zip(names, row.values())) for row in rows]
-        texts = [_record([row.get(name, 'x,"y"') for name in header], quoting) for row in by_name]
+        texts = [_record([row.get(name, '"') for name in header], quoting) for row in by_name]
         if header == reordered:
             texts = [_record(["junk", *next(csv.reader([text]))[1:]], quoting) for text in texts]
         if texts:

@@ -9,11 +9,12 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from spendsieve import ConcurrentCommit, EmptyFeed, FactTable, MissingColumns, Scope, ValueOverflow
+from spendsieve.errors import UnreadableFeed
 from spendsieve.operators.changes import monthly_totals
 from spendsieve.plans.loading import load_csv, load_feed, stage_load
 from spendsieve.plans.merging import Corrections, MonthlySummary, SegmentHistory, merge_corrections
 from spendsieve.queries.uploads import SEGMENT_VERSION_HISTORY_SQL
-from spendsieve.sources.csv_feed import read_csv_upload
+from spendsieve.sources.csv_feed import WIDEST_LINE, read_csv_upload
 from spendsieve.sources.datasets import read_upload_lines, read_uploads
 from spendsieve.sources.snapshots import SnapshotTable
 from tests.support import HEADER, assert_matches_sql, assert_same_rows, csv_line, facts_of, feed_of, settings, values
@@ -66,7 +67,9 @@ def test_an_upload_in_pieces_has_one_header(spark, tmp_path):
         (f"{HEADER.replace('revenue', 'Revenue')}\n{csv_line()}", MissingColumns),
         (f"{HEADER}\n{csv_line()}\n{csv_line(ctr=100)}", ValueOverflow),
         (f"{HEADER}\n{csv_line(ctr='n/a')}", EmptyFeed),
+        (f"{HEADER}\n{csv_line()}{',' * WIDEST_LINE}", UnreadableFeed),
     ],
+    ids=["no bytes", "misspelt column", "value too large", "no good row", "endless line"],
 )
 def test_a_refused_load_leaves_the_old_rows(table, tmp_path, content, refusal):
     (tmp_path / "feed.csv").write_text(content)
