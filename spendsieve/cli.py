@@ -11,6 +11,7 @@ from dataclasses import asdict
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spendsieve.errors import LoadRefused, UnknownReport
@@ -91,6 +92,13 @@ def _print_report(report: loading.LoadReport) -> None:
     print(json.dumps(asdict(report) | {"rows_dropped": report.rows_dropped}, default=date.isoformat))
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is no real yyyy-mm-dd date") from None
+
+
 def _scope(args: Arguments, default: Scope = DEFAULT_SCOPE) -> Scope:
     preset = Scope.period(args.period, args.year) if args.period else default
     return Scope(args.start_date or preset.start_date, args.end_date or preset.end_date, args.channel)
@@ -226,8 +234,8 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {name: argparse.ArgumentParser(add_help=False) for name in ("csv", "scope", "out", "any_out", "every")}
     groups["csv"].add_argument("csv", help="a headered CSV file, or a folder of them")
     groups["csv"].add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
-    groups["scope"].add_argument("--start-date", type=date.fromisoformat, help="first day, as yyyy-mm-dd")
-    groups["scope"].add_argument("--end-date", type=date.fromisoformat, help="last day, included")
+    groups["scope"].add_argument("--start-date", type=_day, help="first day, as yyyy-mm-dd")
+    groups["scope"].add_argument("--end-date", type=_day, help="last day, included")
     groups["scope"].add_argument("--channel", help="one platform, matched exactly")
     groups["scope"].add_argument("--period", choices=PERIODS, help="a preset in place of the dates")
     groups["scope"].add_argument("--year", type=int, default=DASHBOARD_YEAR, help="the year of the preset")
@@ -276,13 +284,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The result is 0, or 1 after a refused load, an unknown report or a missing input."""
+    """Run one command. The result is 0, or 1 after a refused load, an unknown report, bad SQL or a missing input."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spendsieve").setLevel(logging.INFO)
     try:
         args.handler(FactTable(spark or build_session(), args.table), args)
-    except (LoadRefused, UnknownReport, FileNotFoundError) as error:
+    except (LoadRefused, UnknownReport, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,7 +1,8 @@
 """Decimal arithmetic for reported figures. Casting a decimal rounds half away from zero."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from spendsieve.schema import MONEY, RATE
 
@@ -15,6 +16,20 @@ def money_sum(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY)
 
 
+def amount_sum(rows: DataFrame, amount: str) -> Column:
+    """``money_sum`` of a column of ``rows``, in integers if its type is as narrow as that of a single fact.
+
+    Spark sums such decimals as big numbers, which nearly doubles the time of a scan. Cents of up to 15 digits pass
+    through a double unharmed, and summing their high and low bits apart leaves room for any total that can be reported.
+    """
+    kind = rows.schema[amount].dataType
+    if not (isinstance(kind, DecimalType) and kind.scale == 2 and kind.precision <= 15):
+        return money_sum(amount)
+    cents = f"bigint(rint(double({amount}) * 100))"
+    total = f"CAST(sum(shiftright({cents}, 12)) AS decimal(19,0)) * 4096 + sum({cents} & 4095)"
+    return F.expr(f"CAST(({total}) * 0.01 AS {MONEY})")
+
+
 def money_sum_or_zero(amount: str, where: str = "true") -> Column:
     """The exact sum of an amount over the rows that meet the SQL condition ``where``; 0 without any."""
     return F.expr(f"CAST(coalesce(sum({amount}) FILTER (WHERE {where}), 0) AS {MONEY})")

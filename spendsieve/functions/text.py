@@ -1,4 +1,9 @@
-"""Strict parsing of feed text. Each function takes column names and gives null, never an error, on bad input."""
+"""Strict parsing of feed text. Each function takes column names and gives null, never an error, on bad input.
+
+``plain`` is a SQL condition under which the text is known to be unpadded and well formed, so that checks are skipped.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +18,23 @@ WHITE_SPACE = (
 BYTE_ORDER_MARK = "\ufeff"
 
 # Spark's casts are more lenient than a feed may be: they accept "7d" as a number and "2024" as a date.
-_NUMBER = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_PLAIN_NUMBER = r"[0-9]++\.?+[0-9]*+"
+_ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 
 
-def stripped(text: str) -> Column:
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def all_plain(day: str, numbers: Sequence[str]) -> Column:
+    """Whether the date and all numbers are written in the plainest way. One match settles that for most rows."""
+    joined = ", ' ', ".join([day, *numbers])
+    return F.expr(_matches(f"concat({joined})", _ISO_DATE + f" {_PLAIN_NUMBER}" * len(numbers)))
+
+
+def stripped(text: str, plain: str = "false") -> Column:
     """The text without surrounding white space; null if nothing is left.
 
     Most values are unpadded ASCII and skip the costly trim. Trimming inside a lambda keeps this step out of whole-stage
@@ -26,17 +42,17 @@ def stripped(text: str) -> Column:
     """
     unpadded = f"{text} >= '!' AND substr({text}, -1) >= '!' AND length({text}) = octet_length({text})"
     trimmed = f"transform(array(btrim({text}, '{WHITE_SPACE}')), rest -> if(rest = '', NULL, rest))[0]"
-    return F.expr(f"if({unpadded}, {text}, {trimmed})")
+    return F.expr(f"if({plain} OR {unpadded}, {text}, {trimmed})")
 
 
-def to_day(text: str) -> Column:
+def to_day(text: str, plain: str = "false") -> Column:
     """The real calendar date that the text spells as yyyy-MM-dd."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS DATE) END")
+    return F.expr(f"CASE WHEN {plain} OR {_matches(text, _ISO_DATE)} THEN try_cast({text} AS DATE) END")
 
 
-def to_number(text: str) -> Column:
+def to_number(text: str, plain: str = "false") -> Column:
     """The double that the text spells in ASCII digits; infinite if it is too large for one."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS DOUBLE) END")
+    return F.expr(f"CASE WHEN {plain} OR {_matches(text, _NUMBER)} THEN try_cast({text} AS DOUBLE) END")
 
 
 def finite(number: str, truncate: bool = False) -> Column:

@@ -16,7 +16,7 @@ def revenue_forecast(facts: DataFrame, horizon: int = HORIZON_DAYS, held_out: in
 
     The profile is each weekday's share of the past year. The level is the median of the last eight weeks once that
     profile is divided out, so promotions and outages do not move it. Idle days count as no revenue. Beside the forecast
-    stand the actual revenue and a baseline, which repeats the last week.
+    stand the actual revenue, null for days still to come, and a baseline that repeats the last week.
     """
     daily, seen = materialize_measured(
         daily_totals(facts).selectExpr("platform", "unix_date(event_date) AS day", "daily_revenue"),
@@ -46,8 +46,9 @@ def revenue_forecast(facts: DataFrame, horizon: int = HORIZON_DAYS, held_out: in
         .selectExpr(
             "platform",
             "date_from_unix_date(day) AS event_date",
-            "actual_revenue",
+            f"if(day <= {seen['last_day']}, actual_revenue, NULL) AS actual_revenue",
             "baseline_revenue",
             "coalesce(level, 0) * profile AS forecast_revenue",
         )
+        .sortWithinPartitions("platform", "event_date")
     )

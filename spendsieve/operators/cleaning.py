@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.errors import MissingColumns
-from spendsieve.functions.text import finite, stripped, to_day, to_decimal, to_number
+from spendsieve.functions.text import all_plain, finite, stripped, to_day, to_decimal, to_number
 from spendsieve.operators.filters import filter_in_place
 from spendsieve.schema import COUNTS, FIELD_TYPES, FIELDS, HEADER_NAMES, METRICS, SEGMENT
 
@@ -76,8 +76,9 @@ def assess(raw: DataFrame, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
     it does not fit); ``reject_reason``, ``bad_field`` and ``bad_value``; ``overflows``; and ``actual_<ratio>``,
     ``<ratio>_drift`` and ``is_flagged``.
     """
+    texts = {f"{field}_text": stripped(field, "false" if field in SEGMENT else "is_plain") for field in FIELDS}
     values = {
-        "event_date_value": to_day("event_date_text"),
+        "event_date_value": to_day("event_date_text", "is_plain"),
         **{f"{metric}_value": finite(f"{metric}_number", truncate=metric in COUNTS) for metric in METRICS},
     }
     verdict = {
@@ -95,8 +96,9 @@ def assess(raw: DataFrame, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
         for name in CHECKED_RATIOS
     ]
     return (
-        raw.withColumns({f"{field}_text": stripped(field) for field in FIELDS})
-        .withColumns({f"{metric}_number": to_number(f"{metric}_text") for metric in METRICS})
+        raw.withColumn("is_plain", all_plain("event_date", METRICS))
+        .withColumns(texts)
+        .withColumns({f"{metric}_number": to_number(f"{metric}_text", "is_plain") for metric in METRICS})
         .withColumns(values)
         .withColumns(verdict | {f"{metric}_typed": _typed(metric) for metric in METRICS})
         .selectExpr("*", *actuals, " OR ".join(f"{metric}_typed IS NULL" for metric in METRICS) + " AS overflows")

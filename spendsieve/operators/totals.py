@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsieve.functions.money import money_sum, ratio
+from spendsieve.functions.money import amount_sum, ratio
 from spendsieve.functions.periods import week_start
 from spendsieve.runtime import materialize
 from spendsieve.schema import MONEY, SEGMENT
@@ -19,20 +19,19 @@ Keys = Sequence[Column | str]
 RETURN_COLUMNS = ("total_spend", "total_revenue", "roas")
 
 
+def _spend_and_revenue(facts: DataFrame, spend: str, revenue: str) -> list[Column]:
+    return [amount_sum(facts, "ad_spend").alias(spend), amount_sum(facts, "revenue").alias(revenue)]
+
+
 def condensed(facts: DataFrame, keys: Keys) -> DataFrame:
     """Fewer rows under the facts' own column names, so that they can stand in for the facts in any coarser report."""
-    return facts.groupBy(*keys).agg(
-        money_sum("ad_spend").alias("ad_spend"),
-        money_sum("revenue").alias("revenue"),
-        F.sum("conversions").alias("conversions"),
-    )
+    amounts = _spend_and_revenue(facts, "ad_spend", "revenue")
+    return facts.groupBy(*keys).agg(*amounts, F.sum("conversions").alias("conversions"))
 
 
 def returns(facts: DataFrame, keys: Keys, *extra: Column) -> DataFrame:
     """Total spend, total revenue, any ``extra`` aggregates and the blended return on ad spend per key."""
-    summed = facts.groupBy(*keys).agg(
-        money_sum("ad_spend").alias("total_spend"), money_sum("revenue").alias("total_revenue"), *extra
-    )
+    summed = facts.groupBy(*keys).agg(*_spend_and_revenue(facts, "total_spend", "total_revenue"), *extra)
     return summed.withColumn("roas", ratio("total_revenue", "total_spend"))
 
 
@@ -49,14 +48,11 @@ def segment_returns(facts: DataFrame, by: Keys = ()) -> DataFrame:
 
 def daily_totals(facts: DataFrame, keys: Keys = ("platform",)) -> DataFrame:
     """Spend and revenue per key and day with data."""
-    return facts.groupBy(*keys, "event_date").agg(
-        money_sum("ad_spend").alias("daily_spend"), money_sum("revenue").alias("daily_revenue")
-    )
+    return facts.groupBy(*keys, "event_date").agg(*_spend_and_revenue(facts, "daily_spend", "daily_revenue"))
 
 
 def weekly_totals(facts: DataFrame, keys: Keys = ("platform",)) -> DataFrame:
     """Spend, revenue and return per key and Monday-to-Sunday week with data."""
-    summed = facts.groupBy(*keys, week_start().alias("week_start")).agg(
-        money_sum("ad_spend").alias("weekly_spend"), money_sum("revenue").alias("weekly_revenue")
-    )
+    weeks = facts.groupBy(*keys, week_start().alias("week_start"))
+    summed = weeks.agg(*_spend_and_revenue(facts, "weekly_spend", "weekly_revenue"))
     return summed.withColumn("weekly_roas", ratio("weekly_revenue", "weekly_spend"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendsieve.errors import ConcurrentCommit
+from spendsieve.runtime import local_rows
 from spendsieve.sources.files import Files, literal_path
 
 Note = dict[str, Any]
@@ -91,7 +92,8 @@ class SnapshotTable:
             if partitions is None or partitions(partition)
             for folder in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(snapshot.schema)).format(self._format).load(paths)
+        schema = StructType.fromJson(snapshot.schema).toNullable()
+        return self.spark.read.load(paths, self._format, schema) if paths else local_rows(self.spark, [], schema)
 
     def create(self, schema: StructType | str) -> Snapshot:
         """Create the table without rows, unless it exists."""

@@ -66,3 +66,4 @@ def test_expected_failures_are_reported_without_a_traceback(run, tmp_path):
     assert "campaign_type,industry" in run("load", tmp_path / "short.csv", status=1)
     run("init")
     assert "roas-by-channel" in run("report", "nonsense", status=1)
+    assert "Syntax error" in run("sql", "SELEC 1", status=1)

@@ -88,6 +88,14 @@ def test_forecast(spark, data_dir, sample_dir):
         assert relative_error(rows.forecast_revenue, rows.baseline_revenue, rows.actual_revenue) < 0.95
 
 
+def test_a_forecast_continues_the_weekly_pattern_into_the_future(spark):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(70)]
+    facts = facts_of(spark, [{"event_date": day, "revenue": 100 * day.isoweekday()} for day in days])
+    ahead = forecast.revenue_forecast(facts, horizon=7, held_out=0)
+    assert values(ahead, "forecast_revenue") == pytest.approx([100, 200, 300, 400, 500, 600, 700])
+    assert set(values(ahead, "actual_revenue")) == {None}
+
+
 def test_waste_risk(spark, data_dir, sample_dir):
     result = models.next_quarter_waste_risk(spark, data_dir)
     quarter = f"(SELECT * FROM ad_performance WHERE date_diff('quarter', event_date, {LAST_DAY}) = {{}})"
@@ -281,3 +289,17 @@ def test_expected_returns_of_hidden_segments_beat_their_channel_average(spark, s
     candidates = returns(facts.where(hidden), SEGMENT).where("total_spend > 0").join(channels, "platform")
     rows = numeric(suggestions.expected_returns(facts.where(~hidden), candidates))
     assert relative_error(rows.expected_roas, rows.channel_roas, rows.roas) < 0.9
+
+
+def test_a_channel_that_suits_one_country_is_suggested_there_first(spark):
+    random, suited = np.random.default_rng(5), {"North": "A", "South": "B"}
+    rows = [
+        {"platform": platform, "country": country, "industry": f"I{n}", "revenue": level + random.integers(100)}
+        for country in suited
+        for platform in "AB"
+        for level in [1200 if suited[country] == platform else 400]
+        for n in range(12)
+    ]
+    newcomers = [{"platform": "C", "country": country, "industry": "New"} for country in suited]
+    best = suggestions.untried_suggestions(facts_of(spark, rows + newcomers)).where("position = 1")
+    assert dict(values(best, "country", "platform")) == suited

@@ -40,7 +40,8 @@ def test_cleaning_parses_each_field_once_in_compilable_code_and_shuffles_nothing
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.debug.maxToStringFields": "500"}):
         rows = step(read_feed(spark, sample_dir))
         plan, code = plan_of(rows, "simple"), plan_of(rows, "codegen")
-    assert plan.count("RLIKE") == 10 and "Exchange" not in plan
+    row_match, field_matches = 1, 10
+    assert plan.count("RLIKE") == row_match + field_matches and "Exchange" not in plan
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 

@@ -8,7 +8,7 @@ import pytest
 from spendsieve import Scope, UnknownReport
 from spendsieve.operators import dashboard, trends, waste
 from spendsieve.operators.catalog import run_report
-from spendsieve.operators.totals import segment_returns
+from spendsieve.operators.totals import returns, segment_returns
 from tests.support import facts_of, values
 
 
@@ -122,6 +122,12 @@ def test_the_largest_values_stay_exact(spark):
     assert values(run_report(facts_of(spark, rows), "roas-by-channel"), "total_conversions") == [4 * (2**31 - 1)]
 
 
+def test_totals_stay_exact_beyond_64_bits_of_cents(spark):
+    most, rows = Decimal("999999999999.99"), 200_001
+    facts = spark.range(rows).selectExpr("'A' AS platform", "0.29 AS ad_spend", f"{most} AS revenue")
+    assert returns(facts, ["platform"]).first()[1:3] == (Decimal("0.29") * rows, most * rows)
+
+
 def test_intervals_have_no_width_for_a_steady_segment_and_survive_huge_ones(spark):
     steady = [{"ad_spend": spend, "revenue": Decimal(spend) * 3} for spend in ("0.07", "1234.57", "99.01")]
     huge = [{"country": "X", "ad_spend": "9999999999.99", "revenue": revenue} for revenue in ("999999999999.99", 0)]
