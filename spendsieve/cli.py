@@ -121,13 +121,10 @@ def _merge(table: FactTable, args: Arguments) -> None:
     """Merge a CSV export of late and corrected rows into the fact table."""
     raw = with_line_numbers(read_csv_feed(table.spark, args.csv, args.multi_line))
     corrections = merging.Corrections.from_feed(raw)
-    merging.merge_corrections(table, corrections)
     if args.summary:
-        summary = merging.MonthlySummary(table.spark, args.summary)
-        if summary.snapshot().version:
-            summary.update(table.read(), corrections)
-        else:
-            summary.rebuild(table.read())
+        merging.merge_and_summarize(table, merging.MonthlySummary(table.spark, args.summary), corrections)
+    else:
+        merging.merge_corrections(table, corrections)
     _print_report(corrections.report)
 
 

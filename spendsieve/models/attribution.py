@@ -1,7 +1,7 @@
 """Media-mix attribution: the revenue that each channel causes in a market, as opposed to what it reports.
 
 A market's weekly revenue is modelled as the season times a baseline plus one response per channel. A response is the
-channel's spend, carried over into later weeks by geometric decay and saturated by a power below 1. Each source's share
+channel's spend, carried over into later weeks by geometric decay and saturated by a power up to 1. Each source's share
 of the revenue is fitted by expectation-maximization, which keeps shares non-negative and makes them add up. The shares
 that channels report are the prior, so a market departs from them only as far as its history warrants. Decay and power
 are chosen per market from a small grid, by likelihood.
@@ -27,6 +27,9 @@ SHAPES = tuple(product((0.0, 0.3, 0.6), (0.75, 0.5, 1.0)))
 # The weight of the reported shares, which amounts to trusting them to within about ten percentage points.
 PRIOR_STRENGTH = 25.0
 
+# What a market must estimate besides one share per channel: its baseline, carry-over and saturation.
+SHARED_UNKNOWNS = 3
+
 STEPS = 80
 SEASON_WEEKS = 5
 MARKETS_PER_BATCH = 512
@@ -57,7 +60,9 @@ def _normalized(amounts: np.ndarray) -> np.ndarray:
     return np.divide(amounts, totals, out=np.zeros_like(amounts), where=totals > 0)
 
 
-def _fit_shares(timing: np.ndarray, revenue: np.ndarray, prior: np.ndarray, spare_weeks: np.ndarray):
+def _fit_shares(
+    timing: np.ndarray, revenue: np.ndarray, prior: np.ndarray, spare_weeks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each source's share of its market's revenue, and the log-likelihood. Axes are market, source and week.
 
     The history outweighs the prior the more weeks it has beyond the unknowns, and the less noise the fit leaves.
@@ -93,7 +98,7 @@ def _fit_markets(weeks: np.ndarray, season: np.ndarray, channels: pd.DataFrame)
     active, reported, paid = has_rows.any(axis=1), revenue.sum(axis=2), spend.any(axis=2)
     shares = _normalized(np.column_stack([(reported * ~paid).sum(axis=1), (reported * paid)[:, 1:]]))
     shape = np.zeros(len(shares), dtype=int)
-    spare_weeks = active.sum(axis=1) - paid.sum(axis=1) - 3
+    spare_weeks = active.sum(axis=1) - paid.sum(axis=1) - SHARED_UNKNOWNS
     rich = spare_weeks > 0
 
     running = np.maximum.accumulate(active, axis=1) & np.maximum.accumulate(active[:, ::-1], axis=1)[:, ::-1]

@@ -31,7 +31,9 @@ _REMEMBERED_SWEEPS = 6
 _FITTED = " * ".join(["total_spend", *(f"{dimension}_factor" for dimension in SEGMENT)])
 
 
-def _fixed_point(sweep: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float):
+def _fixed_point(
+    sweep: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float
+) -> np.ndarray:
     """Repeat ``sweep``, which gives a point's error and successor, until the error is within the tolerance.
 
     Anderson acceleration extrapolates from the last few sweeps. It is dropped after a while, because plain sweeps are

@@ -73,6 +73,14 @@ def parse_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return _parse(with_layout(uploads.where(is_feed())), lines)
 
 
+def header_check(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The feed uploads whose header lacks required columns: which those are, and how many lines that holds back."""
+    lacking = filter_in_place(with_layout(uploads.where(is_feed())), "missing_columns IS NOT NULL")
+    sizes = lines.groupBy("upload_id").agg(F.expr("count(*) AS lines_held_back"))
+    named = lacking.select("upload_id", "object_key", "missing_columns")
+    return named.join(sizes, "upload_id", "left").fillna({"lines_held_back": 0})
+
+
 def ledger(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """What a load does with each upload, and which upload the fact table holds afterwards."""
     checks = (

@@ -13,7 +13,7 @@ from spendsieve.operators.uploads import examine
 from spendsieve.plans.loading import LoadReport, validated_rows
 from spendsieve.schema import FIELDS, SEGMENT
 from spendsieve.sources.fact_table import FactTable
-from spendsieve.sources.snapshots import SnapshotTable
+from spendsieve.sources.snapshots import Note, SnapshotTable
 
 UPLOADS_PER_MERGE = 32
 
@@ -64,11 +64,11 @@ class MonthlySummary(SnapshotTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, partition_by="month_start")
 
-    def rebuild(self, facts: DataFrame) -> None:
+    def rebuild(self, facts: DataFrame, note: Note | None = None) -> None:
         """Summarize all facts."""
-        self.replace(monthly_totals(facts))
+        self.replace(monthly_totals(facts), note)
 
-    def update(self, facts: DataFrame, corrections: Corrections) -> None:
+    def update(self, facts: DataFrame, corrections: Corrections, note: Note | None = None) -> None:
         """Redo the corrected months. The facts may or may not have the corrections merged in already."""
         months = corrections.months
         if not months:
@@ -78,7 +78,19 @@ class MonthlySummary(SnapshotTable):
         in_range = facts.where(f"event_date >= {starts[0]} AND event_date <= last_day({starts[-1]})")
         touched = in_range.where(f"trunc(event_date, 'month') IN ({', '.join(starts)})")
         totals = monthly_totals(replace_groups(touched, corrections.rows))
-        self.replace_partitions(totals, corrections.partitions, self.snapshot())
+        self.replace_partitions(totals, corrections.partitions, self.snapshot(), note)
+
+
+def merge_and_summarize(table: FactTable, summary: MonthlySummary, corrections: Corrections) -> None:
+    """Merge the corrections and bring the summary along. One that missed a change to the table is rebuilt."""
+    was_current = summary.snapshot().note.get("table_version") == table.snapshot().version
+    merge_corrections(table, corrections)
+    merged = table.snapshot()
+    note = {"table_version": merged.version}
+    if was_current:
+        summary.update(table.read(merged), corrections, note)
+    else:
+        summary.rebuild(table.read(merged), note)
 
 
 class SegmentHistory(SnapshotTable):

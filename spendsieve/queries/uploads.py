@@ -27,6 +27,17 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_SCAN_SQL = f"WITH {sql.UPLOADS} SELECT * FROM scanned"
 
 
+def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that are refused for their header, with the missing names and the number of lines held back."""
+    return uploads.header_check(*_archive(spark, data_dir))
+
+
+REQUIRE_COLUMNS_SQL = f"""
+    WITH {sql.UPLOADS}
+    SELECT upload_id, object_key, array_to_string(absent, ',') AS missing_columns, count(line_no) AS lines_held_back
+    FROM verdicts LEFT JOIN upload_lines USING (upload_id) WHERE status = 'bad_header' GROUP BY 1, 2, absent"""
+
+
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that pass cleaning but do not fit the fact table, and so get their whole upload refused."""
     return cleaning.violations(csv_scan(spark, data_dir))

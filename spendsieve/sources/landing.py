@@ -6,8 +6,9 @@ files themselves lets a reused file name be a new upload, which Spark's file sou
 """
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendsieve.functions.text import json_object
@@ -25,7 +26,8 @@ def read_notices(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(NOTICE_SCHEMA).json(f"{landing}/notices")
 
 
-def _in_arrival_order(uploads: DataFrame):
+def _in_arrival_order(uploads: DataFrame) -> Iterator[Row]:
+    """The uploads one after another, each with the text of its ``notice``."""
     notice = json_object("upload_id", "object_key", "uploaded_micros", "location")
     return uploads.withColumn("notice", notice).orderBy(*NOTICE_ORDER).toLocalIterator()
 

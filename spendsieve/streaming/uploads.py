@@ -40,6 +40,10 @@ FIGURES_SCHEMA = (
 )
 
 
+def _arrival(upload: Row) -> list[int]:
+    return [upload[key] for key in NOTICE_ORDER]
+
+
 def _new_uploads(notices: DataFrame, handled: SnapshotTable) -> Iterator[Sequence[Row]]:
     """The feed uploads that ``handled`` has no row for, in order of arrival and a few at a time."""
     fresh = notices.where(is_feed()).dropDuplicates(["upload_id"]).join(handled.read(), "upload_id", "left_anti")
@@ -67,7 +71,7 @@ def _load_uploads(uploads: Sequence[Row], table: FactTable, ledger: SnapshotTabl
         if isinstance(outcome, LoadRefused):
             entries.append((*identity, outcome.status, str(outcome), *(None for _ in _REPORTED)))
             continue
-        arrival = [upload[key] for key in NOTICE_ORDER]
+        arrival = _arrival(upload)
         status = LOADED if arrival > newest else SUPERSEDED
         if status == LOADED and arrival > table.snapshot().note.get("arrival", []):
             outcome.commit({"upload_id": upload.upload_id, "arrival": arrival})
@@ -107,17 +111,20 @@ def _accepted_segments(spark: SparkSession, upload: Row) -> DataFrame | None:
 
 
 def _record_figures(uploads: Sequence[Row], history: SnapshotTable) -> None:
-    spark, by = history.spark, ["upload_id"]
-    outcomes = in_parallel(spark, partial(_accepted_segments, spark), uploads)
-    accepted = {upload.upload_id: segments for upload, segments in zip(uploads, outcomes) if segments is not None}
+    """Append the figures of the uploads that a load would commit: those neither refused nor already superseded."""
+    spark, stored, by = history.spark, history.snapshot(), ["upload_id"]
+    current = [upload for upload in uploads if _arrival(upload) > stored.note.get("arrival", [])]
+    outcomes = in_parallel(spark, partial(_accepted_segments, spark), current)
+    accepted = {upload: segments for upload, segments in zip(current, outcomes) if segments is not None}
     if not accepted:
         return
-    stored = history.snapshot()
     earlier = stored.note.get("loads", 0)
-    loads = local_rows(spark, enumerate(accepted, earlier + 1), "load_no bigint, upload_id bigint")
+    numbered = enumerate((upload.upload_id for upload in accepted), earlier + 1)
+    loads = local_rows(spark, numbered, "load_no bigint, upload_id bigint")
     flagged = with_flag(reduce(DataFrame.unionByName, accepted.values()), by)
     figures = with_zero_figures(loads, headline_figures(flagged, by, F.expr("sum(row_count) AS rows_loaded")), by)
-    history.append(figures.select(history.read(stored).columns).repartition(1), {"loads": earlier + len(accepted)})
+    note = {"loads": earlier + len(accepted), "arrival": max(map(_arrival, accepted))}
+    history.append(figures.select(history.read(stored).columns).orderBy("load_no"), note)
 
 
 def track_headline_figures(

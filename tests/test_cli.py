@@ -1,12 +1,13 @@
 """The command line, from a made-up CSV export to reports."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from spendsieve.cli import main
 from spendsieve.operators.catalog import REPORTS
-from spendsieve.schema import FEED_SCHEMA
+from spendsieve.schema import FEED_SCHEMA, REQUEST_SCHEMA
 from tests.support import HEADER, csv_line, feed_rows, write_parquet
 
 
@@ -60,6 +61,16 @@ def test_stream_then_analyze(run, tmp_path):
     assert run("analyze", "summary")[0]["row_count"] == 1
 
 
+def test_answer_and_export(run, export, tmp_path):
+    run("load", export)
+    calls = [(n, datetime.now(UTC), route, None, None, None) for n, route in enumerate(["/rolling-roas", "/x", None])]
+    write_parquet(tmp_path / "requests.parquet", calls, REQUEST_SCHEMA)
+    statuses = run("answer", tmp_path / "requests.parquet", "--out", tmp_path / "answers")
+    assert statuses == [{"status": 200, "count": 1}, {"status": 404, "count": 2}]
+    outputs = {row["output_name"]: row["record_count"] for row in run("export", "--out", tmp_path / "static")}
+    assert (len(outputs), outputs["facts"], outputs["underperformers"]) == (6, 2, 1)
+
+
 def test_expected_failures_are_reported_without_a_traceback(run, tmp_path):
     assert "no table at" in run("analyze", "summary", status=1)
     (tmp_path / "short.csv").write_text("date,platform")

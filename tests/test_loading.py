@@ -12,7 +12,7 @@ from spendsieve import ConcurrentCommit, EmptyFeed, FactTable, MissingColumns, S
 from spendsieve.errors import UnreadableFeed
 from spendsieve.operators.changes import monthly_totals
 from spendsieve.plans.loading import load_csv, load_feed, stage_load
-from spendsieve.plans.merging import Corrections, MonthlySummary, SegmentHistory, merge_corrections
+from spendsieve.plans.merging import Corrections, MonthlySummary, SegmentHistory, merge_and_summarize, merge_corrections
 from spendsieve.queries.uploads import SEGMENT_VERSION_HISTORY_SQL
 from spendsieve.sources.csv_feed import WIDEST_LINE, read_csv_upload
 from spendsieve.sources.datasets import read_upload_lines, read_uploads
@@ -138,6 +138,14 @@ def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, table, tmp_
     assert [stored.snapshot().folders["2024-01-01"] for stored in (table, summary)] == january
 
 
+def test_a_summary_that_missed_a_load_is_rebuilt(spark, table, tmp_path):
+    summary, corrections = MonthlySummary(spark, tmp_path / "summary"), Corrections.from_feed(feed_of(spark, [{}]))
+    merge_and_summarize(table, summary, corrections)
+    table.replace(facts_of(spark, [{"event_date": "2024-06-06"}]))
+    merge_and_summarize(table, summary, corrections)
+    assert sorted(values(summary.read(), "month_start")) == [date(2024, 1, 1), date(2024, 6, 1)]
+
+
 def test_history_merged_in_steps_equals_history_merged_at_once(spark, awkward_dir, tmp_path):
     history = SegmentHistory(spark, tmp_path)
     uploads, lines = read_uploads(spark, awkward_dir), read_upload_lines(spark, awkward_dir)

@@ -195,6 +195,7 @@ def test_a_crash_between_table_and_ledger_loads_nothing_twice(landing):
 def test_late_and_dangling_notices_change_nothing(landing):
     landing.drop("new.csv", HEADER, csv_line(country="New"))
     landing.load().awaitTermination()
+    landing.track().awaitTermination()
     (landing.root / "old.csv").write_text(f"{HEADER}\n{csv_line(country='Old')}")
     for upload_id, name in enumerate(["old.csv", "gone.csv"]):
         notice = {"upload_id": upload_id, "object_key": f"raw/{name}", "uploaded_micros": 5}
@@ -203,6 +204,8 @@ def test_late_and_dangling_notices_change_nothing(landing):
     landing.load().awaitTermination()
     assert values(landing.table.read(), "country") == ["New"]
     assert values(landing.ledger.read().orderBy("upload_id"), "status") == ["superseded", "unreadable", "loaded"]
+    landing.track().awaitTermination()
+    assert values(landing.history.read(), "load_no") == [1]
 
 
 def test_figures_are_recorded_once_per_accepted_upload(landing):
