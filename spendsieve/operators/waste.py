@@ -20,7 +20,7 @@ from spendsieve.operators.percentiles import Percentile, exact_percentiles
 from spendsieve.operators.ranking import with_position
 from spendsieve.operators.reports import largest_spend_first
 from spendsieve.operators.totals import RETURN_COLUMNS, condensed, returns, segment_returns
-from spendsieve.runtime import materialize, materialize_measured
+from spendsieve.runtime import in_parallel, materialize, materialize_measured
 from spendsieve.schema import MONEY, MONEY_PERCENTILE, RATE_PERCENTILE, SEGMENT
 
 LOOSE = "median"
@@ -147,12 +147,21 @@ def flagged_spend(facts: DataFrame) -> DataFrame:
 
 
 def among_peers(facts: DataFrame) -> DataFrame:
-    """Segments in the strict cut overall or among those sharing one of their dimensions, with a flag for each."""
-    memberships = ", ".join(f"{kind}, {shared}" for kind, shared in enumerate(PEER_GROUPS.values()))
-    members = segment_returns(facts).selectExpr("*", f"stack({len(PEER_GROUPS)}, {memberships}) AS (kind, peers)")
+    """Segments in the strict cut overall or among those sharing one of their dimensions, with a flag for each.
+
+    Industries can be too many to broadcast their thresholds. They are judged apart, so only they need a shuffle.
+    """
+    segments = segment_returns(facts)
+
+    def cut_within(peer_groups: dict[int, str]) -> DataFrame:
+        memberships = ", ".join(f"{kind}, {shared}" for kind, shared in peer_groups.items())
+        members = segments.selectExpr("*", f"stack({len(peer_groups)}, {memberships}) AS (kind, peers)")
+        return with_thresholds(members, ["kind", "peers"]).where(in_cut())
+
+    few = {kind: shared for kind, shared in enumerate(PEER_GROUPS.values()) if shared != "industry"}
+    many = {kind: shared for kind, shared in enumerate(PEER_GROUPS.values()) if shared == "industry"}
     return (
-        with_thresholds(members, ["kind", "peers"])
-        .where(in_cut())
+        reduce(DataFrame.unionByName, in_parallel(facts.sparkSession, cut_within, [few, many]))
         .groupBy(*SEGMENT, *RETURN_COLUMNS)
         .agg(*(F.expr(f"bool_or(kind = {kind}) AS {flag}") for kind, flag in enumerate(PEER_GROUPS)))
     )

@@ -6,6 +6,7 @@ replaces the last one at once and a failed export replaces nothing.
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ def manifest(outputs: Mapping[str, DataFrame]) -> DataFrame:
 def export_static_data(facts: DataFrame, root: str) -> DataFrame:
     """Export what a dashboard needs to run without a service: all facts and each served report's default answer."""
     jobs = [lambda: {FACTS_OUTPUT: export_facts(facts, f"{root}/{FACTS_OUTPUT}")}, lambda: export_reports(facts, root)]
-    rows, answers = in_parallel(facts.sparkSession, lambda job: job(), jobs)
+    rows, answers = in_parallel(facts.sparkSession, call, jobs)
     return manifest(rows | answers)
 
 
@@ -82,7 +83,7 @@ def refresh_dashboard(facts: DataFrame, root: str, scope: Scope) -> dict[str, Da
     """Export the dashboard's four panels for one scope: ``headline``, ``channels``, ``trend`` and ``segments``."""
     spark, scoped = facts.sparkSession, scope.apply(facts)
     jobs = [lambda: dashboard.segment_table(scoped), lambda: shared_totals(scoped, CHANNEL_DAY)]
-    segments, days = in_parallel(spark, lambda job: job(), jobs)
+    segments, days = in_parallel(spark, call, jobs)
     panels = {
         "headline": dashboard.headline_figures(segments, (), dashboard.page_count("count(*)").alias("page_count")),
         "channels": CHANNELS.build(days),

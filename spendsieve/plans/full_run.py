@@ -1,5 +1,7 @@
 """The whole run, from a raw export to every report."""
 
+from operator import call
+
 from pyspark.sql import DataFrame
 
 from spendsieve.operators.catalog import REPORTS
@@ -18,5 +20,5 @@ def load_and_report(path: str, table: FactTable, root: str, multi_line: bool = F
     facts = table.read()
     everything = Scope(loaded.first_date or DEFAULT_START, loaded.last_date or DEFAULT_END)
     jobs = [lambda: channel_overview(facts), lambda: export_reports(facts, root, everything, list(REPORTS.values()))]
-    overview, _ = in_parallel(table.spark, lambda job: job(), jobs)
+    overview, _ = in_parallel(table.spark, call, jobs)
     return overview

@@ -11,8 +11,8 @@ from spendsieve.operators.changes import VERSION_SCHEMA, advance_versions, month
 from spendsieve.operators.ranking import number_rows
 from spendsieve.operators.uploads import examine
 from spendsieve.plans.loading import LoadReport, validated_rows
-from spendsieve.schema import FIELDS, SEGMENT
-from spendsieve.sources.fact_table import FactTable
+from spendsieve.schema import FIELDS, REPORT_FIELDS, SEGMENT
+from spendsieve.sources.fact_table import FactTable, last_id
 from spendsieve.sources.snapshots import Note, SnapshotTable
 
 UPLOADS_PER_MERGE = 32
@@ -49,8 +49,7 @@ def merge_corrections(table: FactTable, corrections: Corrections) -> None:
     note = {"merged": corrections.fingerprint}
     if not corrections.months or note.items() <= base.note.items():
         return
-    ((last_id,),) = table.read(base).selectExpr("coalesce(max(id), 0)").collect()
-    added = number_rows(corrections.rows, "id", start=last_id + 1).select(
+    added = number_rows(corrections.rows, "id", start=last_id(base) + 1).select(
         "id", *FIELDS, F.lit(datetime.now(UTC)).alias("loaded_at"), "feed_line_no"
     )
     months = corrections.partitions
@@ -77,7 +76,8 @@ class MonthlySummary(SnapshotTable):
         starts = [f"DATE '{month}'" for month in months]
         in_range = facts.where(f"event_date >= {starts[0]} AND event_date <= last_day({starts[-1]})")
         touched = in_range.where(f"trunc(event_date, 'month') IN ({', '.join(starts)})")
-        totals = monthly_totals(replace_groups(touched, corrections.rows))
+        unreported = set(FIELDS) - set(REPORT_FIELDS)
+        totals = monthly_totals(replace_groups(touched.drop("loaded_at", *unreported), corrections.rows))
         self.replace_partitions(totals, corrections.partitions, self.snapshot(), note)
 
 

@@ -105,4 +105,6 @@ def read_csv_upload(spark: SparkSession, path: str) -> DataFrame:
 
 def with_line_numbers(raw: DataFrame) -> DataFrame:
     """A feed from CSV files with ``line_no``, which counts its records from 1 in file order, in place of ``BLOCK``."""
-    return number_rows(materialize(raw), "line_no", BLOCK).select("line_no", *FIELDS)
+    with refusing_malformed_lines():
+        stored = materialize(raw)
+    return number_rows(stored, "line_no", BLOCK).select("line_no", *FIELDS)

@@ -1,11 +1,21 @@
 """The stored fact table."""
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendsieve.runtime import observed
 from spendsieve.schema import FACT_SCHEMA
 from spendsieve.scope import Scope
-from spendsieve.sources.snapshots import Snapshot, SnapshotTable
+from spendsieve.sources.snapshots import Note, Snapshot, SnapshotTable
+
+
+def last_id(snapshot: Snapshot) -> int:
+    """A number that no id in this version of a fact table exceeds."""
+    return snapshot.note.get("last_id", 0)
 
 
 class FactTable(SnapshotTable):
@@ -23,6 +33,16 @@ class FactTable(SnapshotTable):
     def reset(self, schema: StructType | str = FACT_SCHEMA) -> Snapshot:
         return super().reset(schema)
 
+    def stage(self, rows: DataFrame, note: Note | None = None) -> Snapshot:
+        """Also notes the highest id, so that a merge can hand out new ones without scanning the history."""
+        watched, figures = observed(rows, F.expr("coalesce(max(id), 0) AS last_id"))
+        staged = super().stage(watched, note)
+        return replace(staged, note=staged.note | figures())
+
+    def commit(self, staged: Snapshot, base: Snapshot | None = None, keep: Collection[str] = ()) -> Snapshot:
+        highest = max(last_id(staged), last_id(base) if keep else 0)
+        return super().commit(replace(staged, note=staged.note | {"last_id": highest}), base, keep)
+
     def read_scope(self, scope: Scope) -> DataFrame:
         """The facts in scope, without opening the files of other months."""
         first, last = scope.start_date.replace(day=1).isoformat(), scope.end_date.isoformat()

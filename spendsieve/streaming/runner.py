@@ -62,9 +62,12 @@ def start(
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    if state_partitions is None:
+        return writer.start()
+    # A starting stream copies the session's settings, so the change is needed only for that moment.
     with _starting:
         usual = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, state_partitions or usual)
+        spark.conf.set(_PARTITIONS_SETTING, state_partitions)
         try:
             return writer.start()
         finally:

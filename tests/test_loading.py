@@ -138,6 +138,12 @@ def test_a_merge_rewrites_only_its_months_and_can_be_repeated(spark, table, tmp_
     assert [stored.snapshot().folders["2024-01-01"] for stored in (table, summary)] == january
 
 
+def test_merged_rows_never_reuse_an_id_from_an_untouched_month(spark, table):
+    for day in ("2024-01-31", "2024-03-03", "2024-01-31"):
+        merge_corrections(table, Corrections.from_feed(feed_of(spark, [{"event_date": day}])))
+    assert sorted(values(table.read(), "id")) == [2, 4, 5]
+
+
 def test_a_summary_that_missed_a_load_is_rebuilt(spark, table, tmp_path):
     summary, corrections = MonthlySummary(spark, tmp_path / "summary"), Corrections.from_feed(feed_of(spark, [{}]))
     merge_and_summarize(table, summary, corrections)
@@ -175,5 +181,5 @@ def test_compaction_keeps_rows_and_note_and_frees_the_old_folders(spark, table):
     before = table.read().collect()
     table.compact()
     assert_same_rows(table.read().collect(), before)
-    assert (len(table.read().inputFiles()), table.snapshot().note) == (2, {"batch": 1})
+    assert (len(table.read().inputFiles()), table.snapshot().note) == (2, {"batch": 1, "last_id": 3})
     assert (len(table.unused_folders()), table.unused_folders(versions_kept=2)) == (3, [])
