@@ -9,10 +9,10 @@ turns out too large, all four dimensions are fitted by joins.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum
@@ -26,6 +26,7 @@ GRID_LIMIT = 100_000
 MOST_SWEEPS = 2000
 
 _GRID = ("platform", "campaign_type", "country")
+_GRID_PASSES = 10
 _ACCELERATED_SWEEPS = 60
 _REMEMBERED_SWEEPS = 6
 _FITTED = " * ".join(["total_spend", *(f"{dimension}_factor" for dimension in SEGMENT)])
@@ -63,27 +64,60 @@ def _rescaled(segments: DataFrame, dimension: str) -> DataFrame:
     return joined.withColumn(f"{dimension}_factor", corrected).drop("correction")
 
 
-def _fit_on_grid(segments: DataFrame, grid: list, tolerance: float) -> DataFrame:
-    spark = segments.sparkSession
-    labels = {}
-    values = np.array([[labels.setdefault((name, cell[name]), len(labels)) for cell in grid] for name in _GRID])
+class _Grid:
+    """The combinations of channel, campaign type and country that occur, each with its revenue.
 
-    def per_value(amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(values.ravel(), np.tile(amounts, len(_GRID)))
-
-    revenue = per_value(np.array([cell.revenue for cell in grid]))
-    earns = revenue > 0
-
-    def rates(logs: np.ndarray) -> np.ndarray:
-        return (np.exp(logs) * earns)[values].prod(axis=0)
-
-    def log_misfit(logs: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-        return np.log(np.divide(revenue, per_value(rates(logs) * exposure), out=np.ones(len(labels)), where=earns))
+    ``logs`` holds the logarithm of the factor of every value of those three dimensions. A cell's ``exposure`` is its
+    spend weighted by the industry factors.
+    """
 
-    grid_schema = ", ".join(f"{name} string" for name in _GRID)
-    cells = local_rows(spark, ((*cell[:3], index) for index, cell in enumerate(grid)), f"{grid_schema}, cell int")
+    def __init__(self, cells: Sequence[Row]):
+        numbers = {}
+        self._values = np.array(
+            [[numbers.setdefault((name, cell[name]), len(numbers)) for cell in cells] for name in _GRID]
+        )
+        self._revenue = self._per_value(np.array([cell.revenue for cell in cells]))
+        self.start = np.zeros(len(numbers))
+
+    def _per_value(self, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(self._values.ravel(), np.tile(amounts, len(_GRID)))
+
+    def factors(self, logs: np.ndarray) -> np.ndarray:
+        """The three factors of each cell. A value without revenue has factor 0."""
+        return (np.exp(logs) * (self._revenue > 0))[self._values.T]
+
+    def _misfit(self, logs: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+        fitted = self._per_value(self.factors(logs).prod(axis=1) * exposure)
+        return np.log(np.divide(self._revenue, fitted, out=np.ones_like(fitted), where=self._revenue > 0))
+
+    def settle(self, logs: np.ndarray, exposure: np.ndarray) -> tuple[float, np.ndarray]:
+        """The worst relative misfit of ``logs``, and logs that fit this exposure better."""
+        settled = logs.copy()
+        for values in list(self._values) * _GRID_PASSES:
+            settled[values] += self._misfit(settled, exposure)[values]
+        return np.abs(self._misfit(logs, exposure)).max(), settled
+
+
+def _exposure(industries: DataFrame, rates: np.ndarray) -> np.ndarray:
+    """Fit each industry's factor exactly under the cells' ``rates``, and sum the weighted spend per cell."""
+    rate = f"from_json('{json.dumps(rates.tolist())}', 'array<double>')[one.cell]"
+    factor = f"revenue / aggregate(cells, 0D, (so_far, one) -> so_far + one.spend * {rate})"
+    weighted = industries.selectExpr("cells", f"{factor} AS factor").selectExpr("factor", "inline(cells)")
+    exposure = np.zeros_like(rates)
+    for cell, amount in weighted.groupBy("cell").agg(F.expr("sum(spend * factor)")).collect():
+        exposure[cell] = amount
+    return exposure
+
+
+def _fit_on_grid(segments: DataFrame, cells: Sequence[Row], tolerance: float) -> DataFrame:
+    def with_cell_columns(columns: str, values: Iterable[Sequence]) -> DataFrame:
+        schema = ", ".join([*(f"{name} string" for name in _GRID), columns])
+        rows = ((*cell[: len(_GRID)], *own) for cell, own in zip(cells, values))
+        return join_lookup(segments, local_rows(segments.sparkSession, rows, schema), _GRID)
+
+    # An industry has at most one segment per cell, so the grid's size bounds these lists.
     industries = materialize(
-        join_lookup(segments, cells, _GRID)
+        with_cell_columns("cell int", ([number] for number in range(len(cells))))
         .groupBy("industry")
         .agg(
             F.expr("double(sum(total_revenue)) AS revenue"),
@@ -92,27 +126,14 @@ def _fit_on_grid(segments: DataFrame, grid: list, tolerance: float) -> DataFrame
         .where("revenue > 0")
         .drop("industry")
     )
+    grid = _Grid(cells)
 
     def sweep(logs: np.ndarray) -> tuple[float, np.ndarray]:
-        rate = f"from_json('{json.dumps(rates(logs).tolist())}', 'array<double>')[one.cell]"
-        factor = f"revenue / aggregate(cells, 0D, (so_far, one) -> so_far + one.spend * {rate})"
-        weighted = industries.selectExpr("cells", f"{factor} AS factor").selectExpr("factor", "inline(cells)")
-        exposure = np.zeros(len(grid))
-        for cell, amount in weighted.groupBy("cell").agg(F.expr("sum(spend * factor)")).collect():
-            exposure[cell] = amount
-        error, settled = np.abs(log_misfit(logs, exposure)).max(), logs.copy()
-        for dimension in list(values) * 10:
-            settled[dimension] += log_misfit(settled, exposure)[dimension]
-        return error, settled
-
-    factors = (np.exp(_fixed_point(sweep, np.zeros(len(labels)), tolerance)) * earns)[values].T.tolist()
-    settled_grid = local_rows(
-        spark,
-        ((*cell[:3], *own) for cell, own in zip(grid, factors)),
-        ", ".join([grid_schema, *(f"{name}_factor double" for name in _GRID)]),
-    )
-    joined = join_lookup(segments, settled_grid, _GRID)
-    return _rescaled(joined.selectExpr("*", "1D AS industry_factor"), "industry")
+        return grid.settle(logs, _exposure(industries, grid.factors(logs).prod(axis=1)))
+
+    factors = grid.factors(_fixed_point(sweep, grid.start, tolerance))
+    settled = with_cell_columns(", ".join(f"{name}_factor double" for name in _GRID), factors.tolist())
+    return _rescaled(settled.selectExpr("*", "1D AS industry_factor"), "industry")
 
 
 def _fit_by_joins(segments: DataFrame, tolerance: float) -> DataFrame:

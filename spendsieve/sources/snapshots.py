@@ -37,6 +37,12 @@ class Snapshot:
     note: Note = field(default_factory=dict)
 
 
+def _with_columns_of(schema: dict, older: dict) -> dict:
+    """The schema, followed by the columns that only older files have. A file reads as null in those that it lacks."""
+    names = {column["name"] for column in schema["fields"]}
+    return schema | {"fields": schema["fields"] + [column for column in older["fields"] if column["name"] not in names]}
+
+
 class SnapshotTable:
     """A table at ``root``, for one writer at a time and any number of readers.
 
@@ -126,7 +132,8 @@ class SnapshotTable:
         folders = {partition: list(base.folders[partition]) for partition in keep}
         for partition, added in staged.folders.items():
             folders.setdefault(partition, []).extend(added)
-        following = Snapshot(base.version + 1, folders, staged.schema, staged.note)
+        schema = _with_columns_of(staged.schema, base.schema) if keep else staged.schema
+        following = Snapshot(base.version + 1, folders, schema, staged.note)
         if not self._files.publish(self._commit_path(following.version), json.dumps(asdict(following))):
             raise ConcurrentCommit(f"another writer has made version {following.version} of {self.root}")
         return following
@@ -144,7 +151,7 @@ class SnapshotTable:
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], base: Snapshot, note: Note | None = None
     ) -> Snapshot:
-        """Drop the named partitions of ``base`` and add the rows. Other partitions keep their files."""
+        """Put the rows in place of the named partitions of ``base``. Other partitions keep their files."""
         others = [partition for partition in base.folders if partition not in partitions]
         return self.commit(self.stage(rows, note), base, keep=others)
 

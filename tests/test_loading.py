@@ -144,6 +144,12 @@ def test_merged_rows_never_reuse_an_id_from_an_untouched_month(spark, table):
     assert sorted(values(table.read(), "id")) == [2, 4, 5]
 
 
+def test_an_append_after_a_merge_keeps_the_provenance_of_merged_rows(spark, table):
+    merge_corrections(table, Corrections.from_feed(feed_of(spark, [{}])))
+    table.append(facts_of(spark, [{}]))
+    assert values(table.read().orderBy("feed_line_no"), "feed_line_no") == [None, None, None, 1]
+
+
 def test_a_summary_that_missed_a_load_is_rebuilt(spark, table, tmp_path):
     summary, corrections = MonthlySummary(spark, tmp_path / "summary"), Corrections.from_feed(feed_of(spark, [{}]))
     merge_and_summarize(table, summary, corrections)

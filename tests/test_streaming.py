@@ -74,6 +74,22 @@ def test_channel_reports_count_every_late_row_once(spark, tmp_path, halves, trac
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_running_stream_publishes_after_every_batch(spark, tmp_path):
+    inbox, report = tmp_path / "inbox", SnapshotTable(spark, tmp_path / "report")
+    inbox.mkdir()
+    facts = read_arrivals(spark, str(inbox), FACT_SCHEMA)
+    query = fact_streams.track_channels(facts, report, str(tmp_path / "checkpoint"), every="100 milliseconds")
+    try:
+        for deliveries in (1, 2):
+            facts_of(spark, [{}]).write.mode("append").parquet(str(inbox))
+            # The first wait may end with a look at the inbox that began before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(report.read(), "total_spend") == [200 * deliveries]
+    finally:
+        query.stop()
+
+
 def test_flags_follow_the_final_thresholds(spark, tmp_path, halves):
     inbox = tmp_path / "inbox"
     segments, figures = SnapshotTable(spark, tmp_path / "segments"), SnapshotTable(spark, tmp_path / "figures")
