@@ -3,9 +3,11 @@
 import re
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -34,6 +36,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any session that the caller brings."""
@@ -70,10 +75,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def planned_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings for the moment in which a DataFrame is built or a stream is started, which then keeps them."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder. Its partitions and row order then survive lost executors."""
+    """Compute ``rows`` once into the shared folder. Its partitions and row order then survive lost executors.
+
+    Nothing reads the shuffles behind it again, so Spark is told to free their disk space at once.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with planned_with(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        final = rows.select("*")
+    return final.checkpoint()
 
 
 def observed(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
