@@ -1,20 +1,15 @@
 """Joining many rows to a lookup table of unknown size, when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsieve.runtime import materialize_measured, shuffle_partitions
+from spendsieve.runtime import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.spendsieve.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# A key with more than this share of the rows is hot. Its slices are small, so that hashing deals them out evenly.
-HOT_KEY_SHARE = 0.005
-SLICES_PER_TASK = 32
-
 
 def join_groups(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in a grouping."""
@@ -23,27 +18,6 @@ def join_groups(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(aliases), F.expr(" AND ".join(tests)), how).drop(*aliases.values())
 
 
-def _hot_shares(rows: DataFrame, key_hash: str) -> dict[int, float]:
-    """The hashes of the hot keys with their share of the rows. A sketch names candidates, which are then counted."""
-    hashes = rows.selectExpr(f"{key_hash} AS key")
-    ((candidates,),) = hashes.freqItems(["key"], HOT_KEY_SHARE).collect()
-    listed = ", ".join(["NULL", *(f"{key}L" for key in candidates)])
-    counts = dict(hashes.groupBy(F.expr(f"if(key IN ({listed}), key, NULL)")).count().collect())
-    total = sum(counts.values())
-    return {key: count / total for key, count in counts.items() if key is not None and count > HOT_KEY_SHARE * total}
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that cuts each hot key into slices, in proportion to its size, and copies its lookup rows."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    hot = ", ".join(f"{key}L, {ceil(share * slices)}L" for key, share in _hot_shares(rows, key_hash).items())
-    salts = f"coalesce(map({hot})[{key_hash}], 1L)" if hot else "1L"
-    dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {salts}) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-    return join_groups(dealt, copied, [*keys, "_salt"], how).drop("_salt")
-
-
 class Lookup:
     """A table without nested columns, materialized and measured once, to be joined to other rows on ``keys``.
 
@@ -60,10 +34,12 @@ class Lookup:
         self.keys = keys
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or any left ``join_groups``: by broadcast if the table is small, else by a salted shuffle."""
-        if self.is_small:
-            return join_groups(rows, F.broadcast(self.table), self.keys, how)
-        return _salted_join(rows, self.table, self.keys, how)
+        """An inner or any left ``join_groups``, in one pass over ``rows``.
+
+        A small table is broadcast. A large one is shuffled, and adaptive execution then deals the rows of a hot key
+        to several tasks, whether or not they are identical.
+        """
+        return join_groups(rows, self.table.hint("broadcast" if self.is_small else "merge"), self.keys, how)
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

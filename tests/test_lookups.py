@@ -1,6 +1,7 @@
-"""Lookup joins give the same rows whether they broadcast or salt, and spread a hot key."""
+"""Lookup joins give the same rows whether they broadcast or shuffle, and spread a hot key."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendsieve.operators.lookups import BROADCAST_LIMIT_SETTING, Lookup, join_lookup
 from tests.support import assert_same_rows, settings, values
@@ -20,15 +21,36 @@ def table(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(rows, table, how, as_if_large):
+def test_a_shuffled_join_equals_a_plain_one(rows, table, how, as_if_large):
     plain = rows.join(table, rows.key.eqNullSafe(table.key), how).drop(table.key)
     assert_same_rows(join_lookup(rows, table, ["key"], how).collect(), plain.collect())
 
 
-def test_no_task_gets_a_whole_hot_key(rows, table, as_if_large):
-    joined = join_lookup(rows, table.where("label = 'a'"), ["key"], "left")
-    sizes = values(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
-    assert sum(sizes) == ROWS and max(sizes) < ROWS / 6
+def test_a_hot_key_of_identical_rows_is_split_across_tasks(spark, table, as_if_large):
+    rows = spark.range(50 * ROWS, numPartitions=16).selectExpr(f"if(id % 10 = 1, id % {ROWS}, 0) AS key")
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, small_tasks):
+        padded = rows.selectExpr("key", "repeat(sha1(string(key)), if(key = 0, 20, 0)) AS text")
+        joined = join_lookup(padded, table, ["key"])
+        tasks = joined.selectExpr("spark_partition_id() AS task", "key", "text").groupBy("task")
+        sizes = values(tasks.agg(F.expr("count_if(text > '0') AS hot")), "hot")
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_the_large_side_is_read_once(spark, rows, table, as_if_large):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    join_lookup(rows.mapInArrow(counted, rows.schema), table, ["key"]).collect()
+    assert reads.value == ROWS
 
 
 def test_size_is_judged_by_bytes_and_not_by_rows(spark):
