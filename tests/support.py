@@ -8,11 +8,13 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,6 +92,30 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Plans(list):
+    """The physical plans of some DataFrames."""
+
+    def add(self, rows: DataFrame) -> None:
+        self.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    @property
+    def text(self) -> str:
+        return "".join(self)
+
+
+@contextmanager
+def recorded_plans() -> Iterator[Plans]:
+    """Collect the plan of everything that is materialized meanwhile, which the plan of a result no longer shows."""
+    plans, checkpoint = Plans(), ClassicDataFrame.checkpoint
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.add(rows)
+        return checkpoint(rows)
+
+    with patch.object(ClassicDataFrame, "checkpoint", recording):
+        yield plans
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:
