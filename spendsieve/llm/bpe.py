@@ -7,7 +7,7 @@ tokens before it reads any of them as text.
 
 import base64
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +23,9 @@ from spendsieve.llm.tasks import column_function
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 ENCODING_FIELDS = ("token_ids", "token_starts", "token_ends")
 # The library needs about a kilobyte for each piece that it encodes in one call.
-PIECES_PER_CALL = 8192
+PIECES_PER_CALL = 1024
+# A task keeps about this many tokens of the distinct pieces that it has met.
+REMEMBERED_TOKENS = 1 << 21
 
 # The bytes that stand for themselves in a byte-level vocabulary: the printable Latin-1 characters.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -49,74 +51,102 @@ def _tokenizer_from_ranks(ranks: Mapping[bytes, int]) -> Tokenizer:
 
 
 def _independent_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts before each space that has no white space after it. The split pattern always cuts there too."""
+    """Cut the texts at places where the split pattern is sure to cut, whatever surrounds them.
+
+    Those are the end of a run of ASCII letters, and the last space or line feed before something that is no white
+    space. Such a space begins the next piece, while such a line feed stands alone.
+    """
     data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~np.isin(data[spaces + 1], WHITE_SPACE_LEADS)]] = True
-    is_cut[offsets - 1] = False
     is_cut[offsets] = True
+    blanks = np.flatnonzero(((data == ord(" ")) | (data == ord("\n"))) & ~is_cut[1:])
+    last_blanks = blanks[~np.isin(data[blanks + 1], WHITE_SPACE_LEADS)]
+    is_cut[last_blanks] = is_cut[last_blanks[data[last_blanks] == ord("\n")] + 1] = True
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
 
-class ByteBpe:
-    """A byte-level BPE vocabulary that encodes and decodes Arrow arrays. It travels to executors with the tasks."""
+class Spellings:
+    """The bytes of each token, found by reversing the byte table."""
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self.tokenizer = _tokenizer_from_ranks(ranks)
+    def __init__(self, vocabulary: Mapping[str, int]):
         to_bytes = {ord(character): byte for byte, character in byte_characters().items()}
         # One more id than the vocabulary has, which stands in for all unknown ones.
-        self._unknown = max(ranks.values()) + 1
-        spelled = ["�".encode()] * (self._unknown + 1)
-        for token, number in self.tokenizer.get_vocab().items():
+        self._unknown = max(vocabulary.values()) + 1
+        spelled = ["\N{REPLACEMENT CHARACTER}".encode()] * (self._unknown + 1)
+        for token, number in vocabulary.items():
             spelled[number] = token.translate(to_bytes).encode("latin-1")
         self._bytes, self._offsets = flat_bytes(pa.array(spelled))
+        self.sizes = np.diff(self._offsets)
         is_lead = (self._bytes & 0xC0) != 0x80
         self._characters_begun = np.diff(offsets_of(is_lead)[self._offsets]).astype(np.int32)
         self._characters_touched = self._characters_begun + ~is_lead[self._offsets[:-1]]
 
-    @classmethod
-    def from_lines(cls, lines: Iterable[str]) -> "ByteBpe":
-        """From the lines of a rank file: a token in Base64, a space and its rank."""
-        return cls({base64.b64decode(token): int(rank) for token, rank in map(str.split, filter(None, lines))})
-
-    @classmethod
-    def load(cls, path: str | None = None) -> "ByteBpe":
-        """From a rank file on the application's machine, by default the 50k one in the folder ``TOKENIZER_DIR``."""
-        located = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        return cls.from_lines(located.read_text().splitlines())
-
-    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings, ids = pieces.cast(pa.string()), [np.zeros(0, np.int32)]
-        for start in range(0, len(strings), PIECES_PER_CALL):
-            some = strings[start : start + PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-        flat = np.concatenate(ids)
-        return flat, np.searchsorted(offsets_of(np.diff(self._offsets)[flat]), flat_bytes(pieces)[1])
-
-    def encode(self, texts: pa.Array) -> pa.StructArray:
-        """The ``ENCODING_FIELDS`` of each text. A piece that recurs in the batch is encoded only once."""
-        pieces, piece_offsets = _independent_pieces(texts)
-        distinct = pieces.dictionary_encode()
-        ids, offsets = take_sequences(*self._encode_pieces(distinct.dictionary), distinct.indices.to_numpy())
-        offsets = offsets[piece_offsets]
-
+    def character_spans(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of its text at which each token starts and ends."""
         characters = offsets_of(self._characters_begun[ids])
         ends = (characters[1:] - np.repeat(characters[offsets[:-1]], np.diff(offsets))).astype(np.int32)
-        starts = ends - self._characters_touched[ids]
-        return pa.StructArray.from_arrays([list_array(flat, offsets) for flat in (ids, starts, ends)], ENCODING_FIELDS)
+        return ends - self._characters_touched[ids], ends
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells."""
         flat, offsets = flat_lists(token_ids)
         ids = flat.fill_null(-1).to_numpy()
         known = np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown)
-        data, byte_offsets = take_sequences(self._bytes, self._offsets, known)
+        data, byte_offsets = flat_bytes(binary_array(self._bytes, self._offsets).take(known))
         return binary_array(data, byte_offsets[offsets])
 
 
+class Encoder:
+    """Turns Arrow arrays of texts into their ``ENCODING_FIELDS``. A piece seen lately is not merged again."""
+
+    def __init__(self, tokenizer: Callable[[], Tokenizer], spellings: Spellings):
+        self._tokenizer, self._spellings = tokenizer, spellings
+        self._forget()
+
+    def _forget(self) -> None:
+        self._seen_pieces, self._seen_ids = pa.array([], pa.binary()), np.zeros(0, np.int32)
+
+    def _merge(self, pieces: pa.Array) -> Iterator[np.ndarray]:
+        for start in range(0, len(pieces), PIECES_PER_CALL):
+            some = pieces[start : start + PIECES_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            yield np.array(self._tokenizer().encode(some, is_pretokenized=True, add_special_tokens=False).ids, np.int32)
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        if len(self._seen_ids) > REMEMBERED_TOKENS:
+            self._forget()
+        (pieces, piece_offsets), seen = _independent_pieces(texts), len(self._seen_pieces)
+        distinct = pa.concat_arrays([self._seen_pieces, pieces]).dictionary_encode()
+        self._seen_ids = np.concatenate([self._seen_ids, *self._merge(distinct.dictionary[seen:])])
+        self._seen_pieces = distinct.dictionary
+
+        bounds = np.searchsorted(offsets_of(self._spellings.sizes[self._seen_ids]), flat_bytes(self._seen_pieces)[1])
+        ids, offsets = take_sequences(self._seen_ids, bounds, distinct.indices.to_numpy()[seen:])
+        offsets = offsets[piece_offsets]
+        columns = (ids, *self._spellings.character_spans(ids, offsets))
+        return pa.StructArray.from_arrays([list_array(flat, offsets) for flat in columns], ENCODING_FIELDS)
+
+
+class ByteBpe:
+    """A byte-level BPE vocabulary, from the rank of each token."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self.tokenizer = _tokenizer_from_ranks(ranks)
+        self.spellings = Spellings(self.tokenizer.get_vocab())
+
+    @classmethod
+    def load(cls, path: str | None = None) -> "ByteBpe":
+        """From a file with a token in Base64 and its rank on each line; by default the 50k one in ``TOKENIZER_DIR``.
+
+        Only the application reads the file. Executors get the vocabulary from it.
+        """
+        located = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        fields = located.read_text().split()
+        return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))))
+
+
 def encode_documents(docs: DataFrame, codec: ByteBpe) -> DataFrame:
     """The documents with ``token_ids``, and with ``token_starts`` and ``token_ends`` as character offsets in the text.
 
@@ -126,7 +156,9 @@ def encode_documents(docs: DataFrame, codec: ByteBpe) -> DataFrame:
     table gives no rows.
     """
     returns = ", ".join(f"{field} array<int>" for field in ENCODING_FIELDS)
-    encode, encoding = column_function(docs.sparkSession, codec.encode, returns), spare_name(docs, "encoding")
+    # As a broadcast, the tokenizer is rebuilt once per worker and not once per task.
+    shared, encoding = docs.sparkSession.sparkContext.broadcast(codec.tokenizer), spare_name(docs, "encoding")
+    encode = column_function(docs.sparkSession, Encoder(lambda: shared.value, codec.spellings), returns)
     encoded = docs.withColumn(encoding, encode(valid_text()))
     return encoded.withColumns({field: F.col(encoding)[field] for field in ENCODING_FIELDS}).drop(encoding)
 
@@ -137,6 +169,6 @@ def decode_documents(encoded: DataFrame, codec: ByteBpe) -> DataFrame:
     A character split over several tokens comes out whole. Where a list starts or ends inside a character, the bytes
     keep the fragment and the text shows U+FFFD. An unknown or null id spells U+FFFD, and a null list nothing.
     """
-    decode = column_function(encoded.sparkSession, codec.decode, "binary")
+    decode = column_function(encoded.sparkSession, codec.spellings.decode, "binary")
     decoded = encoded.withColumn("decoded_bytes", decode("token_ids"))
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
