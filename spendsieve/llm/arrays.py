@@ -39,6 +39,13 @@ def take_sequences(flat: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) ->
     return flat[ranges(starts, lengths)], offsets_of(lengths)
 
 
+def sequence_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each sequence of numbers, as a double."""
+    sums, is_filled = np.zeros(len(offsets) - 1), offsets[:-1] < offsets[1:]
+    sums[is_filled] = np.add.reduceat(values, offsets[:-1][is_filled], dtype=np.float64)
+    return sums
+
+
 def wrapping_sums(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence of hashes, modulo 2**64."""
     running = np.zeros(len(hashes) + 1, np.uint64)

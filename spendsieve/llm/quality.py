@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendsieve.llm.arrays import GOLDEN, owners_of
+from spendsieve.llm.arrays import GOLDEN, offsets_of, ranges, sequence_sums
 from spendsieve.llm.tasks import column_function
 from spendsieve.llm.training import Sample, labelled_sample, with_prediction
 from spendsieve.llm.words import character_ngrams, split_words, to_buckets, word_hashes
@@ -25,12 +25,13 @@ END_OF_TEXT = 0
 # All pairs of two equal words share one vector, because stuttering looks the same whatever the word is.
 REPEATED_WORD = 1
 
-EPOCHS = 5
+EPOCHS = 4
 # A small sample is gone through more often, so that it is learned as well as a large one.
 MIN_STEPS = 4000
 OUTPUT_RATE = 0.05
 # A feature is one of thousands in a mean, so its vector gets that much less gradient than the output layer.
 EMBEDDING_RATE = 30.0
+LARGEST_LOGIT_STEP = 4.0
 
 
 class _Features:
@@ -38,23 +39,22 @@ class _Features:
 
     def __init__(self, texts: pa.Array):
         self.words = split_words(texts)
-        self.text_of_word = owners_of(np.diff(self.words.offsets))
         hashes = word_hashes(self.words.vocabulary)
         parts = [(hashes, np.arange(len(hashes))), *character_ngrams(self.words.vocabulary, NGRAM_SIZES)]
         self.subwords = to_buckets(np.concatenate([part for part, _ in parts]), BUCKET_BITS)
         self.word_of_subword = np.concatenate([word for _, word in parts])
 
-        adjacent = self.text_of_word[:-1] == self.text_of_word[1:]
-        first, second = self.words.ids[:-1][adjacent], self.words.ids[1:][adjacent]
+        pair_counts = np.maximum(np.diff(self.words.offsets) - 1, 0)
+        places = ranges(self.words.offsets[:-1], pair_counts)
+        first, second = self.words.ids.take(places), self.words.ids.take(places + 1)
         pairs = to_buckets(hashes[first] * GOLDEN + hashes[second], BUCKET_BITS)
-        self.pairs, self.text_of_pair = np.where(first == second, REPEATED_WORD, pairs), self.text_of_word[1:][adjacent]
+        self.pairs, self.pair_offsets = np.where(first == second, REPEATED_WORD, pairs), offsets_of(pair_counts)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of one value per bucket over all its features."""
-        texts = len(self.words.offsets) - 1
-        by_word = np.bincount(self.word_of_subword, values[self.subwords], len(self.words.vocabulary))
-        of_words = np.bincount(self.text_of_word, by_word[self.words.ids], texts)
-        return of_words + np.bincount(self.text_of_pair, values[self.pairs], texts) + values[END_OF_TEXT]
+        by_word = np.bincount(self.word_of_subword, values.take(self.subwords), len(self.words.vocabulary))
+        of_words = sequence_sums(by_word.take(self.words.ids), self.words.offsets)
+        return of_words + sequence_sums(values.take(self.pairs), self.pair_offsets) + values[END_OF_TEXT]
 
     def bag(self) -> tuple[np.ndarray, np.ndarray]:
         """For a batch of one text: its distinct buckets, and the share of its features that each has."""
@@ -91,7 +91,10 @@ class QualityModel:
             error = _softmax(mean @ output + bias)
             error[sample.labels[row]] -= 1
             error *= 1 - step / len(turns)
-            embeddings[buckets] = vectors - np.outer(shares, EMBEDDING_RATE * (output @ error))
+            # Undamped, a text of very few features would move its own logits without bound.
+            rate = 1 / (1 / EMBEDDING_RATE + (shares @ shares) * np.vdot(output, output) / LARGEST_LOGIT_STEP)
+            vectors -= shares[:, None] @ (rate * output @ error)[None]
+            embeddings[buckets] = vectors
             output -= OUTPUT_RATE * np.outer(mean, error)
             bias -= OUTPUT_RATE * error
         return cls(embeddings, output, bias)
@@ -118,8 +121,8 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
-    max_rows: int = 3000,
-    max_bytes: int = 16 << 20,
+    max_rows: int = 2000,
+    max_bytes: int = 12 << 20,
     seed: int = 0,
 ) -> QualityModel:
     """Fit on a sample of at most ``max_rows`` labelled texts and ``max_bytes``; see ``labelled_sample``.

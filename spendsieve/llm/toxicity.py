@@ -177,6 +177,8 @@ class ToxicityModel:
             decay = 1 - step / (PASSES * STEPS_PER_PASS)
             rates = {name: decay * (EMBEDDING_RATE if name in EMBEDDINGS else NETWORK_RATE) for name in weights}
             descend(windows.gradients(weights, chosen[texts], sample.labels[texts]), rates)
+        # The batches were balanced, so the odds are brought back to how rare toxic texts really are.
+        weights["output_bias"] += np.log(sample.base_rate / (1 - sample.base_rate))
         return cls(features, weights)
 
     def score(self, texts: pa.Array) -> pa.Array:

@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.llm.corpus import valid_text
-from spendsieve.runtime import materialize
+from spendsieve.runtime import materialize, materialize_measured
 
 # No single text may take more than this share of a sample's bytes.
 LARGEST_SHARE = 1 / 8
 
 
 class Sample(NamedTuple):
+    """Texts with their labels, and the share of label 1 among all labels, which a balanced sample hides."""
+
     texts: pa.Array
     labels: np.ndarray
+    base_rate: float = 0.5
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -32,7 +35,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     valid = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     present = valid.join(docs.select("doc_id"), "doc_id", "left_semi")
-    agreed = present.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    agreed, measured = materialize_measured(
+        present.groupBy("doc_id").agg(F.avg("label").alias("label")),
+        F.expr("(count_if(label = 1) + 1) / (count(*) + 2) AS base_rate"),
+    )
     by_lot = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     negatives, positives = (agreed.where(f"label = {value}").orderBy(*by_lot).limit(max_rows // 2) for value in (0, 1))
 
@@ -46,7 +52,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     if not fitting:
         return Sample(pa.array([], pa.string()), np.zeros(0, np.int32))
     sample = examples.where(F.col("lot") <= fitting[-1]).toArrow().sort_by("lot")
-    return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy(), measured["base_rate"])
 
 
 def with_prediction(docs: DataFrame, score: Column) -> DataFrame:
