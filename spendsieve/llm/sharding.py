@@ -23,16 +23,19 @@ def _by_number(values: Sequence[int], number: Column) -> Column:
 
 def _with_local_sums(ordered: DataFrame, row: str, end: str) -> DataFrame:
     """Add each row's number, and the sum of ``size`` through it, within its partition."""
+    size_column = ordered.columns.index("size")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = total = 0
         for batch in batches:
-            sizes = batch["size"].to_numpy()
+            sizes = batch.column(size_column).to_numpy()
             numbered = batch.append_column(row, pa.array(rows + np.arange(len(sizes))))
             yield numbered.append_column(end, pa.array(total + np.cumsum(sizes)))
             rows, total = rows + len(sizes), total + sizes.sum()
 
-    return map_partitions(ordered, add, ordered.schema[:].add(row, "long").add(end, "long"))
+    # Columns are matched by position, and Spark would stumble over a dot in a name here.
+    plain = ordered.toDF(*(f"c{number}" for number in range(len(ordered.columns))))
+    return map_partitions(plain, add, ordered.schema[:].add(row, "long").add(end, "long"))
 
 
 def assign_shards(docs: DataFrame, shards: int, order: Sequence[Column | str] = ("doc_id",)) -> DataFrame:
