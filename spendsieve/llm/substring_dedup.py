@@ -13,8 +13,8 @@ which depends on nothing but the window. A segment is a stretch of text whose wi
 4. The repeats go back to every place where their segment occurs, and are cut out.
 """
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -147,6 +147,35 @@ def _repeats_in_bucket(segments: pa.Table, window: int) -> pa.Table:
     return pa.table({name: segments[name].take(owner) for name in SEGMENT} | places)
 
 
+def _repeats_among_variants(
+    texts: DataFrame, variants: DataFrame, window: int, longer_anchors: Sequence[int], bucket_bytes: int
+) -> Iterator[DataFrame]:
+    """Tables of the repeated ranges, from ``first`` to ``last``, of distinct segments. Each has a ``place`` to read."""
+    yield variants.where("copies > 1").selectExpr(*SEGMENT, "0 AS first", "size AS last")
+
+    loads = variants.groupBy("anchor").agg(F.expr("sum(size) AS bytes"), F.expr("min(copies) AS copies"))
+    is_crowded = (F.col("bytes") > bucket_bytes // 2) & F.lit(bool(longer_anchors))
+    in_question, measured = materialize_measured(
+        loads.where("copies = 1").select("anchor", "bytes", is_crowded.alias("is_crowded")),
+        F.expr("sum(if(is_crowded, 0, bytes)) AS bytes"),
+        F.expr("count_if(is_crowded) AS crowded"),
+    )
+    if not measured["bytes"] and not measured["crowded"]:
+        return
+    wanted = variants.join(in_question, "anchor").groupBy("place.key")
+    wanted = wanted.agg(F.collect_list(F.struct("place.start", "size", *SEGMENT, "is_crowded")).alias("wanted"))
+    with_bytes = "anchor long, digest long, is_crowded boolean, data binary"
+    segments = materialize(map_batches(texts.join(wanted, "key"), _read_segments, with_bytes))
+
+    if buckets := ceil(measured["bytes"] / bucket_bytes):
+        dealt = segments.where("NOT is_crowded").withColumn("bucket", F.expr(f"pmod(xxhash64(anchor), {buckets})"))
+        sort = partial(_repeats_in_bucket, window=window)
+        yield map_buckets(dealt, buckets, sort, "anchor long, digest long, first int, last int")
+    if measured["crowded"]:
+        crowded = segments.where("is_crowded").selectExpr("(anchor, digest) AS key", "1L AS copies", "data")
+        yield _repeated_ranges(crowded, window, longer_anchors, bucket_bytes).select("key.*", "start", "stop")
+
+
 def _repeated_ranges(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_bytes: int) -> DataFrame:
     """``key``, ``start`` and ``stop`` of byte ranges, which may overlap, that cover exactly the repeated windows.
 
@@ -163,27 +192,7 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor_sizes: Sequence[int],
     variants = materialize(
         suspects.groupBy(*SEGMENT, "size").agg(F.expr("sum(copies) AS copies"), F.expr("min((key, start)) AS place"))
     )
-    loads = variants.groupBy("anchor").agg(F.expr("sum(size) AS bytes"), F.expr("min(copies) AS copies"))
-    is_crowded = (F.col("bytes") > bucket_bytes // 2) & F.lit(bool(longer))
-    in_question, measured = materialize_measured(
-        loads.where("copies = 1").select("anchor", "bytes", is_crowded.alias("is_crowded")),
-        F.expr("coalesce(sum(if(is_crowded, 0, bytes)), 0) AS bytes"),
-        F.expr("count_if(is_crowded) AS crowded"),
-    )
-    wanted = variants.join(in_question, "anchor").groupBy("place.key")
-    wanted = wanted.agg(F.collect_list(F.struct("place.start", "size", *SEGMENT, "is_crowded")).alias("wanted"))
-    with_bytes = "anchor long, digest long, is_crowded boolean, data binary"
-    segments = materialize(map_batches(texts.join(wanted, "key"), _read_segments, with_bytes))
-
-    buckets = max(ceil(measured["bytes"] / bucket_bytes), 1)
-    dealt = segments.where("NOT is_crowded").withColumn("bucket", F.expr(f"pmod(xxhash64(anchor), {buckets})"))
-    sort = partial(_repeats_in_bucket, window=window)
-    repeats = map_buckets(dealt, buckets, sort, "anchor long, digest long, first int, last int")
-    repeats = repeats.union(variants.where("copies > 1").select(*SEGMENT, F.lit(0), "size"))
-    if measured["crowded"]:
-        crowded = segments.where("is_crowded").selectExpr("(anchor, digest) AS key", "1L AS copies", "data")
-        among_crowded = _repeated_ranges(crowded, window, longer, bucket_bytes)
-        repeats = repeats.union(among_crowded.select("key.*", "start", "stop"))
+    repeats = reduce(DataFrame.union, _repeats_among_variants(texts, variants, window, longer, bucket_bytes))
     located = suspects.join(materialize(repeats), SEGMENT)
     return located.selectExpr("key", "start + first AS start", "start + last AS stop")
 
