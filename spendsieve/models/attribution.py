@@ -6,6 +6,9 @@ of the revenue is fitted by expectation-maximization, which keeps shares non-neg
 that channels report are the prior, so a market departs from them only as far as its history warrants. Decay and power
 are chosen per market from a small grid, by likelihood.
 
+All markets together then give each channel its usual shape, and its lift: what it causes over what it reports. Every
+market's result is its own fit as far as its ``evidence_weight`` goes, and the channel's usual behaviour for the rest.
+
 This is an observational estimate: spend that merely follows demand will be credited with it.
 """
 
@@ -13,15 +16,16 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum
+from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.totals import weekly_totals
 from spendsieve.runtime import materialize_measured, shipped, shuffle_partitions
 from spendsieve.schema import MARKET, MONEY
 
-# The pairs of weekly carry-over and saturating power to choose from. A market too thin to tell gets the first.
+# The pairs of weekly carry-over and saturating power to choose from.
 SHAPES = tuple(product((0.0, 0.3, 0.6), (0.75, 0.5, 1.0)))
 
 # The weight of the reported shares, which amounts to trusting them to within about ten percentage points.
@@ -30,13 +34,17 @@ PRIOR_STRENGTH = 25.0
 # What a market must estimate besides one share per channel: its baseline, carry-over and saturation.
 SHARED_UNKNOWNS = 3
 
+# Even a perfect fit is taken to leave this much noise, so that without spare weeks it has no weight.
+LEAST_NOISE = 1e-6
+
 STEPS = 80
 SEASON_WEEKS = 5
 MARKETS_PER_BATCH = 512
 
 _FITTED_SCHEMA = (
     f"industry string, country string, platform string, total_spend {MONEY}, reported_revenue {MONEY}, "
-    "attributed_revenue double, market_baseline double, market_weeks int, carry_over double, saturation double"
+    "market_revenue double, market_weeks int, evidence_weight double, reported_share double, own_share double, "
+    "own_baseline double, own_carry_over double, own_saturation double"
 )
 
 
@@ -62,19 +70,20 @@ def _normalized(amounts: np.ndarray) -> np.ndarray:
 
 def _fit_shares(
     timing: np.ndarray, revenue: np.ndarray, prior: np.ndarray, spare_weeks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each source's share of its market's revenue, and the log-likelihood. Axes are market, source and week.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each source's share of its market's revenue, the weight of the history in it, and the log-likelihood.
 
-    The history outweighs the prior the more weeks it has beyond the unknowns, and the less noise the fit leaves.
+    Axes are market, source and week. The history outweighs the prior the more weeks it has beyond the unknowns, and the
+    less noise the fit leaves.
     """
     shares = 0.8 * prior + 0.2 * _normalized(timing.sum(axis=-1))
     for _ in range(STEPS):
         expected = np.maximum((shares[:, None, :] @ timing)[:, 0], 1e-100)
         surprise = revenue / expected
-        noise = np.maximum((revenue * surprise).sum(axis=-1) - 1, 0)
+        noise = np.maximum((revenue * surprise).sum(axis=-1) - 1, LEAST_NOISE)
         trust = (spare_weeks / (spare_weeks + PRIOR_STRENGTH * noise))[:, None]
         shares = trust * shares * (timing @ surprise[..., None])[..., 0] + (1 - trust) * prior
-    return shares, (revenue * np.log(expected)).sum(axis=-1)
+    return shares, trust[:, 0], (revenue * np.log(expected)).sum(axis=-1)
 
 
 def _timing(spend: np.ndarray, weeks: np.ndarray, demand: np.ndarray, decay: float, power: float) -> np.ndarray:
@@ -94,28 +103,54 @@ def _fit_markets(weeks: np.ndarray, season: np.ndarray, channels: pd.DataFrame)
     spend, revenue, has_rows = np.zeros((3, market.max() + 1, source.max() + 1, len(weeks)))
     spend[at], revenue[at], has_rows[at] = points["spend"], points["revenue"], 1
 
-    # What unpaid channels report belongs to the baseline. A market with too few weeks keeps the reported shares.
+    # What unpaid channels report belongs to the baseline.
     active, reported, paid = has_rows.any(axis=1), revenue.sum(axis=2), spend.any(axis=2)
-    shares = _normalized(np.column_stack([(reported * ~paid).sum(axis=1), (reported * paid)[:, 1:]]))
-    shape = np.zeros(len(shares), dtype=int)
-    spare_weeks = active.sum(axis=1) - paid.sum(axis=1) - SHARED_UNKNOWNS
-    rich = spare_weeks > 0
+    prior = _normalized(np.column_stack([(reported * ~paid).sum(axis=1), (reported * paid)[:, 1:]]))
+    spare_weeks = np.maximum(active.sum(axis=1) - paid.sum(axis=1) - SHARED_UNKNOWNS, 0) * reported.any(axis=1)
 
     running = np.maximum.accumulate(active, axis=1) & np.maximum.accumulate(active[:, ::-1], axis=1)[:, ::-1]
-    exposure = (spend[rich], weeks, season * running[rich])
-    evidence = (_normalized(revenue[rich].sum(axis=1)), shares[rich], spare_weeks[rich])
-    candidates, likelihoods = zip(*(_fit_shares(_timing(*exposure, *option), *evidence) for option in SHAPES))
-    shape[rich] = np.round(likelihoods, 9).argmax(axis=0)
-    shares[rich] = np.array(candidates)[shape[rich], np.arange(rich.sum())]
-
-    market_revenue = reported.sum(axis=1)[market]
-    carry_over, saturation = np.array(SHAPES)[shape[market]].T
+    exposure, evidence = (spend, weeks, season * running), (_normalized(revenue.sum(axis=1)), prior, spare_weeks)
+    fits = (_fit_shares(_timing(*exposure, *option), *evidence) for option in SHAPES)
+    shares, weights, likelihoods = map(np.array, zip(*fits))
+    shape = np.round(likelihoods, 9).argmax(axis=0)[market]
+    carry_over, saturation = np.array(SHAPES)[shape].T
     return channels[[*MARKET, "platform", "total_spend", "reported_revenue"]].assign(
-        attributed_revenue=shares[market, source] * market_revenue,
-        market_baseline=shares[market, 0] * market_revenue,
+        market_revenue=reported.sum(axis=1)[market],
         market_weeks=active.sum(axis=1)[market],
-        carry_over=carry_over,
-        saturation=saturation,
+        evidence_weight=weights[shape, market],
+        reported_share=prior[market, source],
+        own_share=shares[shape, market, source],
+        own_baseline=shares[shape, market, 0],
+        own_carry_over=carry_over,
+        own_saturation=saturation,
+    )
+
+
+def _pooled(markets: DataFrame) -> DataFrame:
+    """Blend each market's own fit with what all markets show of its channels, by one formula however thin it is."""
+    shapes, evidence = ("carry_over", "saturation"), "if(total_spend > 0, evidence_weight, 0)"
+    usual = [F.expr(f"try_divide(sum({evidence} * own_{name}), sum({evidence})) AS usual_{name}") for name in shapes]
+    fitted, overall = materialize_measured(markets, *usual)
+    # A share is the history's part plus the reported part. One more market, as reported, steadies a rare channel.
+    history = "own_share - (1 - evidence_weight) * reported_share"
+    lift = F.expr(f"(sum({history}) + 1) / (sum(evidence_weight * reported_share) + 1) AS lift")
+    joined = join_lookup(fitted, fitted.groupBy("platform").agg(lift, *usual), ["platform"])
+
+    def blended(name: str) -> Column:
+        fallback = F.coalesce(f"usual_{name}", F.lit(overall[f"usual_{name}"]))
+        return fallback + F.col("evidence_weight") * (F.col(f"own_{name}") - fallback)
+
+    return (
+        joined.withColumns({name: blended(name) for name in shapes})
+        .withColumn("claim", F.expr(f"greatest({history} + (1 - evidence_weight) * reported_share * lift, 0)"))
+        .withColumn("claimed", F.expr(f"sum(claim) OVER (PARTITION BY {', '.join(MARKET)})"))
+        .withColumn("baseline", F.expr("greatest(own_baseline, 1 - claimed)"))
+        .selectExpr(
+            *(*MARKET, "platform", "total_spend", "reported_revenue"),
+            "market_revenue * claim / (claimed + baseline) AS attributed_revenue",
+            "market_revenue * baseline / (claimed + baseline) AS market_baseline",
+            *("market_weeks", "evidence_weight", *shapes),
+        )
     )
 
 
@@ -124,6 +159,7 @@ def media_mix(facts: DataFrame) -> DataFrame:
 
     A market's attributed revenues and its ``market_baseline`` add up to its revenue. Spark reduces the facts to one
     weekly series per market and channel and deals markets into batches of bounded size, with equally many channels.
+    Carry-over and saturation are null only if no market at all has the history to estimate them.
     """
     weekly = weekly_totals(facts, [*MARKET, "platform"]).selectExpr(
         "*",
@@ -156,7 +192,7 @@ def media_mix(facts: DataFrame) -> DataFrame:
     tasks = min(batch_count, shuffle_partitions(facts.sparkSession))
     grouped = batches.repartition(tasks, "width", "batch").groupBy("width", "batch")
     fitted = grouped.applyInPandas(lambda channels: fit(weeks, season, channels), _FITTED_SCHEMA)
-    return fitted.selectExpr(
+    return _pooled(fitted).selectExpr(
         "*",
         "try_divide(attributed_revenue, total_spend) AS attributed_roas",
         "try_divide(attributed_revenue, total_spend) * saturation AS marginal_roas",

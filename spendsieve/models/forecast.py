@@ -7,16 +7,23 @@ from spendsieve.operators.totals import daily_totals
 from spendsieve.runtime import materialize_measured
 
 HORIZON_DAYS = 28
-PROFILE_DAYS = 364
-LEVEL_DAYS = 56
+PROFILE_HALF_LIFE_DAYS = 182
+LEVEL_HALF_LIFE_DAYS = 21
 
 
-def revenue_forecast(facts: DataFrame, horizon: int = HORIZON_DAYS, held_out: int = HORIZON_DAYS) -> DataFrame:
+def revenue_forecast(
+    facts: DataFrame,
+    horizon: int = HORIZON_DAYS,
+    held_out: int = HORIZON_DAYS,
+    profile_half_life: float = PROFILE_HALF_LIFE_DAYS,
+    level_half_life: float = LEVEL_HALF_LIFE_DAYS,
+) -> DataFrame:
     """Forecast ``horizon`` days from all but the last ``held_out`` days; with none held out it looks into the future.
 
-    The profile is each weekday's share of the past year. The level is the median of the last eight weeks once that
-    profile is divided out, so promotions and outages do not move it. Idle days count as no revenue. Beside the forecast
-    stand the actual revenue, null for days still to come, and a baseline that repeats the last week.
+    Every training day counts, by a weight that halves with each half-life of its age. The profile is each weekday's
+    weighted share. The level is the weighted median once that profile is divided out, so promotions and outages do not
+    move it. Idle days count as no revenue. Beside the forecast stand the actual revenue, null for days still to come,
+    and a baseline that repeats the last week.
     """
     daily, seen = materialize_measured(
         daily_totals(facts).selectExpr("platform", "unix_date(event_date) AS day", "daily_revenue"),
@@ -26,22 +33,32 @@ def revenue_forecast(facts: DataFrame, horizon: int = HORIZON_DAYS, held_out: in
     calendar = (
         daily.where(f"day < {start}")
         .groupBy("platform")
-        .agg(F.expr(f"greatest(min(day), {start - PROFILE_DAYS}) AS first_day"))
+        .agg(F.expr("min(day) AS first_day"))
         .selectExpr("platform", f"explode(sequence(first_day, {start + horizon - 1})) AS day")
     )
     channel, weekday = "OVER (PARTITION BY platform)", "OVER (PARTITION BY platform, pmod(day, 7))"
+    ascending = "OVER (PARTITION BY platform ORDER BY adjusted)"
+
+    def weight(value: str, half_life: float) -> str:
+        return f"if({value} IS NULL, NULL, pow(0.5, ({start} - day) / {half_life}))"
+
+    def mean(days: str) -> str:
+        return f"try_divide(sum(known * weight) {days}, sum(weight) {days})"
+
     return (
         calendar.join(daily, ["platform", "day"], "left")
         .selectExpr("platform", "day", "coalesce(daily_revenue, 0) AS actual_revenue")
         .selectExpr("*", f"if(day < {start}, actual_revenue, NULL) AS known")
-        .selectExpr("*", f"double(avg(known) {channel}) AS mean")
+        .selectExpr("*", f"{weight('known', profile_half_life)} AS weight")
         .selectExpr(
             "*",
-            f"coalesce(try_divide(avg(known) {weekday}, mean), 1) AS profile",
+            f"coalesce(try_divide({mean(weekday)}, {mean(channel)}), 1) AS profile",
             f"coalesce(max(if(day >= {start - 7}, known, NULL)) {weekday}, 0) AS baseline_revenue",
         )
-        .selectExpr("*", f"if(day >= {start - LEVEL_DAYS}, try_divide(known, profile), NULL) AS adjusted")
-        .selectExpr("*", f"median(adjusted) {channel} AS level")
+        .selectExpr("*", "try_divide(known, profile) AS adjusted")
+        .withColumn("weight", F.expr(weight("adjusted", level_half_life)))
+        .selectExpr("*", f"2 * sum(weight) {ascending} >= sum(weight) {channel} AS is_upper_half")
+        .selectExpr("*", f"min(if(is_upper_half, adjusted, NULL)) {channel} AS level")
         .where(f"day >= {start}")
         .selectExpr(
             "platform",

@@ -1,150 +1,132 @@
 """Separating the effects of channel, campaign type, industry and country on return.
 
-A segment's fitted revenue is its spend times one factor per dimension. Iterative proportional fitting rescales the
-factors until every dimension value's fitted revenue matches its real revenue.
+A segment's fitted revenue is its spend times one factor per dimension. Iterative scaling adjusts the factors until
+every dimension value's fitted revenue matches its real revenue.
 
-Only industries grow with the data. The other three dimensions normally form a small grid, and then a sweep is one scan
-with no shuffle of the segments: tasks settle each industry exactly, and the application settles the grid. If the grid
-turns out too large, all four dimensions are fitted by joins.
+Only industries grow with the data, so the application holds one factor per channel, campaign type and country, and
+nothing else. A sweep is one scan: under those factors, tasks settle each industry exactly and sum the fitted revenue
+per value of the other three dimensions.
 """
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum
 from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.totals import returns
-from spendsieve.runtime import local_rows, materialize, materialize_measured
+from spendsieve.runtime import local_rows, materialize, materialize_measured, shipped
 from spendsieve.schema import SEGMENT
 
 TOLERANCE = 0.004
-GRID_LIMIT = 100_000
 MOST_SWEEPS = 2000
 
-_GRID = ("platform", "campaign_type", "country")
-_GRID_PASSES = 10
-_ACCELERATED_SWEEPS = 60
-_REMEMBERED_SWEEPS = 6
+_SHORT_LISTS = ("campaign_type", "country", "platform")
+_REMEMBERED_SWEEPS = 12
 _FITTED = " * ".join(["total_spend", *(f"{dimension}_factor" for dimension in SEGMENT)])
 
 
-def _fixed_point(
-    sweep: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float
-) -> np.ndarray:
-    """Repeat ``sweep``, which gives a point's error and successor, until the error is within the tolerance.
+def _solve(sweep: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float) -> np.ndarray:
+    """The log factors at which no log misfit exceeds the tolerance. ``sweep`` gives a point's loss and misfits.
 
-    Anderson acceleration extrapolates from the last few sweeps. It is dropped after a while, because plain sweeps are
-    sure to converge.
+    Each of the three dimensions taking a third of its misfit is sure to lower the loss. Anderson acceleration
+    extrapolates from the last few sweeps instead, and falls back on that safe step whenever the loss has risen.
     """
-    point, steps, successors = start, [], []
-    for done in range(MOST_SWEEPS):
-        error, successor = sweep(point)
-        if error <= tolerance:
+    point, points, misfits, losses = np.zeros(size), [], [], []
+    for _ in range(MOST_SWEEPS):
+        loss, misfit = sweep(point)
+        if np.abs(misfit).max(initial=0) <= tolerance:
             return point
-        steps = [*steps, successor - point][-_REMEMBERED_SWEEPS:]
-        successors = [*successors, successor][-_REMEMBERED_SWEEPS:]
-        point = successor
-        if 0 < done < _ACCELERATED_SWEEPS:
-            weights = np.linalg.lstsq(np.diff(steps, axis=0).T, steps[-1], rcond=1e-6)[0]
-            point = successor - np.clip(weights @ np.diff(successors, axis=0), -1, 1)
+        if losses and loss > max(losses[-3:]) + 1e-12:
+            points, misfits, losses = points[-1:], misfits[-1:], []
+            point = points[0] + misfits[0] / len(_SHORT_LISTS)
+            continue
+        points, misfits = [*points, point][-_REMEMBERED_SWEEPS:], [*misfits, misfit][-_REMEMBERED_SWEEPS:]
+        losses.append(loss)
+        moves, effects = np.diff(points, axis=0), np.diff(misfits, axis=0)
+        weights = np.linalg.lstsq(effects.T, misfit, rcond=1e-6)[0]
+        point = point + misfit - np.clip(weights @ (moves + effects), -2, 2)
     raise RuntimeError(f"the factors did not converge in {MOST_SWEEPS} sweeps")
 
 
-def _rescaled(segments: DataFrame, dimension: str) -> DataFrame:
-    """One step of the fit: the segments with the factors of one dimension corrected."""
-    corrections = segments.groupBy(dimension).agg(
-        F.expr(f"coalesce(try_divide(sum(total_revenue), sum({_FITTED})), 0) AS correction")
-    )
-    corrected = F.expr(f"{dimension}_factor * correction")
-    joined = join_lookup(segments, corrections, [dimension])
-    return joined.withColumn(f"{dimension}_factor", corrected).drop("correction")
-
-
-class _Grid:
-    """The combinations of channel, campaign type and country that occur, each with its revenue.
+def _fit_industries(
+    values: Mapping[str, pa.Array], factors: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Settle the industries of one partition, sorted by industry: the fitted revenue per value, and then the loss.
 
-    ``logs`` holds the logarithm of the factor of every value of those three dimensions. A cell's ``exposure`` is its
-    spend weighted by the industry factors.
+    An industry that runs on into the next batch is carried as its sums, so none is ever held whole.
     """
-
-    def __init__(self, cells: Sequence[Row]):
-        numbers = {}
-        self._values = np.array(
-            [[numbers.setdefault((name, cell[name]), len(numbers)) for cell in cells] for name in _GRID]
-        )
-        self._revenue = self._per_value(np.array([cell.revenue for cell in cells]))
-        self.start = np.zeros(len(numbers))
-
-    def _per_value(self, amounts: np.ndarray) -> np.ndarray:
-        return np.bincount(self._values.ravel(), np.tile(amounts, len(_GRID)))
-
-    def factors(self, logs: np.ndarray) -> np.ndarray:
-        """The three factors of each cell. A value without revenue has factor 0."""
-        return (np.exp(logs) * (self._revenue > 0))[self._values.T]
-
-    def _misfit(self, logs: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-        fitted = self._per_value(self.factors(logs).prod(axis=1) * exposure)
-        return np.log(np.divide(self._revenue, fitted, out=np.ones_like(fitted), where=self._revenue > 0))
-
-    def settle(self, logs: np.ndarray, exposure: np.ndarray) -> tuple[float, np.ndarray]:
-        """The worst relative misfit of ``logs``, and logs that fit this exposure better."""
-        settled = logs.copy()
-        for values in list(self._values) * _GRID_PASSES:
-            settled[values] += self._misfit(settled, exposure)[values]
-        return np.abs(self._misfit(logs, exposure)).max(), settled
-
-
-def _exposure(industries: DataFrame, rates: np.ndarray) -> np.ndarray:
-    """Fit each industry's factor exactly under the cells' ``rates``, and sum the weighted spend per cell."""
-    rate = f"from_json('{json.dumps(rates.tolist())}', 'array<double>')[one.cell]"
-    factor = f"revenue / aggregate(cells, 0D, (so_far, one) -> so_far + one.spend * {rate})"
-    weighted = industries.selectExpr("cells", f"{factor} AS factor").selectExpr("factor", "inline(cells)")
-    exposure = np.zeros_like(rates)
-    for cell, amount in weighted.groupBy("cell").agg(F.expr("sum(spend * factor)")).collect():
-        exposure[cell] = amount
-    return exposure
-
-
-def _fit_on_grid(segments: DataFrame, cells: Sequence[Row], tolerance: float) -> DataFrame:
-    def with_cell_columns(columns: str, values: Iterable[Sequence]) -> DataFrame:
-        schema = ", ".join([*(f"{name} string" for name in _GRID), columns])
-        rows = ((*cell[: len(_GRID)], *own) for cell, own in zip(cells, values))
-        return join_lookup(segments, local_rows(segments.sparkSession, rows, schema), _GRID)
-
-    # An industry has at most one segment per cell, so the grid's size bounds these lists.
-    industries = materialize(
-        with_cell_columns("cell int", ([number] for number in range(len(cells))))
-        .groupBy("industry")
-        .agg(
-            F.expr("double(sum(total_revenue)) AS revenue"),
-            F.expr("collect_list(struct(cell, double(total_spend) AS spend)) AS cells"),
-        )
-        .where("revenue > 0")
-        .drop("industry")
-    )
-    grid = _Grid(cells)
+    firsts = np.cumsum([0, *map(len, values.values())])
+    totals = np.zeros(len(factors) + 1)
+    open_industry, open_revenue, open_weights = None, 0.0, np.zeros(len(factors))
+
+    def per_value(numbers: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(numbers.ravel(), np.tile(amounts, len(values)), len(factors))
+
+    def settle(revenue: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        weight = np.where(revenue > 0, weight, 1)
+        totals[-1] += np.sum(revenue * np.log(weight))
+        return revenue / weight
+
+    def close_open_industry() -> None:
+        totals[:-1] += open_weights * settle(np.array(open_revenue), open_weights.sum() / len(values))
+
+    for batch in batches:
+        places = [pc.index_in(batch[name], listed).to_numpy() for name, listed in values.items()]
+        numbers, revenue = np.array(places) + firsts[:-1, None], batch["revenue"].to_numpy()
+        weights = batch["spend"].to_numpy() * factors[numbers].prod(axis=0)
+        encoded = batch["industry"].dictionary_encode()
+        industry, names = encoded.indices.to_numpy(), encoded.dictionary
+
+        head = (industry == 0) & (names[0].as_py() == open_industry)
+        open_revenue += revenue[head].sum()
+        open_weights += per_value(numbers[:, head], weights[head])
+        if head.all():
+            continue
+        close_open_industry()
+        tail = industry == industry[-1]
+        open_industry, open_revenue = names[-1].as_py(), revenue[tail].sum()
+        open_weights = per_value(numbers[:, tail], weights[tail])
+        scales = settle(np.bincount(industry, revenue * ~(head | tail)), np.bincount(industry, weights))
+        totals[:-1] += per_value(numbers, weights * scales[industry])
+    close_open_industry()
+    yield pa.record_batch({"number": np.arange(len(totals)), "total": totals})
+
+
+def _with_short_list_factors(segments: DataFrame, tolerance: float) -> DataFrame:
+    stacked = segments.unpivot("total_revenue", list(_SHORT_LISTS), "dimension", "value")
+    margins = sorted(stacked.groupBy("dimension", "value").agg(F.expr("double(sum(total_revenue))")).collect())
+    values = {name: pa.array([row.value for row in margins if row.dimension == name]) for name in _SHORT_LISTS}
+    revenue = np.array([earned for *_, earned in margins])
+    amounts = segments.selectExpr(*SEGMENT, "double(total_spend) AS spend", "double(total_revenue) AS revenue")
+
+    def factors_at(logs: np.ndarray) -> np.ndarray:
+        return np.exp(logs) * (revenue > 0)
 
     def sweep(logs: np.ndarray) -> tuple[float, np.ndarray]:
-        return grid.settle(logs, _exposure(industries, grid.factors(logs).prod(axis=1)))
+        fit = partial(shipped(_fit_industries), values, factors_at(logs))
+        sums = amounts.mapInArrow(fit, "number long, total double").groupBy("number").sum("total")
+        *fitted, loss = (total for _, total in sorted(sums.collect()))
+        misfit = np.log(np.divide(revenue, fitted, out=np.ones_like(revenue), where=revenue > 0))
+        return (loss - revenue @ logs) / revenue.sum(), misfit
 
-    factors = grid.factors(_fixed_point(sweep, grid.start, tolerance))
-    settled = with_cell_columns(", ".join(f"{name}_factor double" for name in _GRID), factors.tolist())
-    return _rescaled(settled.selectExpr("*", "1D AS industry_factor"), "industry")
+    logs = _solve(sweep, len(revenue), tolerance) if revenue.any() else np.zeros(len(revenue))
+    for name in _SHORT_LISTS:
+        own = [(row.value, factor) for row, factor in zip(margins, factors_at(logs).tolist()) if row.dimension == name]
+        factors = local_rows(segments.sparkSession, own, f"{name} string, {name}_factor double")
+        segments = join_lookup(segments, factors, [name])
+    return segments
 
 
-def _fit_by_joins(segments: DataFrame, tolerance: float) -> DataFrame:
-    fitted = segments.selectExpr("*", *(f"1D AS {dimension}_factor" for dimension in SEGMENT))
-    for _ in range(MOST_SWEEPS):
-        for dimension in SEGMENT:
-            fitted = _rescaled(fitted, dimension)
-        fitted = materialize(fitted)
-        if _margins(fitted).where(f"abs(fitted_revenue - total_revenue) > {tolerance} * total_revenue").isEmpty():
-            return fitted
-    raise RuntimeError(f"the factors did not converge in {MOST_SWEEPS} sweeps")
+def _with_industry_factors(segments: DataFrame) -> DataFrame:
+    factor = F.expr(f"coalesce(try_divide(sum(total_revenue), sum({_FITTED})), 0) AS industry_factor")
+    factors = segments.withColumn("industry_factor", F.lit(1.0)).groupBy("industry").agg(factor)
+    return join_lookup(segments, factors, ["industry"])
 
 
 def _margins(fitted: DataFrame) -> DataFrame:
@@ -161,17 +143,14 @@ def _margins(fitted: DataFrame) -> DataFrame:
     )
 
 
-def mix_adjusted_roas(facts: DataFrame, tolerance: float = TOLERANCE, grid_limit: int = GRID_LIMIT) -> DataFrame:
+def mix_adjusted_roas(facts: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One row per dimension value among the facts with spend, with its factor and fitted revenue.
 
     The other dimensions' factors have a spend-weighted mean of 1, so a channel's factor is its mix-adjusted return.
     """
-    segments = materialize(returns(facts.where("ad_spend > 0"), SEGMENT).drop("roas"))
-    grid = segments.groupBy(*_GRID).agg(F.expr("double(sum(total_revenue)) AS revenue")).take(grid_limit + 1)
-    if 0 < len(grid) <= grid_limit:
-        fitted = _fit_on_grid(segments, sorted(grid), tolerance)
-    else:
-        fitted = _fit_by_joins(segments, tolerance)
+    totals = returns(facts.where("ad_spend > 0"), SEGMENT).drop("roas")
+    segments = materialize(totals.repartition("industry").sortWithinPartitions("industry"))
+    fitted = _with_industry_factors(_with_short_list_factors(segments, tolerance))
 
     others = [dimension for dimension in SEGMENT if dimension != "platform"]
     spend = {dimension: f"if(dimension = '{dimension}', double(total_spend), 0)" for dimension in others}

@@ -1,11 +1,14 @@
 """Tactics that a market has never tried, ranked by the return that they should bring there."""
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum, ratio
 from spendsieve.models.pooling import LEVELS, PooledRates
-from spendsieve.operators.lookups import join_lookup
+from spendsieve.operators.lookups import Lookup, join_lookup
+from spendsieve.operators.quality import plain_spelling
 from spendsieve.operators.ranking import first_rows
 from spendsieve.operators.totals import returns
 from spendsieve.runtime import materialize
@@ -16,6 +19,8 @@ AFFINITIES = (("platform", "country"), ("platform", "industry"), ("campaign_type
 
 HALF_CREDIBLE_ROWS = 2
 
+_TACTICS_TYPE = "array<struct<platform: string, campaign_type: string>>"
+
 
 def _segments(facts: DataFrame) -> DataFrame:
     credibility = F.expr(f"count_if(ad_spend > 0) / (count_if(ad_spend > 0) + {HALF_CREDIBLE_ROWS}) AS credibility")
@@ -31,33 +36,42 @@ def expected_returns(facts: DataFrame, candidates: DataFrame) -> DataFrame:
     return _fit(_segments(facts)).with_pooled_rate(candidates).withColumnRenamed("pooled_rate", "expected_roas")
 
 
-def untried_suggestions(facts: DataFrame, count: int = 3, least_share: float = 0.005) -> DataFrame:
+def _tactics(segments: DataFrame) -> DataFrame:
+    """Each spelling of a tactic, with the spelling that most segments use for it as ``tactic``."""
+    spellings = segments.groupBy(*TACTIC).agg(F.expr("count_if(total_spend > 0) AS paying"))
+    same_tactic = Window.partitionBy("plain")
+    main = F.min(F.struct(-F.col("paying"), F.struct(*TACTIC).alias("tactic"))).over(same_tactic)["tactic"]
+    normalized = spellings.withColumn("plain", F.array(*map(plain_spelling, TACTIC)))
+    return normalized.select(*TACTIC, "paying", main.alias("tactic"))
+
+
+def untried_suggestions(facts: DataFrame, count: int = 3) -> DataFrame:
     """For each market with spend, its ``count`` most promising untried pairs of channel and campaign type.
 
-    A pair is on offer in a country if at least two of the segments there, and ``least_share`` of them, pay for it;
-    that leaves out misspellings and tactics that the country lacks. ``peer_segments`` is how many do, and
-    ``expected_uplift`` is the expected return less the market's present one.
+    Every pair that any segment pays for is on offer, and spellings that differ only in case, spacing or Unicode form
+    are one pair. The rarer a pair is, the nearer to the overall return it is rated. ``peer_segments`` is how many
+    segments of the market's country pay for it, and ``expected_uplift`` is the expected return less the present one.
     """
-    segments = _segments(facts)
-    paid = segments.where("total_spend > 0")
-    offers = (
-        paid.groupBy("country", *TACTIC)
-        .agg(F.expr("count(*) AS peer_segments"))
-        .selectExpr("*", "sum(peer_segments) OVER (PARTITION BY country) AS country_segments")
-        .where(f"peer_segments >= greatest(2, {least_share} * country_segments)")
-    )
+    spelled = _segments(facts)
+    # Channels and campaign types are short lists, and so is the list of their pairs.
+    tactics = Lookup(_tactics(spelled), TACTIC, F.expr("collect_set(if(paying > 0, tactic, NULL)) AS paid"))
+    offers = F.from_json(F.lit(json.dumps([tactic.asDict() for tactic in tactics.measured["paid"]])), _TACTICS_TYPE)
+    segments = tactics.join(spelled).withColumns({name: F.col("tactic")[name] for name in TACTIC})
+
+    peers = segments.where("total_spend > 0").groupBy("country", *TACTIC).agg(F.expr("count(*) AS peer_segments"))
     markets = (
         segments.groupBy(*MARKET)
         .agg(
-            F.expr(f"collect_list(struct({', '.join(TACTIC)})) AS tried"),
+            F.expr("collect_set(tactic) AS tried"),
             money_sum("total_spend").alias("market_spend"),
             ratio(F.sum("total_revenue"), F.sum("total_spend")).alias("market_roas"),
         )
         .where("market_spend > 0")
     )
-    untried = join_lookup(markets, offers, ["country"]).where(~F.array_contains("tried", F.struct(*TACTIC)))
+    untried = markets.select("*", F.inline(F.array_except(offers, "tried")))
     rated = _fit(segments).with_pooled_rate(untried.drop("tried"))
-    return first_rows(rated, [F.desc("pooled_rate"), *TACTIC], MARKET, count).selectExpr(
+    best = first_rows(rated, [F.desc("pooled_rate"), *TACTIC], MARKET, count)
+    return join_lookup(best, peers, ["country", *TACTIC], "left").selectExpr(
         *MARKET,
         "position",
         *TACTIC,
@@ -65,5 +79,5 @@ def untried_suggestions(facts: DataFrame, count: int = 3, least_share: float = 0
         "market_spend",
         "market_roas",
         "pooled_rate - market_roas AS expected_uplift",
-        "peer_segments",
+        "coalesce(peer_segments, 0) AS peer_segments",
     )

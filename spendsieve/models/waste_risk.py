@@ -1,6 +1,6 @@
 """The risk that a running segment lands in next quarter's wasted-spend cut.
 
-A logistic regression learns from the last step between two quarters and is applied to the next step. Its features say
+A logistic regression learns from all earlier steps between quarters and is applied to the next one. Its features say
 how a segment's past spend and return compare with the thresholds, and how steadily and recently it has run.
 """
 
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from spendsieve.operators.totals import returns
 from spendsieve.operators.waste import with_flag
-from spendsieve.runtime import materialize_measured
+from spendsieve.runtime import materialize, materialize_measured
 from spendsieve.schema import SEGMENT
 
 # The cut needs high spend and a low return at once. As log-probabilities the two add up, which a linear model can use.
 FEATURES = {
     "spends_enough": "-log1p(pow((spend_limit + 1) / (0.6 * last_spend + 0.4 * usual_spend + 1), 1.5))",
-    "returns_too_little": "-log1p(pow((usual_roas + 0.1) / (roas_limit + 0.1), 6 * row_count / (row_count + 3)))",
+    "returns_too_little": "-log1p(pow((usual_roas + 0.1) / (roas_limit + 0.1), 6 * rows_so_far / (rows_so_far + 3)))",
     "log_return": "ln((usual_roas + 0.1) / (roas_limit + 0.1))",
     "log_last_rows": "ln(last_rows)",
     "log_idle_days": "log1p(idle_days)",
@@ -26,40 +26,33 @@ FEATURES = {
 RIDGE = 1e-3
 
 
-def _examples(quarters: DataFrame, target: int) -> DataFrame:
-    """Segments that ran in the quarter before ``target``: features from before it, and whether it flagged them."""
-    past, last = f"FILTER (WHERE quarter < {target})", f"FILTER (WHERE quarter = {target - 1})"
+def _examples(quarters: DataFrame) -> DataFrame:
+    """Each quarter of each segment: features from up to its end, and whether the next one, ``target``, flagged it."""
+    so_far = f"OVER (PARTITION BY {', '.join(SEGMENT)} ORDER BY quarter)"
     history = {
-        "was_flagged": f"bool_or(is_flagged AND quarter = {target})",
-        "row_count": f"sum(row_count) {past}",
-        "usual_spend": f"avg(double(total_spend)) {past}",
-        "own_roas": f"try_divide(double(sum(total_revenue) {past}), sum(total_spend) {past})",
-        "last_spend": f"double(max(total_spend) {last})",
-        "last_rows": f"max(row_count) {last}",
-        "last_flagged": f"bool_or(is_flagged) {last}",
-        "last_date": f"max(last_date) {last}",
-        "spend_limit": f"double(max(median_spend) {last})",
-        "roas_limit": f"double(coalesce(max(p25_roas) {last}, 0))",
+        "target": "quarter + 1",
+        "was_flagged": f"lead(if(is_flagged, quarter, NULL)) {so_far} <=> quarter + 1",
+        "rows_so_far": f"sum(row_count) {so_far}",
+        "usual_spend": f"avg(double(total_spend)) {so_far}",
+        "own_roas": f"try_divide(double(sum(total_revenue) {so_far}), sum(total_spend) {so_far})",
+        "last_spend": "double(total_spend)",
+        "last_rows": "row_count",
+        "last_flagged": "is_flagged",
+        "idle_days": "date_diff(add_months(trunc(last_date, 'quarter'), 3), last_date) - 1",
+        "spend_limit": "double(median_spend)",
+        "roas_limit": "double(coalesce(p25_roas, 0))",
     }
     return (
-        quarters.groupBy(*SEGMENT)
-        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in history.items()))
-        .where("last_rows IS NOT NULL")
-        .selectExpr(
-            "*",
-            "coalesce(own_roas, roas_limit) AS usual_roas",
-            "date_diff(add_months(trunc(last_date, 'quarter'), 3), last_date) - 1 AS idle_days",
-        )
-        .selectExpr(*SEGMENT, "was_flagged", *(f"{feature} AS {name}" for name, feature in FEATURES.items()))
+        quarters.selectExpr(*SEGMENT, *(f"{figure} AS {name}" for name, figure in history.items()))
+        .selectExpr("*", "coalesce(own_roas, roas_limit) AS usual_roas")
+        .selectExpr(*SEGMENT, "target", "was_flagged", *(f"{feature} AS {name}" for name, feature in FEATURES.items()))
     )
 
 
 def _fit(examples: DataFrame) -> Column:
     """The fitted risk as an expression. Without both outcomes to learn from, the two chances are just multiplied."""
-    labelled, seen = materialize_measured(
-        examples.selectExpr("double(was_flagged) AS label", *FEATURES), F.expr("min(label) < max(label) AS varies")
-    )
-    if not seen["varies"]:
+    labelled = examples.selectExpr("double(was_flagged) AS label", *FEATURES)
+    if not labelled.selectExpr("min(label) < max(label) AS varies").first().varies:
         return F.expr("exp(spends_enough + returns_too_little)")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
     model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3).fit(vectors)
@@ -74,6 +67,6 @@ def waste_risk(facts: DataFrame, quarters_ahead: int = 0) -> DataFrame:
         returns(facts, [quarter, *SEGMENT], F.expr("count(*) AS row_count"), F.expr("max(event_date) AS last_date")),
         F.expr("coalesce(max(quarter), 0) AS latest"),
     )
-    quarters, target = with_flag(totals, ["quarter"]), seen["latest"] + quarters_ahead
-    risk = _fit(_examples(quarters, target - 1))
-    return _examples(quarters, target).select(*SEGMENT, "was_flagged", risk.alias("risk"))
+    examples, target = materialize(_examples(with_flag(totals, ["quarter"]))), seen["latest"] + quarters_ahead
+    risk = _fit(examples.where(f"target < {target}"))
+    return examples.where(f"target = {target}").select(*SEGMENT, "was_flagged", risk.alias("risk"))

@@ -96,6 +96,15 @@ def test_a_forecast_continues_the_weekly_pattern_into_the_future(spark):
     assert set(values(ahead, "actual_revenue")) == {None}
 
 
+@pytest.mark.parametrize(
+    ("model", "prediction"), [(forecast.revenue_forecast, "forecast_revenue"), (waste_risk.waste_risk, "risk")]
+)
+def test_the_oldest_history_still_counts(spark, model, prediction):
+    facts = read_facts(spark, dataset("sf0.001"))
+    extinct = facts.where("event_date < '2024-02-01'").withColumn("country", F.concat(F.lit("former "), "country"))
+    assert sum(values(model(facts.union(extinct)), prediction)) != pytest.approx(sum(values(model(facts), prediction)))
+
+
 def test_waste_risk(spark, data_dir, sample_dir):
     result = models.next_quarter_waste_risk(spark, data_dir)
     quarter = f"(SELECT * FROM ad_performance WHERE date_diff('quarter', event_date, {LAST_DAY}) = {{}})"
@@ -180,12 +189,24 @@ def test_mix_factors_reproduce_every_margin(spark, data_dir):
     assert_factors_fit(models.mix_adjusted_roas(spark, data_dir), read_facts(spark, data_dir))
 
 
-@pytest.mark.parametrize("grid_limit", [mix.GRID_LIMIT, 1])
-def test_mix_adjustment_sees_through_a_lucky_industry(spark, grid_limit):
+def test_mix_factors_fit_a_grid_of_over_100_000_cells_whose_industries_span_batches(spark):
+    cells = spark.range(120_000).selectExpr(
+        "string(id % 20) AS platform",
+        "string(id div 20 % 20) AS campaign_type",
+        "string(id div 400) AS country",
+        "string(pmod(hash(id), 3) * pmod(hash(-id), 4)) AS industry",
+        "CAST(1 + pmod(xxhash64(id), 90) AS decimal(12,2)) AS ad_spend",
+    )
+    earned = "CAST(ad_spend * (1 + int(platform)) * (1 + int(country) % 7) + int(industry) AS decimal(14,2))"
+    facts = cells.withColumn("revenue", F.expr(earned))
+    assert_factors_fit(mix.mix_adjusted_roas(facts), facts)
+
+
+def test_mix_adjustment_sees_through_a_lucky_industry(spark):
     cells = [("A", "rich", 300, 3000), ("A", "poor", 100, 100), ("B", "rich", 100, 2000), ("B", "poor", 400, 800)]
     rows = [dict(zip(("platform", "industry", "ad_spend", "revenue"), cell)) for cell in cells]
     facts = facts_of(spark, [*rows, {"industry": "rich", "country": "Barren", "revenue": 0}])
-    result = mix.mix_adjusted_roas(facts, grid_limit=grid_limit)
+    result = mix.mix_adjusted_roas(facts)
     assert_factors_fit(result, facts)
     factors = dict(values(result, "dimension_value", "factor"))
     assert factors["B"] / factors["A"] == pytest.approx(2, rel=0.02)
@@ -254,7 +275,7 @@ def test_attribution_accounts_for_all_revenue(spark, data_dir):
     np.testing.assert_allclose(explained, markets.reported_revenue.sum())
 
 
-def test_attribution_recovers_a_planted_cause(spark):
+def test_attribution_recovers_a_planted_cause_even_in_a_thin_market(spark):
     random = np.random.default_rng(3)
     video, search = random.choice([1, 400, 2500], (2, 70))
     stock, rows, caused = 0.0, [], 0.0
@@ -267,14 +288,25 @@ def test_attribution_recovers_a_planted_cause(spark):
             {"event_date": day, "platform": "Search", "ad_spend": search[week], "revenue": f"{effect * 0.8:.2f}"},
             {"event_date": day, "country": "Steady", "ad_spend": 10**7, "revenue": 10**8},
         ]
-    found = {row.platform: row for row in attribution.media_mix(facts_of(spark, rows)).collect()}
-    assert (found["Video"].carry_over, found["Video"].saturation) == (0.6, 0.75)
+    rows += [row | {"country": "Thin"} for row in rows[:6] if "country" not in row]
+    result = attribution.media_mix(facts_of(spark, rows)).collect()
+    found, thin = ({row.platform: row for row in result if row.country == country} for country in ("C1", "Thin"))
+    assert thin["Video"].evidence_weight == 0 < 0.9 < found["Video"].evidence_weight
+    assert (thin["Video"].carry_over, thin["Video"].saturation) == pytest.approx((0.6, 0.75))
+    assert thin["Video"].attributed_revenue > 1.5 * float(thin["Video"].reported_revenue)
+    assert thin["Search"].attributed_revenue < 0.7 * float(thin["Search"].reported_revenue)
+    assert (found["Video"].carry_over, found["Video"].saturation) == pytest.approx((0.6, 0.75))
     assert found["Video"].attributed_revenue > 0.85 * caused > 10 * found["Search"].attributed_revenue
 
 
 def test_suggestions_are_untried_and_ranked(spark, data_dir):
     rows = numeric(models.untried_segment_suggestions(spark, data_dir)).sort_values([*MARKET, "position"])
     tried = set(duck(data_dir).sql(f"SELECT DISTINCT {sql.SEGMENT} FROM ad_performance").fetchall())
+    spending = duck(data_dir).sql("SELECT DISTINCT industry, country FROM ad_performance WHERE ad_spend > 0").fetchall()
+    left_out = set(spending) - set(zip(rows.industry, rows.country))
+    offers = {(platform.lower(), kind.lower()) for platform, kind in zip(rows.platform, rows.campaign_type)}
+    for market in left_out:
+        assert offers <= {(segment[0].lower(), segment[1].lower()) for segment in tried if segment[2:] == market}
     assert rows.empty == (not tried)
     assert tried.isdisjoint(rows[list(SEGMENT)].itertuples(index=False))
     assert_finite_and_within(rows.expected_roas)
@@ -302,4 +334,11 @@ def test_a_channel_that_suits_one_country_is_suggested_there_first(spark):
     ]
     newcomers = [{"platform": "C", "country": country, "industry": "New"} for country in suited]
     best = suggestions.untried_suggestions(facts_of(spark, rows + newcomers)).where("position = 1")
-    assert dict(values(best, "country", "platform")) == suited
+    assert dict(values(best.where("industry = 'New'"), "country", "platform")) == suited
+
+
+def test_rare_tactics_are_offered_and_other_spellings_count_as_tried(spark):
+    used = [("North", "Video Ads"), ("East", "Video Ads"), ("South", "VIDEO  ads"), ("West", "Radio")]
+    facts = facts_of(spark, [{"country": country, "platform": platform} for country, platform in used])
+    offered = sorted(values(suggestions.untried_suggestions(facts), "country", "platform"))
+    assert offered == [("East", "Radio"), ("North", "Radio"), ("South", "Radio"), ("West", "Video Ads")]
