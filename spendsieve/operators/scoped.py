@@ -76,9 +76,10 @@ def _fan_out(days: DataFrame, scopes: DataFrame, months: dict[str, int]) -> Data
         "last_day",
         f"explode(CASE WHEN {first} <= {last} THEN sequence({first}, {last}) END) AS month",
     )
-    pairs = join_lookup(days.selectExpr("*", f"{_month_number('event_date')} AS month"), scope_months, ["month"])
-    selects = "event_date >= first_day AND event_date <= last_day AND (channel IS NULL OR channel = platform)"
-    return pairs.where(selects).select("scope_id", "route", *days.columns)
+    # A row looks for the scopes of its own channel, and under the null channel for those of all channels.
+    keyed = days.selectExpr("*", f"{_month_number('event_date')} AS month", "explode(array(platform, NULL)) AS channel")
+    pairs = join_lookup(keyed, scope_months, ["month", "channel"])
+    return pairs.where("event_date >= first_day AND event_date <= last_day").select("scope_id", "route", *days.columns)
 
 
 class ChannelDays:

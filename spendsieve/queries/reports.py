@@ -47,14 +47,14 @@ PERFORMANCE_CUBE_SQL = f"""
 
 
 def filter_date_range(
-    spark: SparkSession, data_dir: str, start: date = DEFAULT_START, end: date = DEFAULT_END
+    spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1), end: date = date(2024, 3, 31)
 ) -> DataFrame:
-    """The facts dated within a range, both ends included; by default the range of a request that names none."""
+    """The facts dated within a range, both ends included; by default the first quarter of 2024."""
     return Scope(start, end).apply(read_facts(spark, data_dir)).drop("loaded_at")
 
 
 FILTER_DATE_RANGE_SQL = f"""
-    SELECT id, {sql.FIELDS} FROM ad_performance WHERE event_date BETWEEN '1970-01-01' AND '2100-01-01'"""
+    SELECT id, {sql.FIELDS} FROM ad_performance WHERE event_date BETWEEN '2024-01-01' AND '2024-03-31'"""
 
 
 def filter_period(spark: SparkSession, data_dir: str, period: str = "full_year") -> DataFrame:
@@ -66,14 +66,19 @@ FILTER_PERIOD_SQL = f"SELECT id, {sql.FIELDS} FROM ad_performance WHERE year(eve
 
 
 def filter_channel(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:
-    """The facts of one channel, matched exactly; by default those of the biggest spender."""
-    facts = read_facts(spark, data_dir)
-    if channel is None:
-        biggest = returns(facts, ["platform"]).orderBy(F.desc("total_spend"), "platform").first()
-        channel = biggest.platform if biggest else None
-    return Scope(date.min, date.max, channel).apply(facts).drop("loaded_at")
+    """The facts of one channel, matched exactly. As in every scope, no channel means all of them."""
+    return Scope(date.min, date.max, channel).apply(read_facts(spark, data_dir)).drop("loaded_at")
 
 
-FILTER_CHANNEL_SQL = f"""
+FILTER_CHANNEL_SQL = f"SELECT id, {sql.FIELDS} FROM ad_performance"
+
+
+def biggest_channel_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of the channel that spends most, ties to the first name."""
+    biggest = returns(read_facts(spark, data_dir), ["platform"]).orderBy(F.desc("total_spend"), "platform").first()
+    return filter_channel(spark, data_dir, biggest and biggest.platform)
+
+
+BIGGEST_CHANNEL_FACTS_SQL = f"""
     SELECT id, {sql.FIELDS} FROM ad_performance
     WHERE platform = (SELECT platform FROM ad_performance GROUP BY 1 ORDER BY sum(ad_spend) DESC, 1 LIMIT 1)"""

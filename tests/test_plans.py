@@ -15,7 +15,7 @@ from spendsieve.queries import budgets, dashboard, requests, uploads, waste
 from spendsieve.schema import SEGMENT
 from spendsieve.sources.database import embedded_database
 from spendsieve.sources.datasets import read_facts, read_feed, read_requests
-from tests.support import settings
+from tests.support import recorded_plans, settings
 
 
 @pytest.fixture
@@ -55,8 +55,10 @@ def test_cleaning_parses_each_field_once_in_compilable_code_and_shuffles_nothing
         budgets.reallocation_targets,
     ],
 )
-def test_no_pairwise_joins_and_no_python(spark, sample_dir, plan_of, query):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(query(spark, sample_dir)))
+def test_no_step_has_a_pairwise_join_or_runs_python(spark, sample_dir, query):
+    with recorded_plans() as plans:
+        plans.add(query(spark, sample_dir))
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plans.text)
 
 
 def test_fanning_out_to_scopes_adds_no_shuffle(spark, sample_dir, plan_of):
