@@ -9,7 +9,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +19,16 @@ from spendsieve.functions.text import json_object
 from spendsieve.models import attribution, clusters, conversion, forecast, mix, revenue, suggestions, waste_risk
 from spendsieve.operators import budgets, dashboard, quality, reports, sketches, trends, waste
 from spendsieve.operators.catalog import REPORTS, find_report
-from spendsieve.plans import exports, full_run, loading, merging, service
+from spendsieve.plans import audits, exports, full_run, loading, merging, service
 from spendsieve.runtime import build_session
 from spendsieve.schema import FACT_SCHEMA, FEED_SCHEMA, REQUEST_SCHEMA
 from spendsieve.scope import DASHBOARD_YEAR, DEFAULT_SCOPE, PERIODS, Scope
 from spendsieve.sources import database
 from spendsieve.sources.csv_feed import read_csv_feed, with_line_numbers
 from spendsieve.sources.fact_table import FactTable
+from spendsieve.sources.json_folders import write_json
 from spendsieve.sources.landing import announce_files
-from spendsieve.sources.snapshots import SnapshotTable
+from spendsieve.sources.snapshots import FILE_BYTES, SnapshotTable
 from spendsieve.streaming import facts as fact_streams
 from spendsieve.streaming import uploads as upload_streams
 from spendsieve.streaming.feed import clean_stream
@@ -82,7 +83,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def _deliver(rows: DataFrame, out: str | None = None) -> None:
     if out:
-        exports.write_json(rows, out)
+        write_json(rows, out)
         return
     for (line,) in rows.select(json_object("*")).toLocalIterator():
         print(line)
@@ -111,7 +112,7 @@ def _init(table: FactTable, args: Arguments) -> None:
 
 def _load(table: FactTable, args: Arguments) -> None:
     """Clean a CSV export and replace the fact table by it."""
-    raw = read_csv_feed(table.spark, args.csv, args.multi_line)
+    raw = read_csv_feed(table.spark, args.csv)
     if args.quarantine:
         loading.quarantine(with_line_numbers(raw), args.quarantine)
     _print_report(loading.load_feed(raw, table, allow_empty=not args.refuse_empty))
@@ -119,7 +120,7 @@ def _load(table: FactTable, args: Arguments) -> None:
 
 def _merge(table: FactTable, args: Arguments) -> None:
     """Merge a CSV export of late and corrected rows into the fact table."""
-    raw = with_line_numbers(read_csv_feed(table.spark, args.csv, args.multi_line))
+    raw = with_line_numbers(read_csv_feed(table.spark, args.csv))
     corrections = merging.Corrections.from_feed(raw)
     if args.summary:
         merging.merge_and_summarize(table, merging.MonthlySummary(table.spark, args.summary), corrections)
@@ -130,8 +131,9 @@ def _merge(table: FactTable, args: Arguments) -> None:
 
 def _compact(table: FactTable, args: Arguments) -> None:
     """Merge the table's small files, and list the data folders that recent versions no longer need."""
-    table.compact()
-    print(json.dumps({"unused_folders": table.unused_folders(args.versions_kept)}))
+    before = table.file_count()
+    counts = {"files_before": before, "files_after": table.file_count(table.compact(args.file_bytes))}
+    print(json.dumps(counts | {"unused_folders": table.remove_own_unused(args.versions_kept)}))
 
 
 def _watch(table: FactTable, args: Arguments) -> None:
@@ -167,6 +169,11 @@ def _export(table: FactTable, args: Arguments) -> None:
     _deliver(exports.export_static_data(table.read(), args.out))
 
 
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Check that the answers of an export still follow from its facts, and write out the rows that do not."""
+    _deliver(audits.audit_export(spark, args.export, args.out).orderBy("report"))
+
+
 def _dashboard(table: FactTable, args: Arguments) -> None:
     """Export the dashboard's panels for one scope."""
     scope = _scope(args, Scope.period(year=args.year))
@@ -175,7 +182,7 @@ def _dashboard(table: FactTable, args: Arguments) -> None:
 
 def _run(table: FactTable, args: Arguments) -> None:
     """Reset the fact table, load a CSV export and write all six reports."""
-    _deliver(full_run.load_and_report(args.csv, table, args.out, args.multi_line).orderBy("platform"))
+    _deliver(full_run.load_and_report(args.csv, table, args.out).orderBy("platform"))
 
 
 def _analyze(table: FactTable, args: Arguments) -> None:
@@ -189,11 +196,15 @@ def _sql(table: FactTable, args: Arguments) -> None:
     _deliver(table.spark.sql(args.statement), args.out)
 
 
-def _to_database(table: FactTable, args: Arguments) -> None:
-    """Copy the facts into a relational database over JDBC."""
+def _to_database(spark: SparkSession, args: Arguments) -> None:
+    """Replace the rows of a database table by the facts, or by a cleaned CSV export, over JDBC."""
     login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     target = database.Database(args.url, {name: value for name, value in login.items() if value})
-    print(json.dumps({"rows_loaded": database.write_table(table.read(), target, args.into)}))
+    if args.csv:
+        _print_report(loading.load_into_database(read_csv_feed(spark, args.csv), target, args.into))
+    else:
+        facts = FactTable(spark, args.table).read()
+        print(json.dumps({"rows_loaded": database.write_table(facts, target, args.into)}))
 
 
 def _stream(table: FactTable, args: Arguments) -> None:
@@ -213,7 +224,7 @@ def _stream(table: FactTable, args: Arguments) -> None:
         outputs = output("answers"), output("errors")
         query = answer_channel_requests(arrivals(REQUEST_SCHEMA), table.read(), *outputs, **timing)
     elif args.job == "flagged":
-        outputs = output("segments"), output("figures")
+        outputs = merging.SegmentTotals(spark, f"{args.out}/segments", args.buckets), output("figures")
         query = fact_streams.track_flagged_segments(arrivals(FACT_SCHEMA), *outputs, **timing)
     else:
         query = _TRACKERS[args.job](arrivals(FACT_SCHEMA), output("report"), **timing)
@@ -230,7 +241,6 @@ _TRACKERS = {
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {name: argparse.ArgumentParser(add_help=False) for name in ("csv", "scope", "out", "any_out", "every")}
     groups["csv"].add_argument("csv", help="a headered CSV file, or a folder of them")
-    groups["csv"].add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
     groups["scope"].add_argument("--start-date", type=_day, help="first day, as yyyy-mm-dd")
     groups["scope"].add_argument("--end-date", type=_day, help="last day, included")
     groups["scope"].add_argument("--channel", help="one platform, matched exactly")
@@ -246,30 +256,41 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spendsieve", description="Advertising-spend analytics on Spark.")
     commands, shared = parser.add_subparsers(required=True, metavar="command"), _shared_options()
 
-    def command(name: str, handler: Callable[[FactTable, Arguments], None], *options: str) -> argparse.ArgumentParser:
+    def session_command(name: str, handler: Callable[..., None], *options: str) -> argparse.ArgumentParser:
         parents = [shared[option] for option in options]
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__, parents=parents)
-        added.add_argument("--table", required=True, help="the location of the fact table")
         added.set_defaults(handler=handler)
         return added
 
+    def command(name: str, handler: Callable[[FactTable, Arguments], None], *options: str) -> argparse.ArgumentParser:
+        on_table = wraps(handler)(lambda spark, args: handler(FactTable(spark, args.table), args))
+        added = session_command(name, on_table, *options)
+        added.add_argument("--table", required=True, help="the location of the fact table")
+        return added
+
     command("init", _init).add_argument("--reset", action="store_true", help="empty the table if it exists")
     load = command("load", _load, "csv")
     load.add_argument("--quarantine", help="store the dropped rows in this folder")
     load.add_argument("--refuse-empty", action="store_true", help="keep the old rows if no row passes cleaning")
     command("merge", _merge, "csv").add_argument("--summary", help="keep monthly totals current in this folder")
-    command("compact", _compact).add_argument("--versions-kept", type=int, default=2)
+    compact = command("compact", _compact)
+    compact.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the size of file to aim for")
+    compact.add_argument("--versions-kept", type=int, default=2)
     watch = command("watch", _watch, "every")
     watch.add_argument("landing", help="the landing folder")
     watch.add_argument("--figures", help="keep a history of the headline figures in this folder")
     command("report", _report, "scope", "any_out").add_argument("name", help=", ".join(REPORTS))
     command("answer", _answer, "out").add_argument("requests", help="the Parquet table of requests")
     command("export", _export, "out")
+    session_command("audit", _audit, "out").add_argument("export", help="the folder that the export command wrote")
     command("dashboard", _dashboard, "scope", "out")
     command("run", _run, "csv", "out")
     command("analyze", _analyze, "scope", "any_out").add_argument("name", choices=ANALYSES)
     command("sql", _sql, "any_out").add_argument("statement")
-    copy = command("to-database", _to_database)
+    copy = session_command("to-database", _to_database)
+    origin = copy.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--table", help="the location of a fact table to copy")
+    origin.add_argument("--csv", help="a CSV export to clean and load")
     copy.add_argument("url", help="the JDBC address")
     copy.add_argument("--user", help=f"the login; its password is read from ${PASSWORD_VARIABLE}")
     copy.add_argument("--into", default=database.TABLE, help="the name of the database table")
@@ -277,6 +298,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["clean", "requests", "flagged", *_TRACKERS])
     stream.add_argument("inbox", help="the folder that files arrive in")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--buckets", type=int, default=merging.SEGMENT_BUCKETS, help="of a new table of segments")
     return parser
 
 
@@ -286,7 +308,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spendsieve").setLevel(logging.INFO)
     try:
-        args.handler(FactTable(spark or build_session(), args.table), args)
+        args.handler(spark or build_session(), args)
     except (LoadRefused, UnknownReport, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -37,11 +37,17 @@ class EmptyFeed(LoadRefused):
 
 
 class UnreadableFeed(LoadRefused):
-    """A feed is not where its notice says, or holds a line that the CSV reader cannot take."""
+    """A feed is not where its notice says."""
 
     status = "unreadable"
 
 
+class ConstraintViolated(LoadRefused):
+    """A database has rejected the rows for a repeated id, a null or a negative metric."""
+
+    status = "constraint"
+
+
 class UnknownReport(ValueError):
     """A report was asked for under a name that does not exist."""
 

@@ -21,7 +21,8 @@ BYTE_ORDER_MARK = "\ufeff"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _PLAIN_NUMBER = r"[0-9]++\.?+[0-9]*+"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = f'"{_INSIDE_QUOTES}"'
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -84,6 +85,36 @@ def csv_fields(line: str) -> Column:
     )
 
 
+def csv_line(fields: Column) -> Column:
+    """The record that ``csv_fields`` reads as these fields, with all of them quoted."""
+    doubled = F.transform(fields, lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    return F.concat(F.lit('"'), F.array_join(doubled, '","'), F.lit('"'))
+
+
+def csv_records(text: str) -> Column:
+    """The text cut at its carriage returns outside quotes. Some of the pieces may be empty."""
+    field = rf"(?:{_QUOTED_FIELD}(?=[,\r]|\z)|[^,\r]*+)"
+    return F.expr(
+        rf"""CASE WHEN NOT contains({text}, '\r') THEN array({text})
+                  WHEN NOT contains({text}, '"') THEN split({text}, '\r')
+                  ELSE regexp_extract_all({text}, r'{field}(?:,{field})*+', 0) END"""
+    )
+
+
+def leaves_quote_open(line: str) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    opened = f'"{_INSIDE_QUOTES}'
+    pattern = rf'(?:{opened}"[,\r]|(?!{opened}"?\z)[^,\r]*+[,\r])*+{opened}'
+    return F.expr(f"""contains({line}, '"') AND {_matches(line, pattern)}""")
+
+
+def closes_quote(line: str) -> Column:
+    """For a line that starts inside a quoted field: null if it stays there, else whether the field ends properly."""
+    ends_properly = _matches(line, rf'{_INSIDE_QUOTES}"(?s:[,\r].*+)?')
+    has_lone_quote = f"""contains({line}, '"') AND NOT {_matches(line, _INSIDE_QUOTES)}"""
+    return F.expr(f"CASE WHEN {has_lone_quote} THEN {ends_properly} END")
+
+
 def segment_label() -> Column:
     """The segment's four values joined by bars. Values may hold bars, so this is for display and never a key."""
     return F.concat_ws("|", *SEGMENT)

@@ -1,6 +1,6 @@
 """The named reports that can be requested, exported and run from the command line."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +12,7 @@ from spendsieve.operators.reports import campaign_report, channel_report
 from spendsieve.operators.totals import RETURN_COLUMNS, condensed, performance
 from spendsieve.operators.trends import rolling_report, weekly_report
 from spendsieve.operators.waste import LOOSE, STRICT, cut_report
-from spendsieve.runtime import materialize
+from spendsieve.runtime import in_parallel, materialize
 from spendsieve.schema import CHANNEL_DAY, SEGMENT
 from spendsieve.scope import Scope
 
@@ -29,6 +29,7 @@ class Report:
     keys: tuple[str, ...]
     measures: tuple[str, ...]
     ranked_rows: Callable[[DataFrame, Sequence[str]], DataFrame]
+    rereads_totals: bool = False
 
     @property
     def route(self) -> str:
@@ -43,7 +44,8 @@ class Report:
         if self.grain == CHANNEL_DAY:
             return self.from_totals(facts, by)
         unused = (column for column in PERFORMANCE_COLUMNS if column not in self.measures)
-        return self.from_totals(materialize(performance(facts, [*by, *SEGMENT]).drop(*unused)), by)
+        totals = performance(facts, [*by, *SEGMENT]).drop(*unused)
+        return self.from_totals(materialize(totals) if self.rereads_totals else totals, by)
 
     def from_totals(self, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """``build``, starting from ``shared_totals``."""
@@ -56,6 +58,12 @@ def shared_totals(facts: DataFrame, grain: tuple[str, ...], by: Sequence[str] =
     return materialize(summed(facts, [*by, *grain]))
 
 
+def totals_for(facts: DataFrame, reports: Iterable[Report]) -> dict[tuple[str, ...], DataFrame]:
+    """The ``shared_totals`` at each grain that the reports need."""
+    grains = list(dict.fromkeys(report.grain for report in reports))
+    return dict(zip(grains, in_parallel(facts.sparkSession, partial(shared_totals, facts), grains)))
+
+
 CHANNELS = Report("roas-by-channel", CHANNEL_DAY, ("platform",), PERFORMANCE_COLUMNS, channel_report)
 CAMPAIGNS = Report("roas-by-campaign", SEGMENT, SEGMENT, PERFORMANCE_COLUMNS, campaign_report)
 LOOSE_CUT = Report(
@@ -64,6 +72,7 @@ LOOSE_CUT = Report(
     SEGMENT,
     (*RETURN_COLUMNS, "median_spend", "median_roas", "roas_gap_below_median"),
     partial(cut_report, cut=LOOSE),
+    rereads_totals=True,
 )
 ROLLING = Report(
     "rolling-roas",
@@ -85,6 +94,7 @@ STRICT_CUT = Report(
     SEGMENT,
     (*RETURN_COLUMNS, "median_spend", "p25_roas", "roas_gap_below_p25"),
     partial(cut_report, cut=STRICT),
+    rereads_totals=True,
 )
 
 # The reports that answer requests. The strict cut reaches callers through the dashboard and has no route.

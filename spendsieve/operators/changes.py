@@ -6,12 +6,16 @@ from itertools import islice
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendsieve.functions.money import ratio
 from spendsieve.functions.periods import month_start
 from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.totals import returns
-from spendsieve.operators.uploads import examine, upload_totals
-from spendsieve.runtime import local_rows
-from spendsieve.schema import MONEY, SEGMENT, SEGMENT_DAY
+from spendsieve.operators.uploads import ARRIVAL, examine, upload_totals
+from spendsieve.runtime import local_rows, materialize
+from spendsieve.schema import CHANNEL_DAY, MONEY, SEGMENT, SEGMENT_DAY
+
+# The amounts that channels report late, with the types of their sums.
+LAGGING = {"spend": MONEY, "revenue": MONEY, "conversions": "bigint"}
 
 VERSION_TOTALS = ("total_spend", "total_revenue", "total_conversions")
 VERSION_SCHEMA = (
@@ -73,6 +77,40 @@ def latest_load_diff(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def reporting_lag(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """How much of a day's final spend, revenue and conversions each channel has reported after each number of days.
+
+    Of the accepted uploads with rows, the last of each UTC day counts, and the very last one is final. Every earlier
+    one is an observation of each channel day that the final one has, up to its own day. A day that it lacks counts as
+    0. Shares are null without a final amount, and exceed 1 where amounts were later corrected downwards.
+    """
+    totals = materialize(upload_totals(uploads, lines, CHANNEL_DAY))
+    accepted = totals.groupBy("upload_id").agg(F.expr("bool_or(overflows) AS refused")).where("NOT refused")
+    by_day = uploads.join(accepted, "upload_id").groupBy(F.expr("floor(unix_seconds(uploaded_at) / 86400)"))
+    # One row for each calendar day.
+    days = sorted(by_day.agg(F.max_by("upload_id", F.struct(*ARRIVAL))).collect())
+    earlier = ", ".join(f"({day}, {upload_id}L)" for day, upload_id in days[:-1])
+    observers = f"inline(CAST(array({earlier}) AS array<struct<upload_day: int, upload_id: bigint>>))"
+
+    def amounts(side: str) -> list[str]:
+        return [f"total_{figure} AS {side}_{figure}" for figure in LAGGING]
+
+    final = totals.where(F.col("upload_id").isin([upload_id for _, upload_id in days[-1:]]))
+    observations = (
+        final.selectExpr(*CHANNEL_DAY, *amounts("final"), observers)
+        .withColumn("age_days", F.expr("upload_day - unix_date(event_date)"))
+        .where("age_days >= 0")
+        .join(totals.selectExpr("upload_id", *CHANNEL_DAY, *amounts("reported")), ["upload_id", *CHANNEL_DAY], "left")
+    )
+    sums = (
+        F.expr(f"CAST(coalesce(sum({side}_{figure}), 0) AS {kind}) AS {side}_{figure}")
+        for side in ("reported", "final")
+        for figure, kind in LAGGING.items()
+    )
+    curve = observations.groupBy("platform", "age_days").agg(F.expr("count(*) AS observations"), *sums)
+    return curve.withColumns({f"{figure}_share": ratio(f"reported_{figure}", f"final_{figure}") for figure in LAGGING})
+
+
 def advance_versions(current: DataFrame, totals: DataFrame, upload_ids: Sequence[int]) -> DataFrame:
     """Carry the ``current`` segment versions through some further loads, whose segment ``totals`` are given.
 

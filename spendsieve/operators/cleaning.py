@@ -9,15 +9,12 @@ A raw feed has the 14 fields as text, beside any columns that identify its rows.
 Repeated rows stay. So do rows whose stated ratios disagree with their counts; those are only flagged.
 """
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendsieve.errors import MissingColumns
 from spendsieve.functions.text import all_plain, finite, stripped, to_day, to_decimal, to_number
 from spendsieve.operators.filters import filter_in_place
-from spendsieve.schema import COUNTS, FIELD_TYPES, FIELDS, HEADER_NAMES, METRICS, SEGMENT
+from spendsieve.schema import COUNTS, FIELD_TYPES, FIELDS, METRICS, SEGMENT
 
 # A stated ratio drifts when it is off by over this share of the recomputed one, taken as at least the floor.
 DRIFT_TOLERANCE = 0.02
@@ -35,20 +32,6 @@ _FAULTS = {
 REJECT_REASONS = tuple(_FAULTS)
 
 
-def require_columns(header: Iterable[str], source: str = "the feed") -> None:
-    """Raise ``MissingColumns`` unless the header has all 14 names, spelled exactly."""
-    present = set(header)
-    missing = [name for name in HEADER_NAMES.values() if name not in present]
-    if missing:
-        raise MissingColumns(missing, source)
-
-
-def canonical_columns(export: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """A raw feed from rows under their CSV header names: ``keep``, then the 14 fields as text. Others are dropped."""
-    require_columns(export.columns)
-    return export.select(*keep, *(F.expr(f"string(`{name}`) AS {field}") for field, name in HEADER_NAMES.items()))
-
-
 def _identity(raw: DataFrame) -> list[str]:
     return [name for name in raw.columns if name not in FIELDS]
 
@@ -132,6 +115,12 @@ def kept_rows(raw: DataFrame, *findings: str) -> DataFrame:
     return filter_in_place(assess(raw), "reject_reason IS NULL").selectExpr(*_identity(raw), *typed_fields(), *findings)
 
 
+def fitting_rows(raw: DataFrame, *findings: str) -> DataFrame:
+    """The ``kept_rows`` in which every value fits its type, so that no field is null."""
+    fitting = filter_in_place(assess(raw), "reject_reason IS NULL AND NOT overflows")
+    return fitting.selectExpr(*_identity(raw), *typed_fields(), *findings)
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """The rows that cleaning drops, unchanged, with the reason and the first field at fault."""
     rejected = filter_in_place(assess(raw), "reject_reason IS NOT NULL")

@@ -29,17 +29,24 @@ def _by_partition(amounts: Mapping[int, object]) -> str:
     return f"array({', '.join(str(amounts.get(part, 0)) for part in range(max(amounts, default=0) + 1))})[_part]"
 
 
-def number_rows(stored: DataFrame, name: str, run_keys: Sequence[str] = (), start: int = 1) -> DataFrame:
+def number_rows(
+    stored: DataFrame, name: str, run_keys: Sequence[str] = (), start: int = 1, counted: DataFrame | None = None
+) -> DataFrame:
     """Number the rows of a materialized DataFrame without gaps, and without sorting them.
 
     Rows count in stored order. With ``run_keys``, which must be constant along unbroken runs of rows (the blocks of a
-    file, say), the runs count in the order of those keys.
+    file, say), the runs count in the order of those keys. ``counted`` may stand in for the same rows in the pass that
+    counts them, so that this pass also serves an observation.
     """
     addressed = _addressed(stored)
     keys = [*run_keys, "_part"]
-    runs = _runs(addressed, keys)
+    if counted is not None:
+        # Spark drops a stage without rows from its plan, and the observation with it. A blank row prevents that.
+        blank = stored.sparkSession.range(1, numPartitions=1).select()
+        counted = _addressed(counted).unionByName(blank, allowMissingColumns=True)
+    runs = _runs(addressed if counted is None else counted, keys)
     shifts = []
-    for *key, first_row, rows in sorted(runs.collect()):
+    for *key, first_row, rows in sorted(run for run in runs.collect() if run._part is not None):
         shifts.append((*key, start - first_row))
         start += rows
     by_partition = {part: shift for *_, part, shift in shifts}

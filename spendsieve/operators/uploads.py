@@ -36,8 +36,8 @@ def is_feed() -> Column:
     return F.expr(f"startswith(object_key, '{FEED_PREFIX}') AND endswith(object_key, '{FEED_SUFFIX}')")
 
 
-def with_layout(uploads: DataFrame) -> DataFrame:
-    """Each upload once, with ``<field>_at``, the field's zero-based place in the header, and ``missing_columns``.
+def header_layout(headers: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, with ``<field>_at``, the field's zero-based place in ``header_line``, and ``missing_columns``.
 
     Names are matched exactly, and the last of a repeated name wins.
     """
@@ -47,25 +47,31 @@ def with_layout(uploads: DataFrame) -> DataFrame:
     ]
     absent = ", ".join(f"if({field}_at IS NULL, '{name}', NULL)" for field, name in HEADER_NAMES.items())
     return (
-        uploads.distinct()
-        .selectExpr("*", f"regexp_replace(coalesce(header_line, ''), '^{BYTE_ORDER_MARK}', '') AS header")
+        headers.selectExpr("*", f"regexp_replace(coalesce(header_line, ''), '^{BYTE_ORDER_MARK}', '') AS header")
         .withColumn("names", csv_fields("header"))
-        .selectExpr("object_key", *ARRIVAL, *places)
+        .selectExpr(*keep, *places)
         .selectExpr("*", f"nullif(concat_ws(',', {absent}), '') AS missing_columns")
     )
 
 
+def raw_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep``, with the 14 fields that ``line_text`` has at the places ``<field>_at``; null if empty or cut off."""
+    fields = (f"nullif(get(fields, {field}_at), '') AS {field}" for field in FIELDS)
+    return records.withColumn("fields", csv_fields("line_text")).selectExpr(*keep, *fields)
+
+
+def with_layout(uploads: DataFrame) -> DataFrame:
+    """Each upload once, with the ``header_layout`` of its file."""
+    return header_layout(uploads.distinct(), ["object_key", *ARRIVAL])
+
+
 def _complete_feeds(uploads: DataFrame) -> DataFrame:
     return filter_in_place(with_layout(uploads.where(is_feed())), "missing_columns IS NULL")
 
 
 def _parse(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     places = layouts.select("upload_id", *(f"{field}_at" for field in FIELDS))
-    return (
-        join_lookup(lines.where("line_text != ''"), places, ["upload_id"])
-        .withColumn("fields", csv_fields("line_text"))
-        .selectExpr("upload_id", "line_no", *(f"nullif(get(fields, {field}_at), '') AS {field}" for field in FIELDS))
-    )
+    return raw_fields(join_lookup(lines.where("line_text != ''"), places, ["upload_id"]), ["upload_id", "line_no"])
 
 
 def parse_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Writing facts, reports and dashboard data as JSON Lines.
 
-Amounts are numbers, dates are ISO text, and nulls are written out. Each output is a ``SnapshotTable``, so a new export
-replaces the last one at once and a failed export replaces nothing.
+Amounts are numbers, dates are ISO text, and nulls are written out. Each output is a folder of plain files at a fixed
+path. A new export replaces the last one, and a failed job replaces nothing.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -13,23 +13,17 @@ from pyspark.sql import functions as F
 
 from spendsieve.functions.money import money_sum_or_zero
 from spendsieve.operators import dashboard
-from spendsieve.operators.catalog import CAMPAIGNS, CHANNELS, REPORTS, SERVED, Report, shared_totals
+from spendsieve.operators.catalog import CAMPAIGNS, CHANNELS, REPORTS, SERVED, Report, shared_totals, totals_for
 from spendsieve.operators.envelopes import RESULTS_PER_PAGE, paged_envelopes
 from spendsieve.operators.scoped import single_scope
 from spendsieve.runtime import in_parallel
 from spendsieve.schema import CHANNEL_DAY, REPORT_FIELDS
 from spendsieve.scope import DEFAULT_SCOPE, Scope
-from spendsieve.sources.snapshots import SnapshotTable
+from spendsieve.sources.json_folders import write_json
 
 FACTS_OUTPUT = "facts"
 
 
-def write_json(rows: DataFrame, root: str) -> DataFrame:
-    """Replace the JSON output at ``root``, and return it as read back."""
-    output = SnapshotTable(rows.sparkSession, root, "json")
-    return output.read(output.replace(rows))
-
-
 def export_facts(facts: DataFrame, root: str) -> DataFrame:
     """Export the eight columns that reports need, one object per fact."""
     return write_json(facts.select(*REPORT_FIELDS), root)
@@ -45,15 +39,13 @@ def export_reports(
     facts: DataFrame, root: str, scope: Scope = DEFAULT_SCOPE, reports: Sequence[Report] = SERVED
 ) -> dict[str, DataFrame]:
     """Export each report's answer to a folder of its name. Reports of the same grain share one scan of the facts."""
-    spark = facts.sparkSession
-    grains = list(dict.fromkeys(report.grain for report in reports))
-    totals = dict(zip(grains, in_parallel(spark, partial(shared_totals, scope.apply(facts)), grains)))
+    totals = totals_for(scope.apply(facts), reports)
 
     def export(report: Report) -> tuple[str, DataFrame]:
         answer = as_answer(report.from_totals(totals[report.grain]), report, scope)
         return report.name, write_json(answer, f"{root}/{report.name}")
 
-    return dict(in_parallel(spark, export, reports))
+    return dict(in_parallel(facts.sparkSession, export, reports))
 
 
 def manifest(outputs: Mapping[str, DataFrame]) -> DataFrame:

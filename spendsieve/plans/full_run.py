@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame
 from spendsieve.operators.catalog import REPORTS
 from spendsieve.operators.waste import channel_overview
 from spendsieve.plans.exports import export_reports
-from spendsieve.plans.loading import load_csv
+from spendsieve.plans.loading import load_feed
 from spendsieve.runtime import in_parallel
 from spendsieve.scope import DEFAULT_END, DEFAULT_START, Scope
+from spendsieve.sources.csv_feed import read_csv_feed
 from spendsieve.sources.fact_table import FactTable
 
 
-def load_and_report(path: str, table: FactTable, root: str, multi_line: bool = False) -> DataFrame:
-    """Reset the table, load the CSV export, write all six reports under ``root``, and return the channel overview."""
+def load_and_report(path: str, table: FactTable, root: str) -> DataFrame:
+    """Reset the table, load the CSV export, write all six reports under ``root``, and return the channel overview.
+
+    The export is opened first, so that a wrong path or header leaves the table as it is.
+    """
+    raw = read_csv_feed(table.spark, path)
     table.reset()
-    loaded = load_csv(path, table, multi_line)
+    loaded = load_feed(raw, table)
     facts = table.read()
     everything = Scope(loaded.first_date or DEFAULT_START, loaded.last_date or DEFAULT_END)
     jobs = [lambda: channel_overview(facts), lambda: export_reports(facts, root, everything, list(REPORTS.values()))]

@@ -1,21 +1,31 @@
 """Jobs that fold new deliveries into stored tables, rewriting only the partitions that they touch."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendsieve.functions.periods import month_start
 from spendsieve.operators.changes import VERSION_SCHEMA, advance_versions, monthly_totals, replace_groups
 from spendsieve.operators.ranking import number_rows
+from spendsieve.operators.totals import returns
 from spendsieve.operators.uploads import examine
+from spendsieve.operators.waste import THRESHOLDS, in_cut, thresholds
 from spendsieve.plans.loading import LoadReport, validated_rows
-from spendsieve.schema import FIELDS, REPORT_FIELDS, SEGMENT
+from spendsieve.runtime import materialize_measured
+from spendsieve.schema import FIELDS, MONEY, RATE, REPORT_FIELDS, SEGMENT
 from spendsieve.sources.fact_table import FactTable, last_id
-from spendsieve.sources.snapshots import Note, SnapshotTable
+from spendsieve.sources.snapshots import Note, Snapshot, SnapshotTable
 
 UPLOADS_PER_MERGE = 32
+SEGMENT_BUCKETS = 16
+
+SEGMENT_TOTALS_SCHEMA = (
+    ", ".join(f"{dimension} string" for dimension in SEGMENT)
+    + f", total_spend {MONEY}, total_revenue {MONEY}, last_date date, roas {RATE}"
+)
 
 
 @dataclass(frozen=True)
@@ -93,6 +103,41 @@ def merge_and_summarize(table: FactTable, summary: MonthlySummary, corrections:
         summary.rebuild(table.read(merged), note)
 
 
+class SegmentTotals(SnapshotTable):
+    """Running totals per segment, in hash buckets, so that new facts rewrite only the buckets that they touch.
+
+    Any fact can move the thresholds of the strict cut, and with them the flag of any segment. So the thresholds are
+    stored once, in the commit, and flags are derived on reading. A table keeps the ``buckets`` of its first write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = SEGMENT_BUCKETS):
+        self._buckets = SnapshotTable(spark, root).snapshot().note.get("buckets", buckets)
+        super().__init__(spark, root, partition_by=f"pmod(xxhash64({', '.join(SEGMENT)}), {self._buckets})")
+
+    def create(self, schema: StructType | str = SEGMENT_TOTALS_SCHEMA) -> Snapshot:
+        return super().create(schema)
+
+    def add(self, facts: DataFrame, note: Note | None = None) -> Snapshot:
+        """Add the facts to the totals of their segments, and bring the thresholds up to date in the same commit."""
+        base, latest = self.create(), F.expr("max(event_date) AS last_date")
+        buckets = F.expr(f"collect_set(string({self._partition_by})) AS buckets")
+        added, touched = materialize_measured(returns(facts, SEGMENT, latest), buckets)
+        combined = self.read(base, lambda bucket: bucket in touched["buckets"]).unionByName(added)
+        as_facts = {"total_spend": "ad_spend", "total_revenue": "revenue", "last_date": "event_date"}
+        staged = self.stage(returns(combined.withColumnsRenamed(as_facts), SEGMENT, latest))
+
+        untouched = base.folders.keys() - set(touched["buckets"])
+        limits = thresholds(self.read(base.followed_by(staged, untouched)))
+        noted = limits.selectExpr(*(f"string({name}) AS {name}" for name in THRESHOLDS)).first().asDict()
+        return self.commit(replace(staged, note=(note or {}) | noted | {"buckets": self._buckets}), base, untouched)
+
+    def flagged(self) -> DataFrame:
+        """Every segment with the current thresholds, and ``is_flagged`` for the strict cut."""
+        latest = self.snapshot()
+        limits = {name: F.lit(latest.note.get(name)).cast(kind.result_type) for name, kind in THRESHOLDS.items()}
+        return self.read(latest).withColumns(limits).withColumn("is_flagged", in_cut())
+
+
 class SegmentHistory(SnapshotTable):
     """Each segment's totals and the uploads for which they were valid. Closed versions are never rewritten."""
 

@@ -18,6 +18,7 @@ from spendsieve.operators.envelopes import RESULTS_PER_PAGE, paged_envelopes, wi
 from spendsieve.operators.lookups import Lookup
 from spendsieve.operators.scoped import QUESTION, distinct_scopes, facts_in_scopes, with_defaults
 from spendsieve.runtime import in_parallel, materialize
+from spendsieve.sources.json_folders import write_json_lines
 from spendsieve.sources.snapshots import SnapshotTable
 
 OK = HTTPStatus.OK.value
@@ -80,7 +81,7 @@ def answer_requests(requests: DataFrame, facts: DataFrame, root: str, page_size:
 
     pages = paged_envelopes(rows, outcomes.table.where(is_ok), list(_SLOTS), page_size)
     lines = _page_lines(pages).unionByName(_error_lines(outcomes.table.where(~is_ok)))
-    SnapshotTable(spark, f"{root}/answers", "text").replace(lines)
+    write_json_lines(lines, f"{root}/answers")
 
     answered = outcomes.join(calls.distinct()).selectExpr(
         "request_id", *QUESTION, "status", f"if(status = {OK}, count, NULL) AS result_count", "scope_id AS answer_id"

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendsieve.errors import ValueOverflow
 from spendsieve.operators import cleaning
-from spendsieve.plans.loading import quarantine, validated_rows, with_audit_columns
+from spendsieve.plans.loading import numbered_facts, quarantine, validated_rows
 from spendsieve.queries import sql_parts as sql
-from spendsieve.runtime import scratch_folder
+from spendsieve.runtime import local_rows, scratch_folder
+from spendsieve.schema import FACT_SCHEMA
 from spendsieve.sources.datasets import read_feed
 
 
@@ -49,11 +50,11 @@ DROP_NEGATIVE_SQL = _passing_sql(3)
 
 
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept rows, typed, and flagged where a stated ratio drifts."""
-    return cleaning.kept_rows(read_feed(spark, data_dir), "is_flagged")
+    """The kept rows, typed, and flagged where a stated ratio drifts. A row with a value too large is left out."""
+    return cleaning.fitting_rows(read_feed(spark, data_dir), "is_flagged")
 
 
-CLEAN_FEED_SQL = f"WITH {sql.cleaning()} SELECT line_no, {sql.FIELDS}, is_flagged FROM kept"
+CLEAN_FEED_SQL = f"WITH {sql.cleaning()} SELECT line_no, {sql.FIELDS}, is_flagged FROM kept WHERE NOT overflows"
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,10 @@ ENFORCE_CONSTRAINTS_SQL = f"WITH {sql.LOADED_FEED} SELECT * FROM loaded"
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load would store, with their ids and the time of this run as load time."""
-    return with_audit_columns(enforce_constraints(spark, data_dir))
+    try:
+        return numbered_facts(read_feed(spark, data_dir))[0]
+    except ValueOverflow:
+        return local_rows(spark, [], FACT_SCHEMA)
 
 
 def feed_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -90,6 +90,32 @@ SNAPSHOT_DIFF_SQL = f"""
           IS DISTINCT FROM (new_rows, new_spend, new_revenue, new_conversions)"""
 
 
+def reporting_lag_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a day's final results is known after each number of days, so that unfinished days are not cut."""
+    return changes.reporting_lag(*_archive(spark, data_dir))
+
+
+REPORTING_LAG_CURVE_SQL = f"""
+    WITH {sql.UPLOADS},
+    days AS {sql.performance("upload_id, platform, event_date", "kept")},
+    daily AS (
+        SELECT upload_id, make_timestamp(epoch_us(uploaded_at))::DATE AS upload_day
+        FROM verdicts SEMI JOIN days USING (upload_id) WHERE status = 'loaded'
+        QUALIFY row_number() OVER (PARTITION BY upload_day ORDER BY uploaded_at DESC, upload_id DESC) = 1),
+    curve AS (
+        SELECT f.platform, (upload_day - f.event_date)::INTEGER AS age_days, count(*) AS observations,
+               coalesce(sum(r.total_spend), 0) AS reported_spend, coalesce(sum(r.total_revenue), 0) AS reported_revenue,
+               coalesce(sum(r.total_conversions), 0)::BIGINT AS reported_conversions, sum(f.total_spend) AS final_spend,
+               sum(f.total_revenue) AS final_revenue, sum(f.total_conversions)::BIGINT AS final_conversions
+        FROM days f JOIN daily d ON d.upload_id != f.upload_id AND f.event_date <= upload_day
+        LEFT JOIN days r ON r.upload_id = d.upload_id AND r.platform = f.platform AND r.event_date = f.event_date
+        WHERE f.upload_id = (SELECT arg_max(upload_id, upload_day) FROM daily) GROUP BY 1, 2)
+    SELECT *, {sql.ratio("reported_spend", "final_spend")} AS spend_share,
+           {sql.ratio("reported_revenue", "final_revenue")} AS revenue_share,
+           {sql.ratio("reported_conversions", "final_conversions")} AS conversions_share
+    FROM curve"""
+
+
 def segment_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge the uploads into a stored history of each segment's totals, and return it."""
     history = SegmentHistory(spark, root or scratch_folder(spark, "history"))

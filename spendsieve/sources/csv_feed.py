@@ -1,110 +1,86 @@
 """Reading headered UTF-8 CSV exports as raw feeds.
 
-Spark's CSV reader binds every file to the columns of the first, by position. Here each file's own header decides:
-files are grouped by header, and each group is read with its own column order.
+Files go through the same parser as archived lines, and each file's own header decides its columns. There is no limit
+on the length of a field or on the number of fields, and quoted fields may hold line breaks.
 """
 
-import csv
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial, reduce
-from itertools import islice
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spendsieve.errors import UnreadableFeed
-from spendsieve.functions.text import BYTE_ORDER_MARK
-from spendsieve.operators.cleaning import canonical_columns, require_columns
+from spendsieve.errors import MissingColumns, UnreadableFeed
+from spendsieve.functions.text import csv_records
 from spendsieve.operators.ranking import number_rows
-from spendsieve.runtime import in_parallel, materialize
+from spendsieve.operators.uploads import header_layout, raw_fields
 from spendsieve.schema import FIELDS, HEADER_NAMES
-from spendsieve.sources.files import Files, literal_path
-
-# Where a row came from. One task reads a block from start to end, so these put its rows back in file order.
-BLOCK = ("source_file", "block_start")
-
-# In bytes. A first line longer than this is no header.
-LONGEST_HEADER = 1024 * 1024
+from spendsieve.sources.csv_records import BLOCK, read_logical_lines
+from spendsieve.sources.files import Files
 
-# The most fields that one line may have.
-WIDEST_LINE = 200_000
 
-# A quote is escaped by doubling it; backslashes and all other characters are ordinary.
-DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return read_logical_lines(spark, paths).withColumn("row_id", F.monotonically_increasing_id())
 
 
-@contextmanager
-def refusing_malformed_lines() -> Iterator[None]:
-    """Turn a job's failure on a malformed line into a refusal of the feed. No retry would get past that line."""
-    try:
-        yield
-    except (Py4JJavaError, PySparkException) as error:
-        if "MALFORMED_CSV_RECORD" not in str(error):
-            raise
-        raise UnreadableFeed(f"a line is no CSV record of up to {WIDEST_LINE} fields") from error
+def _headers(lines: DataFrame, paths: Sequence[str]) -> list[Row]:
+    """The layout and ``row_id`` of the header of each of these files. Raises ``MissingColumns`` if one is lacking."""
+    firsts = lines.where("block_start = 0").groupBy("source_file").agg(F.expr("min((row_id, line_text)) AS first"))
+    headers = firsts.select("source_file", "first.row_id", csv_records("first.line_text")[0].alias("header_line"))
+    found = {unquote(row.source_file): row for row in header_layout(headers, ["source_file", "row_id"]).collect()}
+    layouts = [found.get(path.rpartition("/")[2]) for path in paths]
+    for path, layout in zip(paths, layouts):
+        if layout is None or layout.missing_columns:
+            raise MissingColumns(layout.missing_columns.split(",") if layout else HEADER_NAMES.values(), path)
+    return layouts
 
 
-def _header(files: Files, path: str) -> tuple[str, ...]:
-    with files.lines(path, LONGEST_HEADER) as lines:
-        try:
-            return tuple(next(csv.reader(line.removeprefix(BYTE_ORDER_MARK) for line in lines), ()))
-        except csv.Error:
-            return ()
+def _place(field: str, headers: Sequence[Row]) -> Column:
+    """Where each row's file has the field. Only the files that depart from the usual place are named."""
+    files = defaultdict(list)
+    for header in headers:
+        files[header[f"{field}_at"]].append(header.source_file)
+    usual, *others = sorted(files, key=lambda at: -len(files[at]))
+    place = F.lit(usual)
+    for other in others:
+        place = F.when(F.col("source_file").isin(files[other]), other).otherwise(place)
+    return place
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], layout: Sequence[str], **options: bool) -> DataFrame:
-    """Read files whose columns are in the order of the header ``layout``. The last of a repeated name wins."""
-    wanted = {name: index for index, name in enumerate(layout) if name in HEADER_NAMES.values()}
-    names = [name if wanted.get(name) == index else f"unused_{index}" for index, name in enumerate(layout)]
-    schema = ", ".join(f"`{name}` string" for name in names)
-    # The parser loses its place when it skips a field that starts with an escaped quote, so it must skip none.
-    reader = spark.read.options(columnPruning=False, maxColumns=WIDEST_LINE, **DIALECT, **options)
-    export = reader.csv([literal_path(path) for path in paths], schema)
-    origin = [F.expr("_metadata.file_name AS source_file"), F.expr("_metadata.file_block_start AS block_start")]
-    return canonical_columns(export, origin)
+def _feed(lines: DataFrame, headers: Sequence[Row]) -> DataFrame:
+    records = lines.select(*BLOCK, "row_id", F.posexplode(csv_records("line_text")).alias("number", "line_text"))
+    is_header = f"number = 0 AND row_id IN ({', '.join(f'{header.row_id}L' for header in headers)})"
+    body = records.where(f"line_text != '' AND NOT ({is_header})")
+    return raw_fields(body.withColumns({f"{field}_at": _place(field, headers) for field in FIELDS}), BLOCK)
 
 
-def read_csv_feed(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed in a CSV file, or in a folder of them that each have a header, with the ``BLOCK`` columns.
 
-    ``multi_line`` allows line breaks inside quotes, at the price of one task per file. Raises ``MissingColumns`` before
-    any job runs if a header lacks a required name.
+    The files are read at once, so the feed no longer changes with them. Raises ``MissingColumns`` if a header lacks a
+    required name.
     """
-    files = Files(spark)
-    paths = files.children(path)
+    paths = Files(spark).children(path)
     if not paths:
         raise FileNotFoundError(f"no files in {path}")
-    layouts = defaultdict(list)
-    for file, header in zip(paths, in_parallel(spark, partial(_header, files), paths)):
-        require_columns(header, file)
-        layouts[header].append(file)
-    scans = (_scan(spark, group, layout, header=True, multiLine=multi_line) for layout, group in layouts.items())
-    return reduce(DataFrame.unionByName, scans)
+    lines = _lines(spark, paths)
+    return _feed(lines, _headers(lines, paths))
 
 
 def read_csv_upload(spark: SparkSession, path: str) -> DataFrame:
-    """The raw feed in one uploaded file, which may be stored as a folder of pieces that follow on in name order."""
+    """The raw feed in one uploaded file, which may be stored as a folder of pieces that follow on in name order.
+
+    Only the first piece has a header, and each piece holds whole records.
+    """
     files = Files(spark)
-    if not files.exists(path):
+    pieces = files.children(path) if files.exists(path) else []
+    if not pieces:
         raise UnreadableFeed(f"nothing is stored at {path}")
-    pieces = files.children(path)
-    layout = _header(files, pieces[0]) if pieces else ()
-    require_columns(layout, "the upload")
-    first, others = pieces[:1], pieces[1:]
-    if not others:
-        return _scan(spark, first, layout, header=True)
-    with files.lines(first[0], 2 * LONGEST_HEADER) as lines:
-        header_only = len(list(islice(lines, 2))) == 1
-    rest = _scan(spark, others, layout)
-    return rest if header_only else _scan(spark, first, layout, header=True).unionByName(rest)
+    lines = _lines(spark, pieces)
+    return _feed(lines, _headers(lines, pieces[:1]))
 
 
 def with_line_numbers(raw: DataFrame) -> DataFrame:
     """A feed from CSV files with ``line_no``, which counts its records from 1 in file order, in place of ``BLOCK``."""
-    with refusing_malformed_lines():
-        stored = materialize(raw)
-    return number_rows(stored, "line_no", BLOCK).select("line_no", *FIELDS)
+    return number_rows(raw, "line_no", BLOCK).select("line_no", *FIELDS)

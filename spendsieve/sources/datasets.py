@@ -1,12 +1,15 @@
 """The Parquet tables of a dataset folder. Their schemas are declared, which saves a job per read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spendsieve.schema import FACT_SCHEMA, FEED_SCHEMA, REQUEST_SCHEMA, UPLOAD_LINE_SCHEMA, UPLOAD_SCHEMA
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    """Exactly the declared columns, without any that only the names of sub-folders add."""
+    columns = StructType.fromDDL(schema)
+    return spark.read.schema(columns).parquet(f"{data_dir}/{name}.parquet").selectExpr(*columns.names)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:

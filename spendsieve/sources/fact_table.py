@@ -33,10 +33,10 @@ class FactTable(SnapshotTable):
     def reset(self, schema: StructType | str = FACT_SCHEMA) -> Snapshot:
         return super().reset(schema)
 
-    def stage(self, rows: DataFrame, note: Note | None = None) -> Snapshot:
+    def _write(self, keyed: DataFrame, note: Note | None) -> Snapshot:
         """Also notes the highest id, so that a merge can hand out new ones without scanning the history."""
-        watched, figures = observed(rows, F.expr("coalesce(max(id), 0) AS last_id"))
-        staged = super().stage(watched, note)
+        watched, figures = observed(keyed, F.expr("coalesce(max(id), 0) AS last_id"))
+        staged = super()._write(watched, note)
         return replace(staged, note=staged.note | figures())
 
     def commit(self, staged: Snapshot, base: Snapshot | None = None, keep: Collection[str] = ()) -> Snapshot:

@@ -14,12 +14,13 @@ def literal_path(path: str) -> str:
 
 
 class Files:
-    """The session's Hadoop file systems. Nothing here removes or overwrites a file."""
+    """The session's Hadoop file systems. The only folders that an instance can remove are those that it has made."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._class("org.apache.hadoop.fs.Path")
+        self._claimed: set[str] = set()
 
     def _class(self, name: str):
         return getattr(self._jvm, name)
@@ -41,6 +42,27 @@ class Files:
         system, located = self._locate(path)
         system.mkdirs(located)
 
+    def claim_folder(self, path: str) -> None:
+        """Make a new folder, which ``release_folder`` may remove again."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        self._claimed.add(self.qualified(path))
+
+    def release_folder(self, path: str) -> bool:
+        """Remove a folder if this instance has claimed it. False, and nothing happens, for any other path."""
+        qualified = self.qualified(path)
+        if qualified not in self._claimed:
+            return False
+        self._claimed.remove(qualified)
+        system, located = self._locate(qualified)
+        return system.delete(located, True)
+
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def children(self, path: str) -> list[str]:
         """The visible entries of a folder in name order, or the file itself."""
         system, located = self._locate(path)
@@ -50,20 +72,31 @@ class Files:
         return sorted(entry for entry in entries if not entry.rpartition("/")[2].startswith(("_", ".")))
 
     @contextmanager
-    def lines(self, path: str, most_bytes: int = -1) -> Iterator[Iterator[str]]:
-        """The lines of a UTF-8 file, read only as far as they are consumed, and decompressed by its extension.
-
-        ``most_bytes`` guards against a file that turns out to be one enormous line.
-        """
+    def lines(self, path: str) -> Iterator[Iterator[str]]:
+        """The lines of a UTF-8 file, read only as far as they are consumed."""
         system, located = self._locate(path)
-        codec = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings).getCodec(located)
         with closing(system.open(located)) as stored:
-            content = stored if codec is None else codec.createInputStream(stored)
-            bounded = self._class("org.apache.commons.io.input.BoundedInputStream")(content, most_bytes)
-            characters = self._class("java.io.InputStreamReader")(bounded, "UTF-8")
+            characters = self._class("java.io.InputStreamReader")(stored, "UTF-8")
             with closing(self._class("java.io.BufferedReader")(characters)) as reader:
                 yield iter(reader.readLine, None)
 
+    def write(self, path: str, text: str) -> None:
+        """Give a file, new or not, this content."""
+        system, located = self._locate(path)
+        with closing(system.create(located, True)) as output:
+            output.write(text.encode())
+
+    def replace(self, path: str, draft: str) -> None:
+        """Give a file, new or not, the content of a finished draft at once."""
+        (system, located), source = self._locate(path), self._path(draft)
+        # Some file systems rename onto an existing file only when they are asked to in so many words.
+        if not system.rename(source, located):
+            rename = self._class("org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._class("org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), self._settings)
+            context.rename(source, located, options)
+
     def publish(self, path: str, text: str) -> bool:
         """Create a file that appears whole or not at all. False if it exists already."""
         system, located = self._locate(path)

@@ -1,17 +1,19 @@
 """The landing folder that uploads arrive in.
 
 An upload counts once a notice names it. A notice is a one-line JSON file under ``notices/`` with the fields of
-``NOTICE_SCHEMA``; an object store's event hook can write it, or either function here. Streaming the notices and not the
+``NOTICE_SCHEMA``; an object store's event hook can write it, or a function here. Streaming the notices and not the
 files themselves lets a reused file name be a new upload, which Spark's file source would skip.
 """
 
+import json
+import time
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from spendsieve.functions.text import json_object
+from spendsieve.functions.text import csv_fields, csv_line, json_object, leaves_quote_open
 from spendsieve.operators.lookups import join_lookup
 from spendsieve.operators.uploads import FEED_PREFIX
 from spendsieve.sources.files import Files, literal_path
@@ -47,22 +49,34 @@ def announce_files(spark: SparkSession, landing: str) -> int:
         "unix_micros(modificationTime) AS uploaded_micros",
         "path AS location",
     )
+    files.make_folder(f"{landing}/notices")
+    announced = spark.read.schema(NOTICE_SCHEMA).json(literal_path(f"{landing}/notices"))
     return sum(
         files.publish(f"{landing}/notices/{upload.upload_id}.json", upload.notice)
-        for upload in _in_arrival_order(uploads)
+        for upload in _in_arrival_order(uploads.join(announced, "upload_id", "left_anti"))
     )
 
 
+def announce_pieces(spark: SparkSession, landing: str, object_key: str) -> None:
+    """Write a notice for an upload that has just been stored under ``object_key`` as a folder of pieces."""
+    files, upload_id = Files(spark), uuid.uuid4().int >> 65
+    notice = {"upload_id": upload_id, "object_key": object_key, "uploaded_micros": time.time_ns() // 1000}
+    located = notice | {"location": files.qualified(f"{landing}/{object_key}")}
+    files.publish(f"{landing}/notices/{upload_id}.json", json.dumps(located))
+
+
 def land_archive(uploads: DataFrame, lines: DataFrame, landing: str) -> None:
     """Put archived uploads into a landing folder, and announce them in their original order.
 
     The cluster writes each upload as a folder of consecutive pieces, the first of them its header, so that no task has
-    to write a whole file.
+    to write a whole file. An archived line is one record, so one that would not be in a file is quoted anew.
     """
     files, delivery = Files(uploads.sparkSession), uuid.uuid4().hex
     objects = f"{landing}/objects/{delivery}"
     announced = join_lookup(lines, uploads.select("upload_id"), ["upload_id"], "left_semi")
-    announced.orderBy("upload_id", "line_no").drop("line_no").write.partitionBy("upload_id").text(objects)
+    is_fragile = F.col("line_text").rlike("[\r\n]") | leaves_quote_open("line_text")
+    record = F.when(is_fragile, csv_line(csv_fields("line_text"))).otherwise(F.col("line_text")).alias("line_text")
+    announced.orderBy("upload_id", "line_no").select("upload_id", record).write.partitionBy("upload_id").text(objects)
 
     located = uploads.distinct().withColumns(
         {

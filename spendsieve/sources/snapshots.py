@@ -1,8 +1,8 @@
-"""Folders of Parquet or JSON files whose contents change all at once.
+"""Folders of Parquet files whose contents change all at once.
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed job loses both. Here each write
 goes to a new folder under ``data/``, and becomes visible when a small numbered file under ``commits/`` names it.
-Readers follow the highest number. Nothing is deleted, so running queries and earlier versions stay readable.
+Readers follow the highest number. No write deletes anything, so running queries and old versions stay readable.
 """
 
 import json
@@ -11,6 +11,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain
+from math import ceil
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from spendsieve.sources.files import Files, literal_path
 Note = dict[str, Any]
 Folders = dict[str, list[str]]
 
+FILE_BYTES = 256 * 1024 * 1024
+
 _PARTITION = "part"
 
 
@@ -36,6 +39,14 @@ class Snapshot:
     schema: dict | None = None
     note: Note = field(default_factory=dict)
 
+    def followed_by(self, staged: "Snapshot", keep: Collection[str] = ()) -> "Snapshot":
+        """The next version, which holds the staged rows and the partitions ``keep`` of this one."""
+        folders = {partition: list(self.folders[partition]) for partition in keep}
+        for partition, added in staged.folders.items():
+            folders.setdefault(partition, []).extend(added)
+        schema = _with_columns_of(staged.schema, self.schema) if keep else staged.schema
+        return Snapshot(self.version + 1, folders, schema, staged.note)
+
 
 def _with_columns_of(schema: dict, older: dict) -> dict:
     """The schema, followed by the columns that only older files have. A file reads as null in those that it lacks."""
@@ -50,17 +61,9 @@ class SnapshotTable:
     one by one, and are sorted by ``sort_by``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        file_format: str = "parquet",
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._format = file_format
         self._partition_by = partition_by
         self._sort_by = sort_by
         self._files = Files(spark)
@@ -99,7 +102,7 @@ class SnapshotTable:
             for folder in folders
         ]
         schema = StructType.fromJson(snapshot.schema).toNullable()
-        return self.spark.read.load(paths, self._format, schema) if paths else local_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, [], schema)
 
     def create(self, schema: StructType | str) -> Snapshot:
         """Create the table without rows, unless it exists."""
@@ -112,28 +115,31 @@ class SnapshotTable:
         return self.commit(Snapshot(schema=struct.jsonValue()))
 
     def stage(self, rows: DataFrame, note: Note | None = None) -> Snapshot:
-        """Write the rows where no reader looks until they are committed."""
+        """Write the rows where no reader looks until they are committed.
+
+        They are gathered by partition first, or every task would write a small file to every partition.
+        """
+        return self._write(self._keyed(rows).hint("rebalance", _PARTITION) if self._partition_by else rows, note)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, F.expr(self._partition_by)) if self._partition_by else rows
+
+    def _write(self, keyed: DataFrame, note: Note | None) -> Snapshot:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self.root}/{folder}"
-        options = {"format": self._format, "ignoreNullFields": False}
+        self._files.claim_folder(path)
         if self._partition_by is None:
-            rows.write.save(path, **options)
+            keyed.write.parquet(path, "append")
             folders = {"": [folder]}
         else:
-            keyed = rows.withColumn(_PARTITION, F.expr(self._partition_by))
-            keyed.sortWithinPartitions(_PARTITION, *self._sort_by).write.save(path, partitionBy=_PARTITION, **options)
+            keyed.sortWithinPartitions(_PARTITION, *self._sort_by).write.parquet(path, "append", _PARTITION)
             partitions = (child.rpartition("=")[2] for child in self._files.children(path))
             folders = {partition: [f"{folder}/{_PARTITION}={partition}"] for partition in partitions}
-        return Snapshot(folders=folders, schema=rows.schema.jsonValue(), note=note or {})
+        return Snapshot(folders=folders, schema=keyed.drop(_PARTITION).schema.jsonValue(), note=note or {})
 
     def commit(self, staged: Snapshot, base: Snapshot | None = None, keep: Collection[str] = ()) -> Snapshot:
         """Make the staged rows, with the partitions ``keep`` of ``base``, the version that follows ``base``."""
-        base = base or self.snapshot()
-        folders = {partition: list(base.folders[partition]) for partition in keep}
-        for partition, added in staged.folders.items():
-            folders.setdefault(partition, []).extend(added)
-        schema = _with_columns_of(staged.schema, base.schema) if keep else staged.schema
-        following = Snapshot(base.version + 1, folders, schema, staged.note)
+        following = (base or self.snapshot()).followed_by(staged, keep)
         if not self._files.publish(self._commit_path(following.version), json.dumps(asdict(following))):
             raise ConcurrentCommit(f"another writer has made version {following.version} of {self.root}")
         return following
@@ -155,12 +161,24 @@ class SnapshotTable:
         others = [partition for partition in base.folders if partition not in partitions]
         return self.commit(self.stage(rows, note), base, keep=others)
 
-    def compact(self) -> Snapshot:
-        """Rewrite the many small files that appends leave as few large ones. Rows and note stay as they are."""
+    def file_count(self, snapshot: Snapshot | None = None) -> int:
+        """How many data files the given or the latest version has."""
+        return len(self.read(snapshot).inputFiles())
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> Snapshot:
+        """Rewrite the small files that appends leave as files of about ``file_bytes``, unless those are no fewer.
+
+        Rows and note stay as they are, so a stream keeps its place. An interrupted compaction changes nothing.
+        """
         base = self.snapshot()
-        keyed = self.read(base).withColumn(_PARTITION, F.expr(self._partition_by or "NULL"))
-        balanced = keyed.hint("rebalance", _PARTITION) if self._partition_by else keyed.hint("rebalance")
-        return self.commit(self.stage(balanced.drop(_PARTITION), base.note), base)
+        rows, before = self._keyed(self.read(base)), self.file_count(base)
+        stored_bytes = sum(self._files.size(f"{self.root}/{folder}") for folder in chain(*base.folders.values()))
+        files = ceil(stored_bytes / file_bytes)
+        if before <= max(files, len(base.folders)):
+            return base
+        order = [_PARTITION, *self._sort_by] if self._partition_by else []
+        staged = self._write(rows.repartitionByRange(files, *order, F.xxhash64(*rows.columns)), base.note)
+        return self.commit(staged, base) if self.file_count(staged) < before else base
 
     def unused_folders(self, versions_kept: int = 1) -> list[str]:
         """The data folders that the latest versions do not need, for an operator to expire while no job is writing."""
@@ -169,3 +187,7 @@ class SnapshotTable:
         used = {folder.split("/")[1] for snapshot in kept for folder in chain(*snapshot.folders.values())}
         present = self._files.children(data) if self._files.exists(data) else []
         return [path for path in present if path.rpartition("/")[2] not in used]
+
+    def remove_own_unused(self, versions_kept: int = 1) -> list[str]:
+        """Remove those ``unused_folders`` that this very object has written, and return the others, which stay."""
+        return [path for path in self.unused_folders(versions_kept) if not self._files.release_folder(path)]

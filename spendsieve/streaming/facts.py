@@ -11,22 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendsieve.operators.catalog import CHANNEL_WEEK, CHANNELS
-from spendsieve.operators.totals import RETURN_COLUMNS, daily_totals, performance, returns, weekly_totals
+from spendsieve.operators.totals import daily_totals, performance, weekly_totals
 from spendsieve.operators.trends import with_rolling_roas, with_weekly_change
-from spendsieve.operators.waste import waste_figures, with_flag
+from spendsieve.operators.waste import waste_figures
+from spendsieve.plans.merging import SegmentTotals
 from spendsieve.runtime import materialize
-from spendsieve.schema import CHANNEL_DAY, MONEY, MONEY_PERCENTILE, RATE, RATE_PERCENTILE, SEGMENT
+from spendsieve.schema import CHANNEL_DAY, SEGMENT
 from spendsieve.sources.snapshots import SnapshotTable
 from spendsieve.streaming.runner import Batch, start
 
 # Batches are summed to channels and days on the map side, so the state needs few partitions at any input size.
 CHANNEL_STATE_PARTITIONS = 2
 
-FLAGGED_SCHEMA = ", ".join(f"{dimension} string" for dimension in SEGMENT) + (
-    f", total_spend {MONEY}, total_revenue {MONEY}, roas {RATE}, is_flagged boolean, last_date date"
-    f", median_spend {MONEY_PERCENTILE}, p25_roas {RATE_PERCENTILE}"
-)
-
 
 def track_channels(
     facts: DataFrame, report: SnapshotTable, checkpoint: str, every: str | None = None
@@ -79,25 +75,15 @@ def track_weekly_change(
 
 
 def track_flagged_segments(
-    facts: DataFrame, segments: SnapshotTable, figures: SnapshotTable, checkpoint: str, every: str | None = None
+    facts: DataFrame, segments: SegmentTotals, figures: SnapshotTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every segment's totals and wasted-spend flag current, and append the headline to ``figures`` per batch.
-
-    Any batch can move the thresholds, so all segments are judged again, including those that got no new rows.
-    """
-    segments.create(FLAGGED_SCHEMA)
+    """Upsert each batch into the segment totals, and append the flagged count and wasted spend to ``figures``."""
+    segments.create()
 
     def update(added: DataFrame, batch: Batch) -> None:
-        stored = segments.snapshot()
-        if not batch.is_in(stored):
-            so_far = segments.read(stored).selectExpr(
-                *SEGMENT, "total_spend AS ad_spend", "total_revenue AS revenue", "last_date AS event_date"
-            )
-            combined = so_far.unionByName(added.select(*so_far.columns))
-            flagged = with_flag(materialize(returns(combined, SEGMENT, F.expr("max(event_date) AS last_date"))))
-            columns = (*SEGMENT, *RETURN_COLUMNS, "is_flagged", "last_date", "median_spend", "p25_roas")
-            stored = segments.commit(segments.stage(flagged.select(*columns), batch.note), stored)
-        headline = segments.read(stored).select(F.expr(f"{batch.batch_id}L AS batch_id"), *waste_figures())
+        if not batch.is_in(segments.snapshot()):
+            segments.add(added, batch.note)
+        headline = segments.flagged().select(F.expr(f"{batch.batch_id}L AS batch_id"), *waste_figures())
         batch.append_once(figures, headline)
 
     return start(facts.select(*SEGMENT, "ad_spend", "revenue", "event_date"), update, checkpoint, every)

@@ -11,7 +11,7 @@ from spendsieve.operators.totals import performance
 from spendsieve.runtime import in_parallel, materialize
 from spendsieve.schema import MONEY, RATE
 from spendsieve.sources.snapshots import SnapshotTable
-from spendsieve.streaming.runner import Batch, start
+from spendsieve.streaming.runner import ROCKSDB, Batch, start
 
 ANSWER_SCHEMA = (
     f"request_id bigint, platform string, total_spend {MONEY}, total_revenue {MONEY}, total_conversions bigint, "
@@ -32,7 +32,7 @@ def answer_channel_requests(
     """Append one row per request and channel to ``answers``, and one per request with a bad date to ``errors``.
 
     The facts are condensed once, when the stream starts, and each batch works out every distinct scope once. A request
-    may be delivered again at any time, so all ids stay in the state store; RocksDB keeps those off the heap.
+    may be delivered again at any time, so all ids stay in the state store, which is RocksDB and not the heap.
     """
     answers.create(ANSWER_SCHEMA)
     errors.create(ERROR_SCHEMA)
@@ -53,4 +53,4 @@ def answer_channel_requests(
         in_parallel(answers.spark, lambda target: batch.append_once(target, outputs[target](calls)), outputs)
 
     first_deliveries = with_defaults(requests.where(F.col("raw_path") == CHANNELS.route)).dropDuplicates(["request_id"])
-    return start(first_deliveries, respond, checkpoint, every, state_partitions=state_partitions)
+    return start(first_deliveries, respond, checkpoint, every, state_partitions=state_partitions, state_store=ROCKSDB)

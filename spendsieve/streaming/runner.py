@@ -1,16 +1,17 @@
 """Reading folders as streams, and starting streams whose batches write to snapshot tables."""
 
-import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spendsieve.runtime import planned_with
 from spendsieve.sources.snapshots import Note, Snapshot, SnapshotTable
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,8 @@ class Batch:
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """The rows of the Parquet files that arrive in a folder or below it, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
@@ -50,10 +51,11 @@ def start(
     every: str | None = None,
     output_mode: str = "append",
     state_partitions: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Run ``on_batch`` at the interval ``every``, such as ``"1 minute"``, or else on what has arrived, and then stop.
 
-    A stream keeps the number of state partitions that it first starts with: ``state_partitions``, or the session's.
+    A stream keeps the ``state_partitions`` and ``state_store`` that it first starts with, by default the session's.
     """
     spark = stream.sparkSession
 
@@ -62,13 +64,6 @@ def start(
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if state_partitions is None:
+    wanted = {_PARTITIONS_SETTING: state_partitions, STATE_STORE_SETTING: state_store}
+    with planned_with(spark, {name: str(value) for name, value in wanted.items() if value is not None}):
         return writer.start()
-    # A starting stream copies the session's settings, so the change is needed only for that moment.
-    with _starting:
-        usual = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)

@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 
 from spendsieve import Scope
-from spendsieve.plans.exports import export_facts, export_reports, refresh_dashboard
+from spendsieve.plans.audits import audit_export
+from spendsieve.plans.exports import export_facts, export_reports, export_static_data, refresh_dashboard
 from spendsieve.plans.service import answer_requests
 from spendsieve.queries.requests import CALLS_SQL, SCOPED_ROAS_BY_CHANNEL_SQL, report_envelope
 from spendsieve.runtime import local_rows
 from spendsieve.schema import REQUEST_SCHEMA
-from spendsieve.sources.snapshots import SnapshotTable
-from tests.support import duck, facts_of
+from tests.support import duck, facts_of, values
 
 
 @pytest.fixture(scope="module")
@@ -23,10 +23,8 @@ def facts(spark):
     return facts_of(spark, [*rows, {"platform": "B", "ad_spend": 0, "event_date": "2025-01-01"}])
 
 
-def objects_in(spark, root: Path) -> list[dict]:
-    (folder,) = SnapshotTable(spark, root).snapshot().folders[""]
-    parts = sorted((root / folder).glob("part-*"))
-    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+def objects_in(folder: Path) -> list[dict]:
+    return [json.loads(line) for part in sorted(folder.rglob("*.json")) for line in part.read_text().splitlines()]
 
 
 def test_envelopes_hold_the_scoped_channel_report(spark, data_dir):
@@ -56,7 +54,7 @@ def test_the_service_writes_pages_and_errors(spark, facts, tmp_path):
     index = answer_requests(requests, facts, str(tmp_path), page_size=4)
     assert [row.answer_id for row in index.orderBy("request_id").collect()] == [0, 0, 2, 3, 4]
 
-    lines = sorted(objects_in(spark, tmp_path / "answers"), key=lambda line: (line["answer_id"], line.get("page")))
+    lines = sorted(objects_in(tmp_path / "answers"), key=lambda line: (line["answer_id"], line.get("page")))
     first, second, empty, unknown, misdated = lines
     assert [(page["count"], page["page"], page["page_count"]) for page in (first, second)] == [(6, 0, 2), (6, 1, 2)]
     assert [result["roas"] for result in first["results"] + second["results"]] == [3, 3.5, 4, 4.5, 5, None]
@@ -67,7 +65,7 @@ def test_the_service_writes_pages_and_errors(spark, facts, tmp_path):
 
 def test_exported_reports_spell_out_defaults_dates_and_nulls(spark, facts, tmp_path):
     export_reports(facts, str(tmp_path))
-    (answer,) = objects_in(spark, tmp_path / "rolling-roas")
+    (answer,) = objects_in(tmp_path / "rolling-roas")
     assert (answer["route"], answer["count"]) == ("/rolling-roas", 2)
     assert answer["params"] == {"start_date": "1970-01-01", "end_date": "2100-01-01", "channel": None}
     assert answer["results"] == [
@@ -77,18 +75,34 @@ def test_exported_reports_spell_out_defaults_dates_and_nulls(spark, facts, tmp_p
 
 
 def test_a_new_export_replaces_the_last(spark, facts, tmp_path):
-    export_facts(facts, str(tmp_path))
-    export_facts(facts.where("platform = 'B'"), str(tmp_path))
+    (tmp_path / "_notes.txt").write_text("someone else's")
+    export_facts(facts.repartition(3), str(tmp_path))
+    export_facts(facts.where("platform = 'B'").coalesce(1), str(tmp_path))
+    assert values(spark.read.json(str(tmp_path)), "platform") == ["B"]
+    assert [path.read_text() for path in tmp_path.glob("_*")] == ["someone else's"]
     segment = {"platform": "B", "campaign_type": "Search", "industry": "Retail", "country": "C1"}
-    assert objects_in(spark, tmp_path) == [
+    assert objects_in(tmp_path) == [
         {"event_date": "2025-01-01", **segment, "ad_spend": 0, "conversions": 10, "revenue": 800}
     ]
 
 
 def test_the_dashboard_delivers_every_panel_for_its_scope(spark, facts, tmp_path, as_if_large):
     refresh_dashboard(facts, str(tmp_path), Scope.period("q1", channel="A"))
-    table = [(row["segment_key"], row["is_flagged"]) for row in objects_in(spark, tmp_path / "segments")]
+    table = [(row["segment_key"], row["is_flagged"]) for row in objects_in(tmp_path / "segments")]
     assert table == [(f"A|Search|Retail|C{n}", n == 4) for n in (4, 3, 2, 1, 0)]
-    assert objects_in(spark, tmp_path / "trend") == [{"week_start": "2024-01-01", "spend": 1000, "revenue": 4000}]
-    assert [row["platform"] for row in objects_in(spark, tmp_path / "channels")] == ["A"]
-    assert objects_in(spark, tmp_path / "headline")[0]["total_wasted_spend"] == 200
+    assert objects_in(tmp_path / "trend") == [{"week_start": "2024-01-01", "spend": 1000, "revenue": 4000}]
+    assert [row["platform"] for row in objects_in(tmp_path / "channels")] == ["A"]
+    assert objects_in(tmp_path / "headline")[0]["total_wasted_spend"] == 200
+
+
+def test_an_audit_names_the_answers_that_no_longer_follow_from_the_facts(spark, facts, tmp_path):
+    export_static_data(facts, str(tmp_path / "export"))
+    newer = facts.where("platform = 'A' AND country != 'C4'").union(facts_of(spark, [{"platform": "C"}]))
+    export_facts(newer, str(tmp_path / "export" / "facts"))
+    audit = audit_export(spark, str(tmp_path / "export"), str(tmp_path / "found"))
+    counts = {row.report: row[1:] for row in audit.collect()}
+    assert (counts["roas_by_channel"], counts["roas_by_campaign"]) == ((0, 1, 1, 1), (4, 0, 1, 2))
+    findings = objects_in(tmp_path / "found")
+    (changed,) = (row for row in findings if (row["report"], row["outcome"]) == ("roas_by_channel", "changed"))
+    assert (changed["platform"], changed["saved"]["roas"], changed["recomputed"]["roas"]) == ("A", 4, 4.25)
+    assert len(findings) == sum(sum(figures[1:]) for figures in counts.values())

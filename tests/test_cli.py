@@ -61,7 +61,7 @@ def test_stream_then_analyze(run, tmp_path):
     assert run("analyze", "summary")[0]["row_count"] == 1
 
 
-def test_answer_and_export(run, export, tmp_path):
+def test_answer_export_and_audit(spark, run, export, tmp_path, capsys):
     run("load", export)
     calls = [(n, datetime.now(UTC), route, None, None, None) for n, route in enumerate(["/rolling-roas", "/x", None])]
     write_parquet(tmp_path / "requests.parquet", calls, REQUEST_SCHEMA)
@@ -69,6 +69,8 @@ def test_answer_and_export(run, export, tmp_path):
     assert statuses == [{"status": 200, "count": 1}, {"status": 404, "count": 2}]
     outputs = {row["output_name"]: row["record_count"] for row in run("export", "--out", tmp_path / "static")}
     assert (len(outputs), outputs["facts"], outputs["underperformers"]) == (6, 2, 1)
+    assert main(["audit", str(tmp_path / "static"), "--out", str(tmp_path / "findings")], spark) == 0
+    assert [json.loads(line)["equal_rows"] for line in capsys.readouterr().out.splitlines()] == [2, 2, 2, 1, 2]
 
 
 def test_expected_failures_are_reported_without_a_traceback(run, tmp_path):

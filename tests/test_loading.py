@@ -9,15 +9,25 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from spendsieve import ConcurrentCommit, EmptyFeed, FactTable, MissingColumns, Scope, ValueOverflow
-from spendsieve.errors import UnreadableFeed
 from spendsieve.operators.changes import monthly_totals
+from spendsieve.plans.full_run import load_and_report
 from spendsieve.plans.loading import load_csv, load_feed, stage_load
 from spendsieve.plans.merging import Corrections, MonthlySummary, SegmentHistory, merge_and_summarize, merge_corrections
 from spendsieve.queries.uploads import SEGMENT_VERSION_HISTORY_SQL
-from spendsieve.sources.csv_feed import WIDEST_LINE, read_csv_upload
+from spendsieve.sources.csv_feed import read_csv_upload
 from spendsieve.sources.datasets import read_upload_lines, read_uploads
 from spendsieve.sources.snapshots import SnapshotTable
-from tests.support import HEADER, assert_matches_sql, assert_same_rows, csv_line, facts_of, feed_of, settings, values
+from tests.support import (
+    HEADER,
+    assert_matches_sql,
+    assert_same_rows,
+    csv_line,
+    facts_of,
+    feed_of,
+    recorded_plans,
+    settings,
+    values,
+)
 
 
 @pytest.fixture
@@ -67,9 +77,8 @@ def test_an_upload_in_pieces_has_one_header(spark, tmp_path):
         (f"{HEADER.replace('revenue', 'Revenue')}\n{csv_line()}", MissingColumns),
         (f"{HEADER}\n{csv_line()}\n{csv_line(ctr=100)}", ValueOverflow),
         (f"{HEADER}\n{csv_line(ctr='n/a')}", EmptyFeed),
-        (f"{HEADER}\n{csv_line()}{',' * WIDEST_LINE}", UnreadableFeed),
     ],
-    ids=["no bytes", "misspelt column", "value too large", "no good row", "endless line"],
+    ids=["no bytes", "misspelt column", "value too large", "no good row"],
 )
 def test_a_refused_load_leaves_the_old_rows(table, tmp_path, content, refusal):
     (tmp_path / "feed.csv").write_text(content)
@@ -189,3 +198,38 @@ def test_compaction_keeps_rows_and_note_and_frees_the_old_folders(spark, table):
     assert_same_rows(table.read().collect(), before)
     assert (len(table.read().inputFiles()), table.snapshot().note) == (2, {"batch": 1, "last_id": 3})
     assert (len(table.unused_folders()), table.unused_folders(versions_kept=2)) == (3, [])
+
+
+def test_a_table_removes_only_the_replaced_folders_that_it_wrote_itself(spark, table):
+    reopened = FactTable(spark, table.root)
+    reopened.append(facts_of(spark, [{}]))
+    reopened.compact()
+    (left,) = reopened.remove_own_unused()
+    assert reopened.unused_folders() == [left] and table.read(table.snapshot(1)).count() == 2
+    assert (table.remove_own_unused(), table.unused_folders(), table.read().count()) == ([], [], 3)
+
+
+def test_a_compaction_that_is_interrupted_or_pointless_changes_nothing(spark, table, monkeypatch):
+    base = table.append(facts_of(spark, [{}]))
+    assert table.compact(file_bytes=100) == base
+    monkeypatch.setattr(table, "commit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        table.compact()
+    assert (table.snapshot(), table.read().count()) == (base, 3)
+
+
+def test_a_load_stores_its_rows_once_on_the_way_and_writes_one_file_a_month(spark, table, tmp_path):
+    rows = [{"event_date": f"2024-0{1 + number % 3}-15"} for number in range(300)]
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *(csv_line(**row) for row in rows)]))
+    for load, feed in [(load_feed, feed_of(spark, rows).repartition(16)), (load_csv, str(tmp_path / "feed.csv"))]:
+        with recorded_plans() as checkpoints, settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+            assert load(feed, table).rows_kept == 300
+        assert (len(checkpoints), table.file_count()) == (1, 3)
+
+
+def test_a_whole_run_with_a_wrong_path_or_header_leaves_the_table(table, tmp_path):
+    (tmp_path / "short.csv").write_text("date,platform")
+    for name, error in [("mistyped.csv", FileNotFoundError), ("short.csv", MissingColumns)]:
+        with pytest.raises(error):
+            load_and_report(str(tmp_path / name), table, str(tmp_path / "reports"))
+    assert table.read().count() == 2

@@ -13,13 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from spendsieve import FactTable
 from spendsieve.operators import trends, waste
 from spendsieve.operators.totals import performance, segment_returns
+from spendsieve.plans.merging import SegmentTotals
 from spendsieve.schema import FACT_SCHEMA, FEED_SCHEMA, REQUEST_SCHEMA
 from spendsieve.sources.landing import announce_files
 from spendsieve.sources.snapshots import SnapshotTable
 from spendsieve.streaming import facts as fact_streams
 from spendsieve.streaming.feed import clean_stream
 from spendsieve.streaming.requests import answer_channel_requests
-from spendsieve.streaming.runner import read_arrivals
+from spendsieve.streaming.runner import ROCKSDB, STATE_STORE_SETTING, read_arrivals
 from spendsieve.streaming.uploads import refresh_on_arrival, track_headline_figures
 from tests import awkward
 from tests.support import HEADER, assert_same_rows, csv_line, facts_of, feed_rows, values, write_parquet
@@ -92,7 +93,7 @@ def test_a_running_stream_publishes_after_every_batch(spark, tmp_path):
 
 def test_flags_follow_the_final_thresholds(spark, tmp_path, halves):
     inbox = tmp_path / "inbox"
-    segments, figures = SnapshotTable(spark, tmp_path / "segments"), SnapshotTable(spark, tmp_path / "figures")
+    segments, figures = SegmentTotals(spark, tmp_path / "segments"), SnapshotTable(spark, tmp_path / "figures")
 
     def start(checkpoint="checkpoint"):
         facts = read_arrivals(spark, str(inbox), FACT_SCHEMA)
@@ -100,7 +101,7 @@ def test_flags_follow_the_final_thresholds(spark, tmp_path, halves):
 
     deliver(start, inbox, FACT_SCHEMA, *halves, figures, after_commit=False)
     expected = waste.with_flag(segment_returns(spark.read.parquet(str(inbox)))).drop("median_roas")
-    assert_same_rows(segments.read().select(expected.columns).collect(), expected.collect())
+    assert_same_rows(segments.flagged().select(expected.columns).collect(), expected.collect())
     published = sorted(values(figures.read(), "batch_id", "flagged_segments"))
     assert (len(published), published[-1]) == (2, (1, expected.where("is_flagged").count()))
 
@@ -108,6 +109,16 @@ def test_flags_follow_the_final_thresholds(spark, tmp_path, halves):
         start("fresh").awaitTermination()
 
 
+def test_one_new_fact_rewrites_one_bucket_but_can_flag_a_segment_in_another(spark, tmp_path):
+    earlier = facts_of(spark, [{"country": f"C{n}", "revenue": 100 * n} for n in range(9)])
+    before = SegmentTotals(spark, tmp_path, buckets=32).add(earlier)
+    segments = SegmentTotals(spark, tmp_path)
+    assert sorted(values(segments.flagged().where("is_flagged"), "country")) == ["C0", "C1"]
+    after = segments.add(facts_of(spark, [{"country": "C0", "ad_spend": 0, "revenue": 5000}]))
+    assert len(before.folders) > 5 and sum(after.folders[part] != before.folders[part] for part in after.folders) == 1
+    assert sorted(values(segments.flagged().where("is_flagged"), "country")) == ["C1", "C2"]
+
+
 def test_each_feed_row_reaches_one_output_once(spark, tmp_path):
     inbox = tmp_path / "inbox"
     table, quarantine = FactTable(spark, tmp_path / "facts"), SnapshotTable(spark, tmp_path / "quarantine")
@@ -138,6 +149,8 @@ def test_a_request_delivered_twice_is_answered_once(spark, tmp_path):
     answered = sorted(values(answers.read(), "request_id", "platform", "total_spend"))
     assert answered == [(0, "A", 400), (0, "B", 200), (2, "A", 400)]
     assert values(errors.read(), "request_id") == [1]
+    assert ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "1").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING) != ROCKSDB
 
 
 class Landing:
