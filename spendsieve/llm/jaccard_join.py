@@ -173,7 +173,7 @@ def _classes(
     bucket_shingles: int = BUCKET_SHINGLES,
     tile_sets: int = TILE_SETS,
 ) -> DataFrame:
-    """Per input row: ``key``, ``doc_id``, ``size``, and unless its set is empty, its class's ``root`` and ``least_id``."""
+    """Per input row: ``key``, ``doc_id``, ``size``, and if it has words, its class's ``root`` and ``least_id``."""
     if words_per_shingle < 1 or not 0 < percent <= 100:
         raise ValueError("words_per_shingle must be at least 1, and percent from 1 to 100")
     sets = shingle_sets(docs, key, words_per_shingle, percent, bucket_shingles)

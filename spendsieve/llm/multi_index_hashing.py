@@ -129,11 +129,11 @@ def nearest_neighbours(
     block_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` (from 1), ``vec_id`` and the cosine as ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank`` (from 1), ``vec_id`` and the cosine as ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. Every vector is indexed. Only the rotation is learned from a sample,
     of at most ``sample_rows`` vectors, on which ``radius``, unless it is given, is also set to reach ``recall``. The
-    radius grows for a query that finds fewer than ``k``, so it gets ``k`` rows, or all other vectors if there are fewer.
+    radius grows for a query that finds fewer than ``k``, so it gets ``k`` rows, or all others if there are fewer.
 
     A query never finds its own id, and ties go to the smaller id. Zero vectors take no part; for nulls, odd lengths and
     repeated rows see ``VectorTable``. Without vectors or without queries there are no rows.

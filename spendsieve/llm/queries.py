@@ -48,7 +48,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
-    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.components, other.components)::BIGINT AS score
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_inner_product(query.components, other.components)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id % 100 = 0 AND query.vec_id != other.vec_id
 )
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score

@@ -216,7 +216,7 @@ def _cut_out(texts: pa.Array, covered: pa.Array) -> pa.StructArray:
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else, in any document or the same.
+    """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else, its own document included.
 
     Every input row comes back once, with ``removed_spans`` (the maximal removed runs, as ``start`` and exclusive
     ``stop`` in UTF-8 bytes) and ``kept_bytes``, the rest. A cut may fall inside a character, so ``kept_text`` has the

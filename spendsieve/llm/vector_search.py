@@ -73,7 +73,7 @@ class VectorTable:
         return Block.of(drawn.toArrow(), self.dimensions)
 
     def top_k(self, queries: DataFrame, search: Search, k: int, score_type: str, block_rows: int | None) -> DataFrame:
-        """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest scores, ties to smaller ids."""
+        """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best, ties to smaller ids."""
         dimensions = self.dimensions
         asked = materialize(_one_per_id(_finite(queries)).where(F.array_size("embedding") == dimensions))
         block_rows = block_rows or ceil(BLOCK_COMPONENTS / dimensions)

@@ -100,7 +100,8 @@ def test_an_outburst_is_found_wherever_it_lies_in_a_long_text(toxicity):
 def test_the_network_gradient_matches_finite_differences():
     random = np.random.default_rng(6)
     weights = {name: random.normal(size=value.shape) for name, value in recurrent.initial_weights(3, 2, random).items()}
-    inputs, labels, present = random.normal(size=(5, 4, 3)), np.array([0, 1, 1, 0]), np.arange(5)[:, None] < [5, 3, 1, 4]
+    inputs, labels = random.normal(size=(5, 4, 3)), np.array([0, 1, 1, 0])
+    present = np.arange(5)[:, None] < [5, 3, 1, 4]
 
     def loss() -> float:
         logits = recurrent.logits(weights, inputs, present)
@@ -116,7 +117,8 @@ def test_the_network_gradient_matches_finite_differences():
 
 def test_the_sample_is_bounded_and_ignores_doubtful_labels(spark, docs, labels, rows):
     few, light = (labelled_sample(docs, labels, "toxic", *bounds, seed=0) for bounds in [(20, 10**6), (10**6, 9000)])
-    assert np.bincount(few.labels).tolist() == [10, 10] and 7000 < sum(len(t.as_py().encode()) for t in light.texts) <= 9000
+    assert np.bincount(few.labels).tolist() == [10, 10]
+    assert 7000 < sum(len(text.as_py().encode()) for text in light.texts) <= 9000
     doubtful = local_rows(spark, [(1, 0, 0), (1, 1, 0), (2, 7, 0), (3, 1, 0), (3, 1, 0), (-5, 0, 0)], LABEL_SCHEMA)
     assert labelled_sample(docs, doubtful, "quality", 100, 10**6, 0).texts.to_pylist() == [rows[3][1]]
 

@@ -46,7 +46,8 @@ def rows():
             family.append(words)
         texts += map(" ".join, family)
     steps = [f"w{n}" for n in range(40)]
-    texts += [" ".join(steps[start : start + 13]) for start in range(12)] + [" ".join(steps[26 : 36 + n]) for n in (0, 2)]
+    texts += [" ".join(steps[start : start + 13]) for start in range(12)]
+    texts += [" ".join(steps[26 : 36 + n]) for n in (0, 2)]
     texts += ["Tiny TEXT", "tiny\ttext\n", "text tiny", "Été", "été", texts[0], texts[100]]
     return [*zip(random.permutation(len(texts)).tolist(), texts)]
 
