@@ -27,7 +27,9 @@ PADDING = " \t\x0b\x0c\r"
 
 def _line_hashes(docs: DataFrame, *carried: Column) -> DataFrame:
     """One row for each line that is not blank: the carried columns, ``place`` (from 0) and ``line_hash``."""
-    lines = docs.select(*carried, F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    # In one select, Spark would work out the carried columns anew for every line.
+    texts = docs.select(*carried, "text")
+    lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line")).drop("text")
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(PADDING))).where("line != ''")
     return trimmed.withColumn("line_hash", F.xxhash64("line")).drop("line")
 
