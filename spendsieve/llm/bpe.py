@@ -25,7 +25,7 @@ ENCODING_FIELDS = ("token_ids", "token_starts", "token_ends")
 # The library needs about a kilobyte for each piece that it encodes in one call.
 PIECES_PER_CALL = 1024
 # A task keeps about this many tokens of the distinct pieces that it has met.
-REMEMBERED_TOKENS = 1 << 21
+REMEMBERED_TOKENS = 1 << 20
 
 # The bytes that stand for themselves in a byte-level vocabulary: the printable Latin-1 characters.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -102,8 +102,9 @@ class Spellings:
 class Encoder:
     """Turns Arrow arrays of texts into their ``ENCODING_FIELDS``. A piece seen lately is not merged again."""
 
-    def __init__(self, tokenizer: Callable[[], Tokenizer], spellings: Spellings):
-        self._tokenizer, self._spellings = tokenizer, spellings
+    def __init__(self, tokenizer: Callable[[], Tokenizer], spellings: Spellings, with_offsets: bool = True):
+        self._tokenizer, self._spellings, self._with_offsets = tokenizer, spellings, with_offsets
+        self.fields = ENCODING_FIELDS if with_offsets else ENCODING_FIELDS[:1]
         self._forget()
 
     def _forget(self) -> None:
@@ -125,8 +126,8 @@ class Encoder:
         bounds = np.searchsorted(offsets_of(self._spellings.sizes[self._seen_ids]), flat_bytes(self._seen_pieces)[1])
         ids, offsets = take_sequences(self._seen_ids, bounds, distinct.indices.to_numpy()[seen:])
         offsets = offsets[piece_offsets]
-        columns = (ids, *self._spellings.character_spans(ids, offsets))
-        return pa.StructArray.from_arrays([list_array(flat, offsets) for flat in columns], ENCODING_FIELDS)
+        columns = (ids, *self._spellings.character_spans(ids, offsets)) if self._with_offsets else (ids,)
+        return pa.StructArray.from_arrays([list_array(flat, offsets) for flat in columns], self.fields)
 
 
 class ByteBpe:
@@ -147,20 +148,20 @@ class ByteBpe:
         return cls(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))))
 
 
-def encode_documents(docs: DataFrame, codec: ByteBpe) -> DataFrame:
-    """The documents with ``token_ids``, and with ``token_starts`` and ``token_ends`` as character offsets in the text.
+def encode_documents(docs: DataFrame, codec: ByteBpe, with_offsets: bool = True) -> DataFrame:
+    """The documents with ``token_ids``, and ``with_offsets`` also ``token_starts`` and ``token_ends``, in characters.
 
     Ends are exclusive, and each token that holds a part of a character covers all of it. Texts are encoded whole and
     without special tokens, whose spellings are ordinary text. Null and empty texts have no tokens, and bytes that are
     no UTF-8 are encoded as U+FFFD. Each row is encoded on its own, repeated or not, and nothing is shuffled; an empty
     table gives no rows.
     """
-    returns = ", ".join(f"{field} array<int>" for field in ENCODING_FIELDS)
     # As a broadcast, the tokenizer is rebuilt once per worker and not once per task.
     shared, encoding = docs.sparkSession.sparkContext.broadcast(codec.tokenizer), spare_name(docs, "encoding")
-    encode = column_function(docs.sparkSession, Encoder(lambda: shared.value, codec.spellings), returns)
+    encoder = Encoder(lambda: shared.value, codec.spellings, with_offsets)
+    encode = column_function(docs.sparkSession, encoder, ", ".join(f"{field} array<int>" for field in encoder.fields))
     encoded = docs.withColumn(encoding, encode(valid_text()))
-    return encoded.withColumns({field: F.col(encoding)[field] for field in ENCODING_FIELDS}).drop(encoding)
+    return encoded.withColumns({field: F.col(encoding)[field] for field in encoder.fields}).drop(encoding)
 
 
 def decode_documents(encoded: DataFrame, codec: ByteBpe) -> DataFrame:

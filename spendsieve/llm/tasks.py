@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
+Result = TypeVar("Result")
 
-# Text operators need some twenty times a batch's size to work in, which is too much at Spark's default of 64 MiB.
+# Text operators need up to forty times a batch's size to work in, which is too much at Spark's default of 64 MiB.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = "4m"
+BATCH_BYTES = "2m"
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -23,10 +25,18 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def _tidy(function: Callable[..., Result], *batches: object) -> Result:
+    """Call a function, and give its working memory back to the system. An idle worker would otherwise sit on it."""
+    result = function(*batches)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result
+
+
 def column_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns."""
     _prepare(spark)
-    return F.arrow_udf(lambda *arrays: function(*arrays), returns)
+    return F.arrow_udf(lambda *arrays: _tidy(function, *arrays), returns)
 
 
 def map_partitions(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
@@ -37,13 +47,13 @@ def map_partitions(rows: DataFrame, function: Callable[[Batches], Batches], sche
 
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Turn each batch of rows into any number of other rows."""
-    return map_partitions(rows, lambda batches: map(function, batches), schema)
+    return map_partitions(rows, lambda batches: (_tidy(function, batch) for batch in batches), schema)
 
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a function to each group. The caller must have bounded the groups' size."""
     _prepare(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+    return rows.groupBy(*keys).applyInArrow(lambda group: _tidy(function, group), schema)
 
 
 def map_buckets(rows: DataFrame, buckets: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -58,4 +68,4 @@ def map_bucket_pairs(
     """Apply a function to the rows that two tables have in each ``bucket``. Either side may be empty."""
     _prepare(left.sparkSession)
     paired = left.groupBy("bucket").cogroup(right.groupBy("bucket"))
-    return paired.applyInArrow(lambda first, second: function(first, second), schema)
+    return paired.applyInArrow(lambda first, second: _tidy(function, first, second), schema)
