@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeated or not. A null or empty text has none."""
-    encoded = encode_documents(docs.select(*COLUMNS), ByteBpe.load())
+    encoded = encode_documents(docs.select(*COLUMNS), ByteBpe.load(), with_offsets=False)
     return encoded.selectExpr("doc_id", "lang", "source", "bigint(array_size(token_ids)) AS n_tokens", "token_ids")
 
 
