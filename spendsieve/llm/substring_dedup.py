@@ -147,6 +147,15 @@ def _repeats_in_bucket(segments: pa.Table, window: int) -> pa.Table:
     return pa.table({name: segments[name].take(owner) for name in SEGMENT} | places)
 
 
+def _maximal_ranges(found: DataFrame) -> DataFrame:
+    """Join the ranges of each ``key`` that overlap or touch."""
+    in_order = "PARTITION BY key ORDER BY start, stop"
+    reached = f"max(stop) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = found.selectExpr("*", f"start > {reached} AS follows_gap")
+    runs = marked.selectExpr("*", f"count_if(follows_gap) OVER ({in_order}) AS run")
+    return runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+
+
 def _repeats_among_variants(
     texts: DataFrame, variants: DataFrame, window: int, longer_anchors: Sequence[int], bucket_bytes: int
 ) -> Iterator[DataFrame]:
@@ -173,7 +182,9 @@ def _repeats_among_variants(
         yield map_buckets(dealt, buckets, sort, "anchor long, digest long, first int, last int")
     if measured["crowded"]:
         crowded = segments.where("is_crowded").selectExpr("(anchor, digest) AS key", "1L AS copies", "data")
-        yield _repeated_ranges(crowded, window, longer_anchors, bucket_bytes).select("key.*", "start", "stop")
+        # Longer anchors give many short ranges, each of which would be sent to every copy of its segment.
+        found = _maximal_ranges(_repeated_ranges(crowded, window, longer_anchors, bucket_bytes))
+        yield found.select("key.*", "start", "stop")
 
 
 def _repeated_ranges(texts: DataFrame, window: int, anchor_sizes: Sequence[int], bucket_bytes: int) -> DataFrame:
