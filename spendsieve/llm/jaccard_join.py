@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from spendsieve.llm.arrays import flat_lists, owners_of
 from spendsieve.llm.components import connected_components
-from spendsieve.llm.corpus import row_key, spare_name
+from spendsieve.llm.corpus import RowKey, row_key, spare_name
 from spendsieve.llm.shingles import BUCKET_SHINGLES, FREQUENCY_SHIFT, shingle_sets
 from spendsieve.llm.tasks import map_groups
 from spendsieve.runtime import materialize
@@ -166,7 +166,7 @@ def _connections(sets: DataFrame, percent: int, boundary: int | None, tile_sets:
 
 def _classes(
     docs: DataFrame,
-    key: Column,
+    key: RowKey,
     words_per_shingle: int,
     percent: int,
     boundary: int | None = None,
@@ -202,7 +202,7 @@ def similarity_classes(
 
     ``boundary`` fixes the longest light prefix. Like the sizes of buckets and tiles, it never changes the result.
     """
-    classes = _classes(docs, row_key(docs).column, words_per_shingle, percent, boundary, bucket_shingles, tile_sets)
+    classes = _classes(docs, row_key(docs), words_per_shingle, percent, boundary, bucket_shingles, tile_sets)
     return classes.selectExpr("doc_id", "size AS n_shingles", "coalesce(least_id, doc_id) AS component_id")
 
 
@@ -214,7 +214,7 @@ def drop_near_duplicates(
     Documents without words are each a class of their own. Of repeated rows one stays, with or without words.
     """
     key, identity = spare_name(docs, "key"), row_key(docs)
-    classes = _classes(docs, identity.column, words_per_shingle, percent)
+    classes = _classes(docs, identity, words_per_shingle, percent)
     first = F.expr("min_by(key, (doc_id IS NULL, doc_id, key))").alias(key)
     keepers = classes.groupBy(F.coalesce("root", "key")).agg(first).select(key)
     kept = docs.withColumn(key, identity.column).join(keepers, key, "left_semi")

@@ -70,7 +70,7 @@ def remove_lines(docs: DataFrame, line_hashes: DataFrame) -> DataFrame:
     key, places, lines = (spare_name(docs, name) for name in ("key", "places", "lines"))
     identity = row_key(docs).column
     listed = join_lookup(_line_hashes(docs, identity.alias(key)), line_hashes, ["line_hash"], "left_semi")
-    removals = listed.groupBy(key).agg(F.collect_set("place").alias(places))
+    removals = materialize(listed.groupBy(key).agg(F.collect_set("place").alias(places)))
 
     marked = docs.withColumn(key, identity).join(removals, key, "left").withColumn(lines, F.split("text", "\n"))
     kept_places = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), places)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendsieve.llm.arrays import (
@@ -27,6 +27,7 @@ from spendsieve.llm.arrays import (
     scramble,
     wrapping_sums,
 )
+from spendsieve.llm.corpus import RowKey
 from spendsieve.llm.tasks import map_batches, map_bucket_pairs, map_buckets
 from spendsieve.llm.words import split_words, word_hashes
 from spendsieve.runtime import materialize, materialize_measured, shuffle_partitions
@@ -163,10 +164,10 @@ def _assemble(token_cells: pa.Table, size_cells: pa.Table, percent: int) -> pa.T
 
 
 def shingle_sets(
-    docs: DataFrame, key: Column, words_per_shingle: int, percent: int, bucket_shingles: int = BUCKET_SHINGLES
+    docs: DataFrame, key: RowKey, words_per_shingle: int, percent: int, bucket_shingles: int = BUCKET_SHINGLES
 ) -> ShingleSets:
     """The sets of all documents. A set with less than ``percent`` of its shingles in other documents is not listed."""
-    texts = docs.select(key.alias("key"), F.col("doc_id").cast("long"), "text")
+    texts = docs.select(key.column.alias("key"), F.col("doc_id").cast("long"), "text")
     sampled_share = HOT_SIGHTINGS / (HOT_SHARE * bucket_shingles)
     describe = partial(_describe, words_per_shingle=words_per_shingle, sampled_share=sampled_share)
     described, measured = materialize_measured(
@@ -182,7 +183,7 @@ def shingle_sets(
 
     buckets = max(ceil(measured["shingles"] / bucket_shingles), shuffle_partitions(docs.sparkSession))
     deal = partial(_deal_shingles, words_per_shingle=words_per_shingle, hot=hot, buckets=buckets)
-    dealt = map_batches(texts, deal, _CELLS)
+    dealt = map_batches(texts if key.is_unique else texts.dropDuplicates(["key"]), deal, _CELLS)
     tokens = map_buckets(dealt, buckets, partial(_name_shared, hot=hot, buckets=buckets), _CELLS)
     sizes = map_batches(distinct.select("key", "size"), partial(_deal_sizes, buckets=buckets), _CELLS)
     shared = map_bucket_pairs(tokens, sizes, partial(_assemble, percent=percent), _SETS)

@@ -6,9 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from spendsieve.llm.components import connected_components
+from spendsieve.llm.corpus import row_key
 from spendsieve.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, similarity_classes
 from spendsieve.llm.shingles import FREQUENCY_SHIFT, TOP_FREQUENCY, shingle_sets
 from spendsieve.runtime import local_rows
@@ -81,11 +81,16 @@ def test_one_document_of_each_class_stays(spark):
 
 def test_a_shingle_in_every_document_gets_one_token_from_all_buckets(spark):
     docs = spark.range(600).selectExpr("id AS doc_id", "concat('a b c d e ', id div 2) AS text")
-    shared = shingle_sets(docs, F.col("doc_id"), 5, 80, bucket_shingles=500).shared.collect()
+    shared = shingle_sets(docs, row_key(docs), 5, 80, bucket_shingles=500).shared.collect()
     assert len(shared) == 300 and len({row.tokens[1] for row in shared}) == 1
     assert {tuple(token >> FREQUENCY_SHIFT for token in row.tokens) for row in shared} == {(2, TOP_FREQUENCY)}
 
 
+def test_a_flood_of_identical_rows_does_not_lengthen_its_set(spark):
+    docs = spark.range(3000).selectExpr("least(id, 1) AS doc_id", "'a b c d e f' AS text")
+    assert [len(row.tokens) for row in shingle_sets(docs, row_key(docs), 5, 80).shared.collect()] == [2]
+
+
 def test_long_lists_move_the_boundary_up():
     def boundary(list_length: int) -> int:
         return cheapest_boundary([(length, 10, 10 * length * list_length) for length in range(1, 100)])
