@@ -9,12 +9,15 @@ A raw feed has the 14 fields as text, beside any columns that identify its rows.
 Repeated rows stay. So do rows whose stated ratios disagree with their counts; those are only flagged.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendsieve.errors import MissingColumns
 from spendsieve.functions.text import all_plain, finite, stripped, to_day, to_decimal, to_number
 from spendsieve.operators.filters import filter_in_place
-from spendsieve.schema import COUNTS, FIELD_TYPES, FIELDS, METRICS, SEGMENT
+from spendsieve.schema import COUNTS, FIELD_TYPES, FIELDS, HEADER_NAMES, METRICS, SEGMENT
 
 # A stated ratio drifts when it is off by over this share of the recomputed one, taken as at least the floor.
 DRIFT_TOLERANCE = 0.02
@@ -32,6 +35,16 @@ _FAULTS = {
 REJECT_REASONS = tuple(_FAULTS)
 
 
+def canonical_columns(export: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """A raw feed from a table whose columns have the CSV header's names: ``keep``, then the 14 fields as text.
+
+    Other columns are dropped. Raises ``MissingColumns`` unless all 14 are there, spelled exactly.
+    """
+    if missing := [name for name in HEADER_NAMES.values() if name not in export.columns]:
+        raise MissingColumns(missing)
+    return export.select(*keep, *(F.expr(f"string(`{name}`) AS {field}") for field, name in HEADER_NAMES.items()))
+
+
 def _identity(raw: DataFrame) -> list[str]:
     return [name for name in raw.columns if name not in FIELDS]
 

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from spendsieve import MissingColumns, ValueOverflow
 from spendsieve.functions.text import csv_fields
 from spendsieve.operators import cleaning
-from spendsieve.plans.loading import validated_rows, with_audit_columns
+from spendsieve.plans.loading import numbered_facts, validated_rows
 from spendsieve.queries.cleaning import audit_columns
 from spendsieve.runtime import local_rows
 from spendsieve.schema import FIELDS
@@ -66,8 +66,8 @@ def test_only_kept_rows_can_overflow(spark):
 
 
 def test_ids_have_no_gaps_and_rows_share_the_given_load_time(spark):
-    kept, _ = validated_rows(feed_of(spark, [{"country": "X"}, {"country": ""}, {"country": "Y"}]))
-    facts = with_audit_columns(kept, datetime(1970, 1, 2, tzinfo=UTC)).selectExpr("*", "unix_seconds(loaded_at) AS at")
+    feed = feed_of(spark, [{"country": "X"}, {"country": ""}, {"country": "Y"}])
+    facts = numbered_facts(feed, datetime(1970, 1, 2, tzinfo=UTC))[0].selectExpr("*", "unix_seconds(loaded_at) AS at")
     assert values(facts, "id", "country", "at") == [(1, "X", 86400), (2, "Y", 86400)]
 
 
