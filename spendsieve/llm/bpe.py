@@ -7,18 +7,19 @@ tokens before it reads any of them as text.
 
 import base64
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from spendsieve.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of, take_sequences
+from spendsieve.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of
 from spendsieve.llm.corpus import spare_name, valid_text
-from spendsieve.llm.tasks import column_function
+from spendsieve.llm.tasks import column_function, once_per_worker
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 ENCODING_FIELDS = ("token_ids", "token_starts", "token_ends")
@@ -73,6 +74,7 @@ class Spellings:
 
     def __init__(self, vocabulary: Mapping[str, int]):
         to_bytes = {ord(character): byte for byte, character in byte_characters().items()}
+        self._known = np.array(sorted(vocabulary.values()), np.int32)
         # One more id than the vocabulary has, which stands in for all unknown ones.
         self._unknown = max(vocabulary.values()) + 1
         spelled = ["\N{REPLACEMENT CHARACTER}".encode()] * (self._unknown + 1)
@@ -84,6 +86,11 @@ class Spellings:
         self._characters_begun = np.diff(offsets_of(is_lead)[self._offsets]).astype(np.int32)
         self._characters_touched = self._characters_begun + ~is_lead[self._offsets[:-1]]
 
+    def tokenizer(self) -> Tokenizer:
+        """A new tokenizer for these tokens. It takes less than half the memory of one that is unpickled."""
+        spelled = binary_array(self._bytes, self._offsets).take(self._known)
+        return _tokenizer_from_ranks(dict(zip(spelled.to_pylist(), self._known.tolist())))
+
     def character_spans(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The characters of its text at which each token starts and ends."""
         characters = offsets_of(self._characters_begun[ids])
@@ -108,24 +115,39 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._seen_pieces, self._seen_ids = pa.array([], pa.binary()), np.zeros(0, np.int32)
+        self._seen_pieces, self._seen_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def _merge(self, pieces: pa.Array) -> Iterator[np.ndarray]:
+    def _merge(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each piece."""
+        merged = [np.zeros(0, np.int32)]
         for start in range(0, len(pieces), PIECES_PER_CALL):
             some = pieces[start : start + PIECES_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            yield np.array(self._tokenizer().encode(some, is_pretokenized=True, add_special_tokens=False).ids, np.int32)
+            encoding = self._tokenizer().encode(some, is_pretokenized=True, add_special_tokens=False)
+            merged.append(np.array(encoding.ids, np.int32))
+        ids = np.concatenate(merged)
+        return list_array(ids, np.searchsorted(offsets_of(self._spellings.sizes[ids]), flat_bytes(pieces)[1]))
+
+    def _numbers(self, pieces: pa.Array) -> pa.Array:
+        """The place of each piece among those seen. New ones are merged and added first."""
+        if len(self._seen_ids.values) > REMEMBERED_TOKENS:
+            self._forget()
+        distinct = pieces.dictionary_encode()
+        # The pieces seen are looked up among those of the batch, which make the smaller hash table.
+        in_batch = pc.index_in(self._seen_pieces, distinct.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct.dictionary), -1, np.int32)
+        numbers[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._seen_pieces) + np.arange(len(new))
+        unseen = distinct.dictionary.take(new)
+        self._seen_pieces = pa.concat_arrays([self._seen_pieces, unseen])
+        self._seen_ids = pa.concat_arrays([self._seen_ids, self._merge(unseen)])
+        return pa.array(numbers).take(distinct.indices)
 
     def __call__(self, texts: pa.Array) -> pa.StructArray:
-        if len(self._seen_ids) > REMEMBERED_TOKENS:
-            self._forget()
-        (pieces, piece_offsets), seen = _independent_pieces(texts), len(self._seen_pieces)
-        distinct = pa.concat_arrays([self._seen_pieces, pieces]).dictionary_encode()
-        self._seen_ids = np.concatenate([self._seen_ids, *self._merge(distinct.dictionary[seen:])])
-        self._seen_pieces = distinct.dictionary
-
-        bounds = np.searchsorted(offsets_of(self._spellings.sizes[self._seen_ids]), flat_bytes(self._seen_pieces)[1])
-        ids, offsets = take_sequences(self._seen_ids, bounds, distinct.indices.to_numpy()[seen:])
-        offsets = offsets[piece_offsets]
+        pieces, piece_offsets = _independent_pieces(texts)
+        numbers = self._numbers(pieces)
+        tokens, offsets = flat_lists(self._seen_ids.take(numbers))
+        ids, offsets = tokens.to_numpy(), offsets[piece_offsets]
         columns = (ids, *self._spellings.character_spans(ids, offsets)) if self._with_offsets else (ids,)
         return pa.StructArray.from_arrays([list_array(flat, offsets) for flat in columns], self.fields)
 
@@ -156,9 +178,8 @@ def encode_documents(docs: DataFrame, codec: ByteBpe, with_offsets: bool = True)
     no UTF-8 are encoded as U+FFFD. Each row is encoded on its own, repeated or not, and nothing is shuffled; an empty
     table gives no rows.
     """
-    # As a broadcast, the tokenizer is rebuilt once per worker and not once per task.
-    shared, encoding = docs.sparkSession.sparkContext.broadcast(codec.tokenizer), spare_name(docs, "encoding")
-    encoder = Encoder(lambda: shared.value, codec.spellings, with_offsets)
+    encoding = spare_name(docs, "encoding")
+    encoder = Encoder(once_per_worker(docs.sparkSession, codec.spellings.tokenizer), codec.spellings, with_offsets)
     encode = column_function(docs.sparkSession, encoder, ", ".join(f"{field} array<int>" for field in encoder.fields))
     encoded = docs.withColumn(encoding, encode(valid_text()))
     return encoded.withColumns({field: F.col(encoding)[field] for field in encoder.fields}).drop(encoding)

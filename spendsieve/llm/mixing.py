@@ -78,7 +78,8 @@ def _schedule(sources: DataFrame, quotas: Sequence[int], block_words: int, lanes
         column_function(spark, stream_of, "int")("id").alias("stream"),
         F.expr(f"id div {slots // lanes + 1} AS lane"),
     )
-    ranked = materialize(_with_sum_before(drawn, "1", ["slot"], "block"))
+    # Unless the draws are stored, Spark repeats them for the join's null test, in a second Python worker per task.
+    ranked = materialize(_with_sum_before(materialize(drawn), "1", ["slot"], "block"))
 
     served = sources.join(ranked.groupBy("stream").count(), "stream", "left")
     short = served.selectExpr("stream", "coalesce(count, 0) AS got", f"ceil(quota / {block_words}) AS due")

@@ -33,6 +33,18 @@ def _tidy(function: Callable[..., Result], *batches: object) -> Result:
     return result
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Result]) -> Callable[[], Result]:
+    """``build``, with its result kept by each Python worker from one task to the next, for as long as tasks use it."""
+    kept = spark.sparkContext.broadcast([])
+
+    def built() -> Result:
+        if not kept.value:
+            kept.value.append(build())
+        return kept.value[0]
+
+    return built
+
+
 def column_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns."""
     _prepare(spark)

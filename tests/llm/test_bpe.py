@@ -49,6 +49,22 @@ def test_a_batch_encodes_as_its_texts_do_one_by_one(codec, encoder, independent,
         assert decoded == (text or "").encode()
 
 
+@pytest.mark.parametrize("remembered", [0, 5, 1000])
+def test_forgetting_pieces_changes_no_ids(codec, independent, monkeypatch, remembered):
+    monkeypatch.setattr("spendsieve.llm.bpe.REMEMBERED_TOKENS", remembered)
+    encode = Encoder(lambda: codec.tokenizer, codec.spellings, with_offsets=False)
+    for texts in (["kalo mi kalo"], [], ["mi néturaso, kalo", ""], ["kalo mi kalo"], ["kalo mi kalo"]):
+        found = encode(pa.array(texts, pa.string())).field("token_ids").to_pylist()
+        assert found == [independent.encode_ordinary(text) for text in texts]
+
+
+def test_a_tokenizer_is_rebuilt_from_spellings_with_unused_ids():
+    sparse = ByteBpe({bytes([byte]): byte for byte in range(256)} | {b"ab": 300, b"abc": 305})
+    rebuilt = sparse.spellings.tokenizer()
+    assert rebuilt.get_vocab() == sparse.tokenizer.get_vocab()
+    assert rebuilt.encode("abcab").ids == [305, 300]
+
+
 def test_documents_survive_the_round_trip(spark, codec, independent):
     rows = [*odd_rows(), (1, "x" * 50_000), (2, " " * 3000 + "end")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -7,6 +7,7 @@ import pytest
 
 from spendsieve.llm.mixing import plan_mix, source_targets
 from tests.llm.support import assert_carries_columns, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.support import recorded_plans
 
 BLOCK = 50
 
@@ -98,3 +99,9 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, texts):
     empty = plan_mix(documents(spark, enumerate(texts)), (1,))
     assert [(row.target, row.taken) for row in empty.usage().collect()] == [(0, 0)] * len(texts)
     assert empty.documents().collect() == []
+
+
+def test_slots_are_drawn_in_a_single_python_step(spark, rows):
+    with recorded_plans() as plans:
+        plan_mix(documents(spark, rows), (5, 2, 1), block_words=BLOCK)
+    assert sum(plan.count("ArrowEvalPython") for plan in plans) == 1
