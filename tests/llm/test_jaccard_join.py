@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from spendsieve.llm import jaccard_join
 from spendsieve.llm.components import connected_components
 from spendsieve.llm.corpus import row_key
 from spendsieve.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, similarity_classes
@@ -91,6 +92,22 @@ def test_a_flood_of_identical_rows_does_not_lengthen_its_set(spark):
     assert [len(row.tokens) for row in shingle_sets(docs, row_key(docs), 5, 80).shared.collect()] == [2]
 
 
+@pytest.mark.parametrize("copies", [50, 500])
+def test_near_copies_meet_their_hub_only_under_subsets_that_can_begin_a_link(spark, monkeypatch, copies):
+    sets = spark.range(copies).selectExpr("id AS key", "100L AS size", "sequence(1L, 95L) AS tokens")
+    signatures = jaccard_join._signatures(jaccard_join._with_prefix(sets, 80), boundary=50)
+    monkeypatch.setattr(type(sets), "distinct", lambda meetings: meetings)
+    # A link takes 89 of the 95 tokens, so its first two are among the first 8, which have 28 subsets.
+    assert jaccard_join._candidates(signatures, 80).count() == 28 * (copies - 1)
+
+
+def test_a_link_is_found_if_its_second_shared_token_comes_as_late_as_it_can(spark):
+    shared = [1, *range(100, 179)]
+    sets = [(1, 80, shared), (2, 100, sorted([*shared, *range(2, 22)])), (3, 101, sorted([*shared, *range(30, 51)]))]
+    edges = jaccard_join._connections(local_rows(spark, sets, "key long, size long, tokens array<long>"), 80, 50, 8)
+    assert {frozenset(edge) for edge in edges.collect()} == {frozenset({1, 2})}
+
+
 def test_long_lists_move_the_boundary_up():
     def boundary(list_length: int) -> int:
         return cheapest_boundary([(length, 10, 10 * length * list_length) for length in range(1, 100)])
