@@ -8,8 +8,9 @@ Readers follow the highest number. No write deletes anything, so running queries
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from itertools import chain
 from math import ceil
 from typing import Any
@@ -165,19 +166,35 @@ class SnapshotTable:
         """How many data files the given or the latest version has."""
         return len(self.read(snapshot).inputFiles())
 
+    def _dealt_by_file(self, base: Snapshot, sizes: dict[str, int], file_bytes: int) -> Iterator[DataFrame]:
+        """Tables of all rows, in which each task holds the rows of about one file, as it has to sort all that it gets.
+
+        A partition that fits a file has a task to itself. The others are cut into ranges of the table's order.
+        """
+        small = [partition for partition, size in sizes.items() if self._partition_by and size <= file_bytes]
+        if small:
+            place = F.array_position(F.lit(small), F.col(_PARTITION).cast("string")).cast("int") - 1
+            yield self._keyed(self.read(base, lambda name: name in small)).repartitionById(len(small), place)
+        if large := sizes.keys() - small:
+            rows = self._keyed(self.read(base, lambda name: name in large))
+            files = ceil(sum(sizes[partition] for partition in large) / file_bytes)
+            order = [_PARTITION, *self._sort_by] if self._partition_by else []
+            yield rows.repartitionByRange(files, *order, F.xxhash64(*rows.columns))
+
     def compact(self, file_bytes: int = FILE_BYTES) -> Snapshot:
         """Rewrite the small files that appends leave as files of about ``file_bytes``, unless those are no fewer.
 
         Rows and note stay as they are, so a stream keeps its place. An interrupted compaction changes nothing.
         """
         base = self.snapshot()
-        rows, before = self._keyed(self.read(base)), self.file_count(base)
-        stored_bytes = sum(self._files.size(f"{self.root}/{folder}") for folder in chain(*base.folders.values()))
-        files = ceil(stored_bytes / file_bytes)
-        if before <= max(files, len(base.folders)):
+        sizes = {
+            partition: sum(self._files.size(f"{self.root}/{folder}") for folder in folders)
+            for partition, folders in base.folders.items()
+        }
+        before = self.file_count(base)
+        if before <= max(ceil(sum(sizes.values()) / file_bytes), len(sizes)):
             return base
-        order = [_PARTITION, *self._sort_by] if self._partition_by else []
-        staged = self._write(rows.repartitionByRange(files, *order, F.xxhash64(*rows.columns)), base.note)
+        staged = self._write(reduce(DataFrame.union, self._dealt_by_file(base, sizes, file_bytes)), base.note)
         return self.commit(staged, base) if self.file_count(staged) < before else base
 
     def unused_folders(self, versions_kept: int = 1) -> list[str]:

@@ -4,6 +4,7 @@ import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -200,6 +201,27 @@ def test_compaction_keeps_rows_and_note_and_frees_the_old_folders(spark, table):
     assert (len(table.unused_folders()), table.unused_folders(versions_kept=2)) == (3, [])
 
 
+def test_compaction_sorts_each_month_in_a_task_of_its_own(spark, tmp_path):
+    table = FactTable(spark, tmp_path / "months")
+    for _ in range(2):
+        table.append(facts_of(spark, [{"event_date": f"2024-0{month}-15"} for month in range(1, 7)]))
+    files = table.read(table.compact()).inputFiles()
+    writing_tasks = {path.rpartition("/")[2].split("-")[1] for path in files}
+    assert (len(files), len(writing_tasks), table.read().count()) == (6, 6, 12)
+
+
+def test_compaction_cuts_a_large_month_into_files_and_keeps_a_small_one_whole(spark, tmp_path):
+    table = FactTable(spark, tmp_path / "uneven")
+    facts = facts_of(spark, [{}] * 2000 + [{"event_date": "2024-02-15"}])
+    for batch in range(4):
+        table.append(facts.withColumn("industry", F.expr(f"sha2(concat(id, ' {batch}'), 256)")))
+    before = table.read().collect()
+    january_bytes = sum(path.stat().st_size for path in tmp_path.glob("uneven/data/*/part=2024-01-01/*.parquet"))
+    files = table.read(table.compact(file_bytes=january_bytes * 2 // 3)).inputFiles()
+    assert [sum(month in path for path in files) for month in ("=2024-01-01", "=2024-02-01")] == [2, 1]
+    assert_same_rows(table.read().collect(), before)
+
+
 def test_a_table_removes_only_the_replaced_folders_that_it_wrote_itself(spark, table):
     reopened = FactTable(spark, table.root)
     reopened.append(facts_of(spark, [{}]))
