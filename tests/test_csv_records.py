@@ -5,11 +5,13 @@ from datetime import UTC, datetime
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendsieve import FactTable
 from spendsieve.plans.loading import load_csv
 from spendsieve.queries import uploads
 from spendsieve.schema import FIELDS
+from spendsieve.sources import csv_records
 from spendsieve.sources.csv_feed import read_csv_feed, with_line_numbers
 from tests import awkward
 from tests.support import HEADER, csv_line, settings, values
@@ -45,6 +47,17 @@ def test_many_tasks_find_the_records_of_one_file(spark, tmp_path, line_end):
     assert found == [tuple(field or None for field in record) for record in records]
 
 
+def test_the_records_of_one_large_block_are_joined_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "STRETCH_BYTES", 20_000, raising=False)
+    names = [f"Home\n\n{number}" for number in range(300)]
+    names[150] = "longer than a stretch\n" * 300 + "end"
+    (tmp_path / "feed.csv").write_text("\n".join([HEADER, *(csv_line(industry=f'"{name}"') for name in names)]))
+    raw = read_csv_feed(spark, str(tmp_path / "feed.csv"))
+    assert set(values(raw, "block_start")) == {0}
+    assert max(values(raw.groupBy(F.spark_partition_id()).count(), "count")) <= 35
+    assert sorted(values(with_line_numbers(raw), "line_no", "industry")) == [*enumerate(names, 1)]
+
+
 def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     names = ['"never closed', "plain", '"a,b"', '5" nails', '"x\ny"', '"open at the end', "last"]
     (tmp_path / "feed.csv").write_text("\n".join([HEADER, *(csv_line(industry=name) for name in names)]))
